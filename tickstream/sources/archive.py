@@ -1,0 +1,49 @@
+"""The trade archive: typed trades as Parquet files in a folder per UTC date and hour."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickstream.functions.times import utc_date, utc_hour
+
+_FOLDERS = ("trade_date", "trade_hour")
+_COLUMNS = {
+    "log_partition": "bigint",
+    "log_offset": "bigint",
+    "symbol": "string",
+    "event_time": "timestamp",
+    "price": "double",
+    "qty": "double",
+    "trade_date": "date",
+    "trade_hour": "int",
+}
+
+
+def write_archive(trades: DataFrame, path: str) -> None:
+    """Archive trades. The hours that they fall in are replaced; nothing else is touched.
+
+    Rebalancing gives each hour few files of even size, and splits a busy hour over many tasks.
+    """
+    dated = trades.withColumns(
+        {"trade_date": utc_date("event_time"), "trade_hour": utc_hour("event_time")}
+    )
+    writer = dated.select(*_COLUMNS).hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived trades. Date and hour come from the folder names; filters on them prune."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+    return spark.read.schema(schema).parquet(path)
+
+
+def hourly_summary(archive: DataFrame) -> DataFrame:
+    """Count, price bounds and time bounds of the archived trades per hour and symbol."""
+    return archive.groupBy(*_FOLDERS, "symbol").agg(
+        F.count("*").alias("trade_count"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.min("event_time").alias("first_trade"),
+        F.max("event_time").alias("last_trade"),
+    )

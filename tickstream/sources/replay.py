@@ -1,0 +1,70 @@
+"""Replaying recorded rows as a stream, one slice at a time."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickstream.sources.filesystem import Folder
+from tickstream.sources.workspace import work_folder
+
+
+class Replay:
+    """A stream over recorded rows that receives them in slices, when the caller says so.
+
+    ``slice_no`` is an integer per row; slices arrive in its order. All tasks write all slices
+    at once, and a slice arrives by one rename, so it may be of any size.
+    """
+
+    def __init__(self, rows: DataFrame, slice_no: Column) -> None:
+        spark = rows.sparkSession
+        self._folder = work_folder(spark, "replay")
+        waiting = Folder(spark, self._folder.child("waiting"))
+        arrived = Folder(spark, self._folder.child("arrived")).create()
+        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting.path)
+        names = [name for name in waiting.names() if name.startswith("slice=")]
+        self._waiting = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        self.stream: DataFrame = reader.parquet(arrived.path)
+
+    @classmethod
+    def in_equal_parts(cls, rows: DataFrame, position: Column, parts: int) -> Replay:
+        """Slices of about equal size, in the order of the number ``position``."""
+        shares = [part / parts for part in range(1, parts)]
+        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+        return cls(rows, sum(((position > cut).cast("int") for cut in cuts), F.lit(0)))
+
+    def release(self) -> bool:
+        """Let the next slice arrive; tell whether there was one."""
+        if not self._waiting:
+            return False
+        name = self._waiting.pop(0)
+        self._folder.move(f"waiting/{name}", f"arrived/{name}")
+        return True
+
+    def play(self, query: StreamingQuery) -> None:
+        """Give a newly started query each slice as one batch, then stop it.
+
+        The query must not run batches without input, which would count as slices here.
+        """
+        try:
+            batch_id = 0
+            while self.release():
+                # The wait can end on a look at the folder that came just before the slice.
+                while not _has_finished(query, batch_id):
+                    query.processAllAvailable()
+                    if not query.isActive:
+                        raise RuntimeError("the query stopped before the replay had ended")
+                batch_id += 1
+        finally:
+            query.stop()
+
+
+def _has_finished(query: StreamingQuery, batch_id: int) -> bool:
+    progress = query.lastProgress
+    if progress is None:
+        return False
+    # An idle query reports the number of the batch that it is waiting for.
+    ran = "addBatch" in progress.durationMs
+    return progress.batchId > batch_id or (progress.batchId == batch_id and ran)

@@ -1,0 +1,115 @@
+"""Append-only results whose input may be cut anywhere by batch boundaries."""
+
+from __future__ import annotations
+
+import logging
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickstream.session import cached, empty_frame
+from tickstream.store.commits import CommitFolder
+from tickstream.streaming.runner import RunningJob, Target, start_batches
+
+logger = logging.getLogger(__name__)
+
+
+class HoldbackSink(ABC):
+    """Holds the newest rows of a stream back until later rows prove them complete.
+
+    Rows have an integer ``start`` on a time axis. Each batch moves a frontier along that axis:
+    rows before it are settled with ordinary batch operators and appended to the output, and the
+    others wait in a table beside the checkpoint. Because that state is a table, no key ever has
+    to fit one state row or one task. Rows that arrive behind the frontier are late: they are
+    counted and left out.
+
+    Output is written before state, both under the batch's label, so a batch that runs again
+    after a crash completes what is missing and repeats nothing.
+    """
+
+    def __init__(self, stream: DataFrame, target: Target, output_schema: StructType) -> None:
+        spark = stream.sparkSession
+        held_schema = self.condense(empty_frame(spark, stream.schema)).schema
+        self._stream = stream
+        self._target = target
+        self._output = CommitFolder(spark, target.output, output_schema)
+        self._held = CommitFolder(spark, f"{target.checkpoint}/held", held_schema)
+
+    @abstractmethod
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """The rows to keep of a batch, with their ``start``."""
+
+    @abstractmethod
+    def settle(
+        self, rows: DataFrame, frontier: int, notes: dict[str, Any]
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The output for the rows before ``frontier``, and any rows that must wait all the same.
+
+        Changes to ``notes`` are saved with the state.
+        """
+
+    def frontier(self, newest: int) -> int:
+        """Where the frontier stands once a row that starts at ``newest`` has arrived."""
+        return newest
+
+    def start(self, name: str) -> HoldbackJob:
+        """Start, or resume, the query that feeds this sink."""
+        query = start_batches(self._stream, "append", self.write, name, self._target)
+        return HoldbackJob(query, self._output.read, self)
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        """Take in one batch."""
+        if self._held.holds(label):
+            return
+        notes = self.notes()
+        is_late = F.col("start") < notes["frontier"] if notes else F.lit(False)
+        with cached(self.condense(batch)) as arrived:
+            newest, late = arrived.agg(F.max("start"), F.count_if(is_late)).first()
+            if newest is None:
+                return
+            if late:
+                logger.warning("%d rows of batch %s came too late to be counted", late, label)
+            notes["late"] = notes.get("late", 0) + late
+            notes["newest"] = max(newest, notes.get("newest", newest))
+            rows = arrived.filter(~is_late).unionByName(self.held())
+            self._advance(rows, self.frontier(notes["newest"]), notes, label)
+
+    def flush(self) -> None:
+        """Declare everything that has arrived complete. The query must not be running."""
+        notes = self.notes()
+        if notes and notes["frontier"] <= notes["newest"]:
+            self._advance(self.held(), notes["newest"] + 1, notes, f"flush-{notes['newest']}")
+
+    def held(self) -> DataFrame:
+        """The rows that are waiting."""
+        return self._held.read()
+
+    def notes(self) -> dict[str, Any]:
+        """The saved ``frontier``, ``newest`` start, count of ``late`` rows and subclass values."""
+        return self._held.notes()
+
+    def _advance(self, rows: DataFrame, frontier: int, notes: dict[str, Any], label: str) -> None:
+        frontier = notes["frontier"] = max(frontier, notes.get("frontier", frontier))
+        finished, unfinished = self.settle(rows.filter(F.col("start") < frontier), frontier, notes)
+        waiting = rows.filter(F.col("start") >= frontier)
+        if unfinished is not None:
+            waiting = waiting.unionByName(unfinished)
+        self._output.append(finished, label)
+        self._held.replace(waiting, label, notes)
+
+
+@dataclass(frozen=True)
+class HoldbackJob(RunningJob):
+    """A running job whose output lacks the rows that its sink holds back."""
+
+    sink: HoldbackSink
+
+    def final_result(self) -> DataFrame:
+        """For a stream that has ended: wait, append what was held back, and read the output."""
+        self.query.awaitTermination()
+        self.sink.flush()
+        return self.read()
