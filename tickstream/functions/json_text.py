@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -44,10 +44,11 @@ def has_string_at(text: Column, path: str) -> Column:
     return is_json_string(F.try_variant_get(F.try_parse_json(text), path, "variant"))
 
 
-def once(struct: Column) -> Column:
-    """The fields of ``struct`` as columns, computed once per row.
+def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value: it is computed once per row, however it is used.
 
     The optimizer copies a projected expression into every filter on it, which would parse a
     message once for each rule. It does not move filters through a generator.
     """
-    return F.inline_outer(F.array(struct))
+    pinned = F.explode_outer(F.array(name)).alias(name)
+    return rows.withColumn(name, value).select(*rows.columns, pinned)

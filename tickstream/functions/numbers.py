@@ -1,4 +1,4 @@
-"""Reading numbers and flags from untrusted text. Unreadable text gives null, never an error."""
+"""Reading numbers and flags from stored cells. Unreadable text gives null, never an error."""
 
 from __future__ import annotations
 
@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 _CELL_NUMBER = r"\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)\s*\z"
 
 
-def feed_number(text: Column) -> Column:
-    """A price or quantity as the feed spells it.
-
-    Decimal and exponent forms pass, with outer white space and a final ``d`` or ``f``, and so
-    do NaN and infinity. Hexadecimal forms, which a plain cast would accept, do not.
-    """
-    return F.when(~(text.contains("x") | text.contains("X")), text.try_cast("double"))
-
-
 def cell_number(name: str) -> Column:
     """A stored cell in decimal or exponent form, or ``Infinity``. ``NaN`` is not a number."""
     return F.when(F.col(name).rlike(_CELL_NUMBER), F.col(name).try_cast("double"))

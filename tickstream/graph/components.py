@@ -13,38 +13,40 @@ from tickstream.sources.workspace import LoopState, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex ``id`` with ``component_id``, its component's least id, and ``component_size``.
 
-    In each step every vertex joins the neighbour that a fresh hash ranks first, and the graph
+    In each step every vertex joins a vertex nearby that a fresh hash ranks early, and the graph
     of these groups takes the place of the graph. It shrinks by a constant factor whatever its
-    shape, so even a long chain needs few steps and the total work is linear in the edges.
+    shape, so even a long chain needs few steps.
     """
     state = LoopState()
-    remaining, edge_count = state.advance(undirected(edges), F.count("*"))
+    remaining, edge_count = state.save_and_measure(undirected(edges), F.count("*"))
     levels = []
     while edge_count:
-        groups = materialize(_first_neighbours(remaining, seed=len(levels)))
-        levels.append(groups)
-        remaining, edge_count = state.advance(_contract(remaining, groups), F.count("*"))
-
-    labels = vertices(edges).withColumn("group", F.col("id"))
-    if levels:
-        labels = _follow(labels, _compose(levels))
-    labels = materialize(labels)
-    components = labels.groupBy("group").agg(
+        levels.append(_groups(remaining, seed=len(levels)))
+        contracted = _contract(remaining, levels[-1])
+        remaining, edge_count = state.save_and_measure(contracted, F.count("*"))
+
+    # Each level's final groups follow from those of the smaller level above it.
+    final = levels.pop() if levels else None
+    for level in [*reversed(levels), vertices(edges).withColumn("group", F.col("id"))]:
+        final = materialize(level if final is None else _follow(level, final))
+    components = final.groupBy("group").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup_join(labels, materialize(components), ["group"]).drop("group")
+    return lookup_join(final, materialize(components), ["group"]).drop("group")
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``id`` with its ``group``: the first in hash order among it and its neighbours."""
-    src_rank, dst_rank = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    first = F.when(src_rank <= dst_rank, F.col("src")).otherwise(F.col("dst"))
-    ends = edges.select(
-        F.explode(F.array("src", "dst")).alias("id"),
-        first.alias("first"),
-        F.least(src_rank, dst_rank).alias("rank"),
-    )
-    return ends.groupBy("id").agg(F.min_by("first", "rank").alias("group"))
+def _groups(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``id`` with its ``group``: its first neighbour, or that one's if it ranks earlier.
+
+    Looking two steps ahead folds a whole star at once, however its hub ranks.
+    """
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, neighbour)")
+    first = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+    firsts = materialize(both_ways.groupBy("id").agg(first.alias("near")))
+    ahead = lookup_join(firsts, firsts.toDF("near", "far"), ["near"])
+    near_is_earlier = F.xxhash64(F.lit(seed), "near") <= F.xxhash64(F.lit(seed), "far")
+    group = F.when(near_is_earlier, F.col("near")).otherwise(F.col("far"))
+    return materialize(ahead.select("id", group.alias("group")))
 
 
 def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -54,16 +56,7 @@ def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return undirected(edges)
 
 
-def _compose(levels: list[DataFrame]) -> DataFrame:
-    """The final group of each first-level id, worked out from the smallest level down."""
-    final = levels[-1]
-    for level in reversed(levels[:-1]):
-        final = materialize(_follow(level, final))
-    return final
-
-
 def _follow(labels: DataFrame, above: DataFrame) -> DataFrame:
     """Replace each group by the group it went into, if it went into any."""
-    merged_into = above.select(F.col("id").alias("group"), F.col("group").alias("merged_into"))
-    joined = lookup_join(labels, merged_into, ["group"], "left")
+    joined = lookup_join(labels, above.toDF("group", "merged_into"), ["group"], "left")
     return joined.select("id", F.coalesce("merged_into", "group").alias("group"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import is_finite
 from tickstream.graph.edges import vertices
-from tickstream.operators.joins import SaltedRows, lookup_join
+from tickstream.operators.joins import many_to_many_join, pinned
 from tickstream.sources.workspace import LoopState, materialize
 
 _HOPS_PER_SAVE = 4
@@ -22,15 +22,15 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     state = LoopState()
     covered = 1
     direct = edges.select("src", "dst").distinct().withColumn("hops", F.lit(1).cast("long"))
-    pairs, longest = state.advance(direct, F.max("hops"))
+    pairs, longest = state.save_and_measure(direct, F.max("hops"))
     while longest == covered:
         heads = pairs.filter(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
         tails = pairs.withColumnRenamed("src", "via")
-        longer = lookup_join(heads, tails, ["via"]).select(
+        longer = many_to_many_join(heads, tails, ["via"]).select(
             "src", "dst", (F.col("hops") + covered).alias("hops")
         )
         shortest = pairs.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        pairs, longest = state.advance(shortest, F.max("hops"))
+        pairs, longest = state.save_and_measure(shortest, F.max("hops"))
         covered *= 2
     return pairs.drop("hops")
 
@@ -51,7 +51,7 @@ def distances_from(edges: DataFrame, source: int) -> DataFrame:
     one_hop_on = F.min(F.col("total") + F.col("distance")).alias("total")
     improved = F.coalesce(F.min("total") < F.min("known"), F.lit(True)).alias("improved")
     state = LoopState()
-    with SaltedRows(roads, ["src"]).pinned() as outgoing:
+    with pinned(roads, ["src"]) as outgoing:
         unsettled = True
         while unsettled:
             reached = best.filter("improved").select("src", "total")
@@ -60,6 +60,6 @@ def distances_from(edges: DataFrame, source: int) -> DataFrame:
                 reached = outgoing.join(reached).groupBy(F.col("dst").alias("src")).agg(one_hop_on)
                 offers = offers.unionByName(reached, allowMissingColumns=True)
             merged = offers.groupBy("src").agg(F.min("total").alias("total"), improved)
-            best, unsettled = state.advance(merged, F.bool_or("improved"))
+            best, unsettled = state.save_and_measure(merged, F.bool_or("improved"))
     totals = best.select(F.col("src").alias("id"), "total")
     return vertices(edges).join(totals, "id", "left").fillna(float("inf"), ["total"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.graph.edges import vertices
-from tickstream.operators.joins import SaltedRows, lookup_join
+from tickstream.operators.joins import lookup_join, pinned
 from tickstream.sources.workspace import LoopState, materialize
 
 RESET = 0.15
@@ -29,12 +29,12 @@ def fixed_page_rank(edges: DataFrame, iterations: int) -> DataFrame:
     ranks = links.select("src").distinct().withColumn("rank", F.lit(1.0))
     new_rank = RESET + DAMPING * F.sum(F.col("rank") * F.col("weight"))
     state = LoopState()
-    with SaltedRows(links, ["src"]).pinned() as outgoing:
+    with pinned(links, ["src"]) as outgoing:
         for done in range(0, iterations, _ITERATIONS_PER_SAVE):
             for _ in range(min(_ITERATIONS_PER_SAVE, iterations - done)):
                 received = outgoing.join(ranks).groupBy(F.col("dst").alias("src"))
                 ranks = received.agg(new_rank.alias("rank"))
-            ranks, _ = state.advance(ranks, F.count("*"))
+            ranks = state.save(ranks)
     return ranks.withColumnRenamed("src", "id")
 
 
@@ -62,14 +62,15 @@ def converged_page_rank(
     ranks = links.groupBy(F.col("dst").alias("src")).agg(
         (RESET + DAMPING * F.sum("weight")).alias("rank"), F.lit(1.0).alias("old_rank")
     )
+    largest_change = F.max(F.abs(F.col("rank") - F.col("old_rank")))
     state = LoopState()
-    with SaltedRows(links, ["src"]).pinned() as outgoing:
+    with pinned(links, ["src"]) as outgoing:
         change = float("inf")
         while change is not None and change > tolerance:
             for _ in range(_ITERATIONS_PER_SAVE):
                 received = outgoing.join(ranks).groupBy(F.col("dst").alias("src"))
                 ranks = received.agg(new_rank, old_rank)
-            ranks, change = state.advance(ranks, F.max(F.abs(F.col("rank") - F.col("old_rank"))))
+            ranks, change = state.save_and_measure(ranks, largest_change)
     scaled = F.col("rank") / ranks.agg(F.avg("rank")).scalar()
     return ranks.select(F.col("src").alias("id"), scaled.alias("rank"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.operators.assets import ASSET_CELLS, with_assets
-from tickstream.operators.cells import CELL_TYPES, stored_rows
+from tickstream.operators.cells import CELL_TYPES, lay_over, stored_rows
 from tickstream.operators.joins import lookup_join
 from tickstream.operators.metrics import window_metrics
 from tickstream.operators.trades import valid_trades
@@ -35,18 +35,7 @@ def backfill(
     """
     metrics = window_metrics(valid_trades(log), rule)
     computed = stored_rows(metrics if details is None else with_assets(metrics, details))
-    new, old = (
-        rows.select("row_key", F.struct(*CELL_TYPES).alias(side))
-        for rows, side in ((computed, "new"), (stored, "old"))
-    )
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .otherwise("updated")
-    )
-    cells = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in CELL_TYPES]
-    merged = new.join(old, "row_key", "full").select("row_key", *cells, outcome.alias("outcome"))
-    return _publish(merged, path, "backfill")
+    return _publish(lay_over(stored, computed), path, "backfill")
 
 
 def reenrich(stored: DataFrame, details: DataFrame, path: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tickstream.functions.numbers import cell_finite, cell_integer, is_finite
 from tickstream.functions.vectors import constant_vector, squared_distance
 from tickstream.models.fitted import SEED, Fitted, fitted
+from tickstream.sources.workspace import materialize
 
 # Iterations end by convergence; MLlib merely requires some limit.
 _NO_ITERATION_LIMIT = 2**31 - 1
 
 # Partial sums arrive in any order. Dropping the digits that this disturbs makes reruns equal.
-_CENTRE_DIGITS = 12
+_CENTRE_DIGITS = 10
 
 
 def complete_vectors(rows: DataFrame, column: str, size: int) -> DataFrame:
@@ -32,8 +33,27 @@ def cluster_vectors(rows: DataFrame, column: str, k: int, movement: float = 1e-4
     Fitting stops when the centres' total squared movement is at most ``movement``. Centres
     are numbered in the order of their coordinates and reported as ``centres``.
     """
-    centres = _fit_centres(rows, column, k, movement)
-    return fitted("k-means", _with_nearest(rows, column, centres), centres=centres)
+    if rows.isEmpty():
+        no_rows = rows.withColumns({"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)})
+        return fitted("k-means", no_rows, centres=[])
+
+    points = rows.withColumn("features", array_to_vector(column))
+    # MLlib's tolerance bounds each centre's own movement, not squared.
+    means = KMeans(k=k, seed=SEED, tol=math.sqrt(movement / k), maxIter=_NO_ITERATION_LIMIT)
+    model = means.fit(points.select("features"))
+    found = [
+        [float(f"{value:.{_CENTRE_DIGITS}g}") for value in centre]
+        for centre in model.clusterCenters()
+    ]
+    centres = sorted(found)
+    cluster_id = F.lit([centres.index(centre) for centre in found])[F.col("prediction")]
+    own_centre = F.array(*map(constant_vector, centres))[cluster_id]
+    assigned = model.transform(points).select(
+        *rows.columns,
+        cluster_id.alias("cluster_id"),
+        squared_distance(F.col(column), own_centre).alias("squared_distance"),
+    )
+    return fitted("k-means", assigned, centres=centres)
 
 
 def window_regimes(stored: DataFrame, k: int = 4) -> Fitted:
@@ -43,19 +63,18 @@ def window_regimes(stored: DataFrame, k: int = 4) -> Fitted:
     """
     features = ["log_range", "log_trades"]
     price_range, trades = cell_finite("price_range_pct"), cell_integer("trade_count")
-    windows = stored.filter((price_range >= 0) & (trades > 0)).select(
-        "row_key", F.log1p(price_range).alias("log_range"), F.log(trades).alias("log_trades")
+    windows = materialize(
+        stored.filter((price_range >= 0) & (trades > 0)).select(
+            "row_key", F.log1p(price_range).alias("log_range"), F.log(trades).alias("log_trades")
+        )
     )
     moments = windows.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in features]).first()
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(features, moments)
     ]
-    points = windows.withColumn("point", F.array(*scaled))
-    centres = _fit_centres(points, "point", k, movement=1e-4)
-    rows = _with_nearest(points, "point", centres).select(
-        "row_key", *features, F.col("cluster_id").alias("regime")
-    )
+    model = cluster_vectors(windows.withColumn("point", F.array(*scaled)), "point", k)
+    rows = model.rows.select("row_key", *features, F.col("cluster_id").alias("regime"))
     sizes = dict(rows.groupBy("regime").count().take(k))
     regimes = [
         {
@@ -66,29 +85,6 @@ def window_regimes(stored: DataFrame, k: int = 4) -> Fitted:
                 for name, value, (mean, deviation) in zip(features, centre, moments)
             },
         }
-        for regime, centre in enumerate(centres)
+        for regime, centre in enumerate(model.report["centres"])
     ]
     return fitted("window regimes", rows, regimes=regimes)
-
-
-def _fit_centres(rows: DataFrame, column: str, k: int, movement: float) -> list[list[float]]:
-    if rows.isEmpty():
-        return []
-    # MLlib's tolerance bounds each centre's own movement, not squared.
-    means = KMeans(k=k, seed=SEED, tol=math.sqrt(movement / k), maxIter=_NO_ITERATION_LIMIT)
-    model = means.fit(rows.select(array_to_vector(column).alias("features")))
-    return sorted(
-        [float(f"{value:.{_CENTRE_DIGITS}g}") for value in centre]
-        for centre in model.clusterCenters()
-    )
-
-
-def _with_nearest(rows: DataFrame, column: str, centres: list[list[float]]) -> DataFrame:
-    distances = [squared_distance(F.col(column), constant_vector(centre)) for centre in centres]
-    nearest = F.array_min("_distances")
-    return (
-        rows.withColumn("_distances", F.array(*distances).cast("array<double>"))
-        .withColumn("cluster_id", (F.array_position("_distances", nearest) - 1).cast("int"))
-        .withColumn("squared_distance", nearest)
-        .drop("_distances")
-    )

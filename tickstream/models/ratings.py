@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.numbers import is_finite
 from tickstream.functions.vectors import dot
 from tickstream.models.fitted import SEED, Fitted, fitted
-from tickstream.operators.joins import SaltedRows, lookup_join
+from tickstream.operators.joins import lookup_join, pinned
 from tickstream.operators.ordered import top_rows_per_group
 from tickstream.session import ship_code_with_tasks
 from tickstream.sources.workspace import LoopState, materialize
@@ -98,15 +98,15 @@ def fit_factors(
         raise ValueError("fitting takes at least one iteration")
     ship_code_with_tasks()
     ratings = ratings.select("member_id", "symbol", "rating")
-    by_symbol, by_member = SaltedRows(ratings, ["symbol"]), SaltedRows(ratings, ["member_id"])
     solution = _least_squares(rank, penalty)
-    symbols = ratings.select("symbol").distinct().withColumn("factors", _starting_factors(rank))
     member_state, symbol_state = LoopState(), LoopState()
-    for _ in range(iterations):
-        members = by_symbol.join(symbols).groupBy("member_id").agg(solution)
-        members, _ = member_state.advance(members, F.count("*"))
-        symbols = by_member.join(members).groupBy("symbol").agg(solution)
-        symbols, _ = symbol_state.advance(symbols, F.count("*"))
+    start = ratings.select("symbol").distinct().withColumn("factors", _starting_factors(rank))
+    symbols = symbol_state.save(start)
+    with pinned(ratings, ["member_id"]) as by_member:
+        for _ in range(iterations):
+            rated = lookup_join(by_member.rows, symbols, ["symbol"])
+            members = member_state.save(rated.groupBy("member_id").agg(solution))
+            symbols = symbol_state.save(by_member.join(members).groupBy("symbol").agg(solution))
     return FactorModel(members, symbols)
 
 

@@ -31,18 +31,37 @@ def row_key(symbol: Column, window_end_ms: Column) -> Column:
 
 
 def stored_rows(metrics: DataFrame) -> DataFrame:
-    """Window metrics as ``row_key`` and all text cells. Decimals keep their exact value."""
-    metrics = metrics.withColumn("window_end_ms", F.unix_millis("window_end"))
-    cells = [
-        (F.col(name) if name in metrics.columns else F.lit(None)).cast("string").alias(name)
-        for name in CELL_TYPES
-    ]
-    return metrics.select(row_key(F.col("symbol"), F.col("window_end_ms")).alias("row_key"), *cells)
+    """Metrics as ``row_key`` and all text cells. Decimals keep their exact value.
+
+    Their time is ``window_end``, or ``event_time`` if they have no window.
+    """
+    time = "window_end" if "window_end" in metrics.columns else "event_time"
+    timed = metrics.withColumn("window_end_ms", F.unix_millis(time))
+    keyed = timed.withColumn("row_key", row_key(F.col("symbol"), F.col("window_end_ms")))
+    cells = [f"string({name if name in keyed.columns else 'NULL'}) AS {name}" for name in CELL_TYPES]
+    return keyed.selectExpr("row_key", *cells)
 
 
 def typed_rows(stored: DataFrame) -> DataFrame:
     """Rows that ``stored_rows`` made, with each cell back in its own type."""
-    return stored.withColumns({name: F.col(name).try_cast(to) for name, to in CELL_TYPES.items()})
+    cells = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in CELL_TYPES.items()]
+    return stored.selectExpr("row_key", *cells)
+
+
+def lay_over(stored: DataFrame, written: DataFrame) -> DataFrame:
+    """The rows of both by ``row_key``; a written cell wins unless it is null.
+
+    ``outcome`` tells whether a row was inserted, updated or kept.
+    """
+    old, new = (
+        rows.select("row_key", F.struct(*CELL_TYPES).alias(side))
+        for rows, side in ((stored, "old"), (written, "new"))
+    )
+    return new.join(old, "row_key", "full").selectExpr(
+        "row_key",
+        *[f"coalesce(new.{name}, old.{name}) AS {name}" for name in CELL_TYPES],
+        "if(old IS NULL, 'inserted', if(new IS NULL, 'kept', 'updated')) AS outcome",
+    )
 
 
 def as_puts(stored: DataFrame, family: str = FAMILY) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Aggregates of page views by arrival time. All but ``active_members`` also run on streams."""
+"""Aggregates of page views by arrival time. The counts and estimates also run on streams."""
 
 from __future__ import annotations
 
@@ -89,6 +89,19 @@ def active_members(
     )
 
 
+def member_summary(views: DataFrame) -> DataFrame:
+    """Views, distinct pages and the latest view per member and status."""
+    # Grouped by plain columns, a table bucketed by member would be read by one task per bucket,
+    # and one of them would get all views of a crawler. A struct keeps the scan split by size.
+    page = F.struct("member_id", "status", "url").alias("page")
+    pages = views.groupBy(page).agg(F.count("*").alias("views"), F.max("viewed_at").alias("last"))
+    return pages.groupBy("page.member_id", "page.status").agg(
+        F.sum("views").alias("view_count"),
+        F.count("page.url").alias("page_count"),
+        F.max("last").alias("last_viewed_at"),
+    )
+
+
 def sightings(views: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each view of a registered member, with their handle and name."""
     seen = views.select("view_id", "member_id", F.col("arrived_at").alias("seen_at"))

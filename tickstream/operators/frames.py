@@ -10,22 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.json_text import (
-    has_string_at,
-    is_json_string,
-    once,
-    read_json,
-    read_object,
-)
-from tickstream.operators.trades import TRADE_EVENT
-
-# The fields that ingestion looks at: JSON name, then column name and type.
-_CANDIDATE = {
-    "e": ("event_type", "string"),
-    "E": ("event_ms", "bigint"),
-    "s": ("symbol", "string"),
-    "p": ("price", "variant"),
-}
+from tickstream.functions.json_text import has_string_at, is_json_string, read_json
+from tickstream.operators.messages import TRADE_EVENT, USUAL_TRADE, with_message_fields
+
+# The frame that the feed sends most, capturing its message. It needs no JSON parser.
+_USUAL_ENVELOPE = rf'\A\{{"stream":"[\w@]*+","data":({USUAL_TRADE})\}}\z'
 
 
 def trade_records(frames: DataFrame) -> DataFrame:
@@ -34,18 +23,14 @@ def trade_records(frames: DataFrame) -> DataFrame:
     ``frame_text`` is replaced by ``element_no`` (the place in an array frame, else 0),
     ``record_key`` (the symbol), ``record_value`` (the message), ``event_ms`` and ``price_text``.
     """
-    price = F.col("value.price")
-    return (
-        _candidates(frames)
-        .filter(_is_accepted())
-        .select(
-            *[name for name in frames.columns if name != "frame_text"],
-            "element_no",
-            F.col("value.symbol").alias("record_key"),
-            F.col("candidate").alias("record_value"),
-            F.col("value.event_ms").alias("event_ms"),
-            F.when(is_json_string(price), price.cast("string")).alias("price_text"),
-        )
+    accepted = _candidates(frames).filter(_is_accepted())
+    return accepted.select(
+        *[name for name in frames.columns if name != "frame_text"],
+        "element_no",
+        F.col("symbol").alias("record_key"),
+        F.col("candidate").alias("record_value"),
+        "event_ms",
+        "price_text",
     )
 
 
@@ -65,32 +50,33 @@ def shape_counts(frames: DataFrame) -> DataFrame:
 
 def _candidates(frames: DataFrame) -> DataFrame:
     """A row per candidate message, and one with null ``element_no`` for a frame without any."""
-    text = F.col("frame_text")
+    text, usual, data = F.col("frame_text"), F.col("_usual"), F.col("_root.value.data")
     opens_array = text.rlike(r"\A\s*\[")
-    parsed = frames.withColumns(
+    parsed = frames.withColumn("_usual", F.regexp_extract(text, _USUAL_ENVELOPE, 1)).withColumns(
         {
-            "_array": F.when(opens_array, read_json(text, "array<string>")),
-            "_root": F.when(~opens_array, read_json(text, "struct<data: string>")),
+            "_array": F.when((usual == "") & opens_array, read_json(text, "array<string>")),
+            "_root": F.when((usual == "") & ~opens_array, read_json(text, "struct<data: string>")),
         }
     )
-    data = F.col("_root.value.data")
     data_is_object = data.startswith("{") & ~(_may_quote_json(text) & has_string_at(text, "$.data"))
-    shaped = parsed.withColumn(
-        "shape",
-        F.when(F.col("_array.well_formed"), "array")
+    shape = (
+        F.when(usual != "", "envelope")
+        .when(F.col("_array.well_formed"), "array")
         .when(F.col("_root.well_formed").isNull(), "unreadable")
         .when(F.col("_root.value").isNull(), "scalar")
         .when(data_is_object, "envelope")
-        .otherwise("bare"),
+        .otherwise("bare")
     )
     candidates = (
-        F.when(F.col("shape") == "array", _without_strings(text, F.col("_array.value")))
+        F.when(usual != "", F.array(usual))
+        .when(F.col("shape") == "array", _without_strings(text, F.col("_array.value")))
         .when(F.col("shape") == "envelope", F.array(data))
         .when(F.col("shape") == "bare", F.array(text))
     )
-    return shaped.select(
+    unpacked = parsed.withColumn("shape", shape).select(
         *frames.columns, "shape", F.posexplode_outer(candidates).alias("element_no", "candidate")
-    ).select("*", once(read_object(F.col("candidate"), _CANDIDATE)))
+    )
+    return with_message_fields(unpacked, "candidate")
 
 
 def _may_quote_json(text: Column) -> Column:
@@ -113,7 +99,7 @@ def _without_strings(text: Column, elements: Column) -> Column:
 
 
 def _is_accepted() -> Column:
-    symbol = F.col("value.symbol")
+    symbol = F.col("symbol")
     looks_nested = symbol.startswith("{") | symbol.startswith("[")
     is_text = ~looks_nested | has_string_at(F.col("candidate"), "$.s")
-    return (F.col("value.event_type") == TRADE_EVENT) & (symbol != "") & is_text
+    return F.col("is_usual") | ((F.col("event_type") == TRADE_EVENT) & (symbol != "") & is_text)

@@ -4,24 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.session import cached, estimated_bytes
+from tickstream.session import cached, fits_broadcast, shuffle_partitions
 
-ROWS_PER_LANE = 1_000_000
+# A key with fewer rows is never worth splitting.
+FEWEST_ROWS_PER_LANE = 20_000
 
-# Bounds the list of hot keys. Any other key holds under a thousandth of the rows and is joined
-# unsalted, with the same result.
-_MOST_HOT_KEYS = 1_000
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+# Lanes land on partitions by hash, so they must be a fraction of a partition to even out.
+_LANES_PER_PARTITION = 4
 
 
 def lookup_join(
@@ -30,74 +24,88 @@ def lookup_join(
     """Join possibly skewed ``rows`` with ``lookup``, keeping matches (inner) or all (left).
 
     A lookup of checked small size is broadcast and ``rows`` is not shuffled. Beyond that size
-    the hot keys of ``rows`` are salted. Materialize a computed lookup first: the optimizer
-    overestimates the size of an aggregate. A stream cannot be searched for hot keys, so join a
-    skewed one batch by batch.
+    ``rows`` is read once more, to salt its hot keys. Materialize a computed lookup first: the
+    optimizer overestimates the size of an aggregate. A stream cannot be searched for hot keys,
+    so join a skewed one batch by batch.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a lookup join is inner or left, not {how}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return rows.join(lookup, list(keys), how)
-    return SaltedRows(rows, keys).join(lookup, how)
+    lanes = Lanes(rows, keys)
+    return SaltedRows(lanes.deal(rows), lanes).join(lookup, how)
 
 
-class SaltedRows:
-    """The large side of one or many joins, with each hot key dealt over several lanes.
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    for small, large in ((left, right), (right, left)):
+        if fits_broadcast(small):
+            return large.join(F.broadcast(small), list(keys))
+    down, across = Lanes(left, keys, "_down"), Lanes(right, keys, "_across")
+    grid = [*down.columns, *across.columns]
+    left, right = across.copy(down.deal(left)), down.copy(across.deal(right))
+    return left.join(right, [*keys, *grid]).drop(*grid)
+
+
+@contextmanager
+def pinned(rows: DataFrame, keys: Sequence[str]) -> Iterator[SaltedRows]:
+    """Cache ``rows`` salted, partitioned and sorted, so that joins in a loop never move them."""
+    lanes = Lanes(rows, keys)
+    placement = [*keys, *lanes.columns]
+    placed = lanes.deal(rows).repartition(*placement).sortWithinPartitions(*placement)
+    with cached(placed):
+        yield SaltedRows(placed, lanes)
+
+
+class Lanes:
+    """The salt for the hot keys of a table, found in one counting pass.
 
-    One counting pass finds the hot keys. Their rows take a lane by a hash of their content,
-    which a retried task reproduces, and the other side's rows are copied to each of their
-    key's lanes. Without hot keys the joins are plain.
+    A key gets one lane per fair share of the rows that it holds. That bounds the list of hot
+    keys by the number of shuffle partitions, whatever the size of the table. Without hot keys
+    there is no salt column and joins are plain.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], rows_per_lane: int | None = None
-    ) -> None:
-        self._rows = rows
-        self._keys = list(keys)
-        self._rows_per_lane = rows_per_lane or ROWS_PER_LANE
+    def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_lane") -> None:
+        spark = rows.sparkSession
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        shares = _LANES_PER_PARTITION * shuffle_partitions(spark)
+        fair_share = counts.agg(F.sum("_rows") / shares).scalar()
+        lanes = F.ceil(F.col("_rows") / F.greatest(fair_share, F.lit(FEWEST_ROWS_PER_LANE)))
+        hot = counts.select(*keys, lanes.alias("_lanes")).filter("_lanes > 1").toArrow()
+        self.keys = list(keys)
+        self.columns = [column] if hot.num_rows else []
+        self._hot = spark.createDataFrame(hot) if hot.num_rows else None
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one lane of its key, by a hash that a retried task reproduces."""
+        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row in every lane of its key."""
+        return self._salted(rows, F.expr("explode(sequence(0L, _lanes - 1))"))
+
+    def _salted(self, rows: DataFrame, lane: Column) -> DataFrame:
+        if self._hot is None:
+            return rows
+        hot = self._hot.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys})
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        return (
+            rows.join(F.broadcast(hot), same_key, "left")
+            .fillna(1, ["_lanes"])
+            .select(*rows.columns, lane.alias(*self.columns))
+        )
+
+
+@dataclass(frozen=True)
+class SaltedRows:
+    """The large side of one or many joins, dealt over ``lanes``."""
+
+    rows: DataFrame
+    lanes: Lanes
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, keeping matches (inner) or all rows of this side (left)."""
-        if how not in ("inner", "left"):
-            raise ValueError(f"a salted join is inner or left, not {how}")
-        if self._hot_keys is not None:
-            lanes = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-            other = self._with_lane_count(other).withColumn("_lane", lanes).drop("_lanes")
-        return self._salted.join(other, self._join_keys, how).drop("_lane")
-
-    @contextmanager
-    def pinned(self) -> Iterator[SaltedRows]:
-        """Cache this side partitioned and sorted, so that joins in a loop never move it."""
-        loose = self._salted
-        placed = loose.repartition(*self._join_keys).sortWithinPartitions(*self._join_keys)
-        try:
-            with cached(placed) as self._salted:
-                yield self
-        finally:
-            self._salted = loose
-
-    @cached_property
-    def _hot_keys(self) -> DataFrame | None:
-        counts = self._rows.groupBy(*self._keys).agg(
-            F.ceil(F.count("*") / self._rows_per_lane).alias("_lanes")
-        )
-        hot = counts.filter(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).take(_MOST_HOT_KEYS)
-        return self._rows.sparkSession.createDataFrame(hot, counts.schema) if hot else None
-
-    @cached_property
-    def _salted(self) -> DataFrame:
-        if self._hot_keys is None:
-            return self._rows
-        lane = F.pmod(F.xxhash64(*self._rows.columns), F.col("_lanes"))
-        return self._with_lane_count(self._rows).withColumn("_lane", lane).drop("_lanes")
-
-    @property
-    def _join_keys(self) -> list[str]:
-        return self._keys if self._hot_keys is None else [*self._keys, "_lane"]
-
-    def _with_lane_count(self, rows: DataFrame) -> DataFrame:
-        hot = self._hot_keys.withColumnsRenamed({key: f"_hot_{key}" for key in self._keys})
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys]
-        return rows.join(F.broadcast(hot), same_key, "left").select(
-            *rows.columns, F.coalesce("_lanes", F.lit(1)).alias("_lanes")
-        )
+        salt = self.lanes.columns
+        return self.rows.join(self.lanes.copy(other), [*self.lanes.keys, *salt], how).drop(*salt)

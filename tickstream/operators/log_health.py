@@ -10,7 +10,7 @@ from tickstream.functions.times import HOUR_MS, duration_ms, period_start
 from tickstream.operators.ordered import with_previous
 from tickstream.settings import DEFAULT_LATENESS
 
-_OFFSETS_PER_BLOCK = 1 << 18
+_OFFSETS_PER_BLOCK = 1 << 15
 
 
 def verdict_counts(judged: DataFrame) -> DataFrame:

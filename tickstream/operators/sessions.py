@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from tickstream.functions.times import SECOND_MS, floor_to
 from tickstream.operators.ordered import merge_runs, repeat_rows, with_running_total
 from tickstream.sources.workspace import materialize
 
@@ -20,7 +20,7 @@ DEFAULT_GAP_MS = 5 * SECOND_MS
 
 POSITIONS_PER_MS = 2_000
 
-_BLOCK_WIDTH = MINUTE_MS * POSITIONS_PER_MS
+_BLOCK_WIDTH = 10 * SECOND_MS * POSITIONS_PER_MS
 
 
 def session_pieces(views: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:

@@ -2,78 +2,56 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.json_text import once, read_object
-from tickstream.functions.numbers import feed_number, is_finite
-from tickstream.functions.times import is_epoch_ms
+from tickstream.functions.times import FIRST_MS, LAST_MS
+from tickstream.operators.messages import TRADE_EVENT, with_message_fields
 
-TRADE_EVENT = "trade"
 VALID = "valid"
 
-# The fields of a trade message: JSON name, then column name and type.
-_MESSAGE = {
-    "e": ("event_type", "string"),
-    "E": ("event_ms", "bigint"),
-    "s": ("symbol", "string"),
-    "p": ("price", "string"),
-    "q": ("qty", "string"),
-    "t": ("trade_no", "bigint"),
+TRADE_FIELDS = ("symbol", "event_ms", "price", "qty", "trade_no", "buyer_is_maker")
+
+# What a message must satisfy, in checking order, under the verdict for failing it.
+_RULES = {
+    "not_object": "is_object",
+    "not_trade": f"event_type = '{TRADE_EVENT}'",
+    "no_symbol": "symbol IS NOT NULL",
+    "bad_price": "price >= 0",
+    "bad_time": f"event_ms BETWEEN {FIRST_MS} AND {LAST_MS}",
 }
 
 
 def valid_trades(log: DataFrame) -> DataFrame:
     """The records whose ``record_value`` is a valid trade; the others are dropped silently.
 
-    The message is replaced by ``symbol``, ``event_ms``, ``event_time``, ``price``, ``qty`` and
-    ``trade_no``; other columns of the log stay. NaN and infinite prices are valid.
+    The message is replaced by ``TRADE_FIELDS`` and ``event_time``; other columns of the log
+    stay. NaN and infinite prices are valid.
     """
-    return (
-        _read_messages(log)
-        .filter(reduce(operator.and_, _rules().values()))
-        .withColumn("event_time", F.timestamp_millis("event_ms"))
-        .drop("record_value", "is_object", "event_type")
-    )
+    return _trades_that_pass(log, *_RULES.values())
 
 
 def finite_trades(log: DataFrame) -> DataFrame:
     """The valid trades whose price is neither NaN nor infinite."""
-    return valid_trades(log).filter(is_finite(F.col("price")))
+    return _trades_that_pass(log, *_RULES.values(), "price < double('Infinity')")
 
 
 def with_verdict(log: DataFrame) -> DataFrame:
     """The log unchanged, plus ``verdict``: the first rule a record fails, or ``valid``."""
-    verdict = F.lit(VALID)
-    for failure, passes in reversed(_rules().items()):
-        verdict = F.when(passes, verdict).otherwise(failure)
-    return _read_messages(log).select(*log.columns, verdict.alias("verdict"))
+    verdict = F.when(F.col("is_usual"), VALID)
+    for failure, rule in _RULES.items():
+        verdict = verdict.when(F.expr(f"({rule}) IS NOT TRUE"), failure)
+    messages = with_message_fields(log, "record_value")
+    return messages.select(*log.columns, verdict.otherwise(VALID).alias("verdict"))
 
 
-def _rules() -> dict[str, Column]:
-    """What a message must satisfy, in checking order, under the verdict for failing it."""
-    return {
-        "not_object": F.col("is_object"),
-        "not_trade": F.col("event_type") == TRADE_EVENT,
-        "no_symbol": F.col("symbol").isNotNull(),
-        "bad_price": F.col("price") >= 0,
-        "bad_time": is_epoch_ms(F.col("event_ms")),
-    }
-
-
-def _read_messages(log: DataFrame) -> DataFrame:
-    parsed = log.withColumn("_json", read_object(F.col("record_value"), _MESSAGE))
-    message = F.col("_json.value")
-    typed = F.struct(
-        (F.col("_json.well_formed") & message.isNotNull()).alias("is_object"),
-        message["event_type"].alias("event_type"),
-        message["symbol"].alias("symbol"),
-        message["event_ms"].alias("event_ms"),
-        feed_number(message["price"]).alias("price"),
-        feed_number(message["qty"]).alias("qty"),
-        message["trade_no"].alias("trade_no"),
+def _trades_that_pass(log: DataFrame, *rules: str) -> DataFrame:
+    return (
+        with_message_fields(log, "record_value")
+        .filter(f"is_usual OR ({' AND '.join(rules)})")
+        .select(
+            *[name for name in log.columns if name != "record_value"],
+            *TRADE_FIELDS,
+            F.timestamp_millis("event_ms").alias("event_time"),
+        )
     )
-    return parsed.select(*log.columns, once(typed))

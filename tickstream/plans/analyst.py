@@ -8,6 +8,7 @@ from tickstream.functions.aggregates import NUMBER_SUMMARY
 from tickstream.functions.formulas import CALENDAR_DAYS, CODE_POINTS, NOTIONAL, STRICT_DATE
 from tickstream.functions.numbers import is_finite
 from tickstream.plans.inputs import priced_trades
+from tickstream.session import shuffle_partitions
 from tickstream.sources.tables import SCHEMAS, read_table
 from tickstream.sources.warehouse import share_view
 
@@ -60,15 +61,22 @@ def trade_notional(spark: SparkSession, data_dir: str, floor: float = 5.0) -> Da
 
 
 def symbol_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, total, mean, lowest and highest price per symbol, by an aggregate in Python."""
+    """Count, total, mean, lowest and highest price per symbol, by an aggregate in Python.
+
+    The partial results are few bytes but each key costs a Python call, so the hint keeps Spark
+    from giving them all to one task.
+    """
     NUMBER_SUMMARY.register(spark)
     return spark.sql(
-        """
+        f"""
         SELECT symbol, prices.count AS trade_count, prices.total AS price_total,
                prices.mean AS avg_price, prices.lowest AS min_price, prices.highest AS max_price
         FROM (
             SELECT key AS symbol, number_summary(state) AS prices
-            FROM number_summary_partials(TABLE(SELECT symbol, price FROM {trades}))
+            FROM (
+                SELECT /*+ REPARTITION({shuffle_partitions(spark)}, key) */ *
+                FROM number_summary_partials(TABLE(SELECT symbol, price FROM {{trades}}))
+            )
             GROUP BY key
         )
         """,

@@ -12,10 +12,10 @@ from tickstream.operators import metrics
 from tickstream.operators.assets import ASSET_CELLS, with_assets
 from tickstream.plans.inputs import asset_file, details, job_settings, listings, logged_trades
 from tickstream.settings import DEFAULT_RULE, WindowRule
-from tickstream.sources.replay import Replay
 from tickstream.sources.tables import read_table, stream_table
 from tickstream.sources.workspace import materialize, work_folder
 from tickstream.streaming import trades as jobs
+from tickstream.streaming.replay import Replay, redelivering
 from tickstream.streaming.runner import Target
 
 _MEASURES = ("avg_price", "min_price", "max_price", "trade_count", "price_range_pct", "anomaly")
@@ -97,10 +97,9 @@ def trade_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_equal_parts(log, F.unix_millis("logged_at"), 2)
     target = Target.fresh(spark, "metrics")
     assets = materialize(details(spark, data_dir))
-    for deliveries in (1, 2, 1):
+    for run in (target, replace(target, around_write=redelivering), target):
         replay.release()
-        job = jobs.stream_metrics(replay.stream, target, assets, lateness=None, deliveries=deliveries)
-        table = job.result()
+        table = jobs.stream_metrics(replay.stream, run, assets, lateness=None).result()
     return table.select(*_KEYED_MEASURES, *ASSET_CELLS)
 
 
@@ -108,10 +107,10 @@ def trade_metrics_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that a live run keeps under the lateness limit, replayed an hour per batch."""
     log = read_table(spark, data_dir, "trade_log").select("logged_at", "record_value")
     replay = Replay(log, floor_to(F.unix_millis("logged_at"), HOUR_MS))
-    job = jobs.stream_metrics(replay.stream, replace(Target.fresh(spark, "metrics"), drain=False))
-    replay.play(job.query)
+    target = Target.fresh(spark, "metrics", drain=False)
+    table = replay.play(lambda stream: jobs.stream_metrics(stream, target))
     end_ms = F.col("window_end_ms")
-    return job.result().select(
+    return table.select(
         "symbol",
         F.timestamp_millis(end_ms - DEFAULT_RULE.duration_ms).alias("window_start"),
         F.timestamp_millis(end_ms).alias("window_end"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from tickstream.operators import cells
 from tickstream.operators.assets import ASSET_CELLS, with_assets
 from tickstream.operators.metrics import window_metrics
 from tickstream.plans.inputs import details, logged_trades, stored, trade_log
-from tickstream.sources.replay import Replay
 from tickstream.sources.tables import read_table
 from tickstream.sources.workspace import materialize, work_folder
 from tickstream.streaming.puts import stream_puts
+from tickstream.streaming.replay import Replay, redelivering
 from tickstream.streaming.runner import Target
 
 
@@ -48,13 +50,13 @@ def store_reenrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending puts to a copy of the metric table, and return that copy.
 
-    The stream stops after the first half and resumes with a batch that is applied twice.
+    The puts come in three batches with a restart after each. The second is applied twice.
     """
-    replay = Replay.in_equal_parts(read_table(spark, data_dir, "metric_puts"), F.col("put_id"), 2)
+    replay = Replay.in_equal_parts(read_table(spark, data_dir, "metric_puts"), F.col("put_id"), 3)
     target = Target.fresh(spark, "puts")
-    for deliveries in (1, 2):
+    for run in (target, replace(target, around_write=redelivering), target):
         replay.release()
-        table = stream_puts(replay.stream, stored(spark, data_dir), target, deliveries).result()
+        table = stream_puts(replay.stream, stored(spark, data_dir), run).result()
     return table
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators.words import count_words, sorted_integers
-from tickstream.sources.replay import Replay
 from tickstream.sources.tables import read_table, stream_table
 from tickstream.streaming import word_reports, words
+from tickstream.streaming.replay import Replay
 from tickstream.streaming.runner import Target
 
 INITIAL_COUNTS = {"hello": 1, "world": 1}

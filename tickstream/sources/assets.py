@@ -1,10 +1,13 @@
-"""The asset list: a CSV file with a header, or a table that holds the file line by line."""
+"""The asset list: a CSV file with a header, or a table that holds the file line by line.
+
+A long file may be a folder of parts which, in the order of their names, make up its text.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
@@ -16,47 +19,38 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
 
 def read_asset_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The listings of a CSV file, untrimmed and with repeats, ordered by ``line_no``.
+    """The listings of the CSV file, as ``parse_asset_lines`` gives them. Logs their number."""
+    listings = parse_asset_lines(read_lines(spark, path))
+    logger.info("loaded %d asset listings from %s", listings.count(), path)
+    return listings
 
-    Empty and missing fields are null and surplus fields are ignored. Logs the row count.
-    """
-    rows = spark.read.schema(_SCHEMA).options(header=True, **_DIALECT).csv(path)
-    logger.info("loaded %d asset listings from %s", rows.count(), path)
-    return rows.select(_place_in_file().alias("line_no"), *LISTING_COLUMNS)
 
+def parse_asset_lines(lines: DataFrame) -> DataFrame:
+    """One listing per line after the header, untrimmed and with repeats, with its ``line_no``.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as ``line`` and ``line_no``, a value that sorts in file order."""
-    return spark.read.text(path).select(
-        _place_in_file().alias("line_no"), F.col("value").alias("line")
+    Blank lines are skipped, empty and missing fields are null and surplus fields are ignored.
+    """
+    return (
+        without_header(lines)
+        .filter(F.col("line").rlike(r"[^\x00-\x20]"))
+        .select("line_no", F.from_csv("line", _SCHEMA, _DIALECT).alias("listing"))
+        .select("line_no", *[f"listing.{name}" for name in LISTING_COLUMNS])
     )
 
 
-def write_lines(lines: DataFrame, path: str) -> str:
-    """Restore the asset file from its table of lines, as the one file in the folder ``path``."""
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(path)
-    return path
-
-
 def without_header(lines: DataFrame) -> DataFrame:
     """All lines but the first."""
     return lines.filter(F.col("line_no") > lines.agg(F.min("line_no")).scalar())
 
 
-def parse_asset_lines(lines: DataFrame) -> DataFrame:
-    """The same listings as ``read_asset_csv`` gives, from a table of the file's lines."""
-    return (
-        without_header(lines)
-        .filter(F.col("line").rlike(r"[^\x00-\x20]"))
-        .select("line_no", F.from_csv("line", _SCHEMA, _DIALECT).alias("listing"))
-        .select("line_no", *[f"listing.{name}" for name in LISTING_COLUMNS])
-    )
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file as ``line`` and ``line_no``, a value that sorts in file order."""
+    # Row ids rise within a split, but splits are not handed to tasks in file order.
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    return spark.read.text(path).selectExpr(f"{place} AS line_no", "value AS line")
 
 
-def _place_in_file() -> Column:
-    # Row ids rise within a split, but splits are not handed to tasks in file order.
-    return F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row_id"),
-    )
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Restore a file from its table of lines, at the new ``path``."""
+    lines.orderBy("line_no").select("line").write.text(path)
+    return path

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickstream.sources.filesystem import Folder
+
 logger = logging.getLogger(__name__)
 
 KEY_VALUE_SEPARATOR = "\u0001"
@@ -21,19 +23,22 @@ def save_bucketed(
 ) -> DataFrame:
     """Save rows at the new ``path`` as ``table``, replacing any of that name, and open it.
 
-    Grouping and joining by ``bucket`` then need no shuffle. Rebalancing gives a bucket one file
-    per partition, except that an oversized bucket is split over several tasks and files.
+    A look-up by ``bucket`` then reads one bucket only. Rebalancing gives a bucket one file per
+    partition, except that an oversized bucket is split over several tasks and files.
     """
     spark = rows.sparkSession
+    if Folder(spark, path).names():
+        raise FileExistsError(path)
+    _free_name(spark, table)
     bucket_no = F.pmod(F.hash(bucket), F.lit(buckets))
     placed = rows.withColumn("_bucket", bucket_no).hint("rebalance", partition, "_bucket")
-    writer = placed.drop("_bucket").write.format("parquet").option("path", path).mode("overwrite")
+    writer = placed.drop("_bucket").write.format("parquet").option("path", path)
     writer.partitionBy(partition).bucketBy(buckets, bucket).sortBy(order).saveAsTable(table)
     return spark.table(table)
 
 
 def load_key_values(spark: SparkSession, source: str, table: str, path: str) -> int:
-    """Make the lines of the text files at ``source`` the rows of ``table``; return their count.
+    """Add the lines of the text files at ``source`` to ``table``; return its new row count.
 
     A line is an integer ``key``, U+0001 and a ``value``; an empty value is null. The table is
     created at ``path`` if it is missing.
@@ -42,10 +47,9 @@ def load_key_values(spark: SparkSession, source: str, table: str, path: str) ->
         schema = StructType.fromDDL("key bigint, value string")
         spark.catalog.createTable(table, path, "parquet", schema)
     fields = F.split("value", KEY_VALUE_SEPARATOR, 2)
-    pairs = spark.read.option("lineSep", "\n").text(source).select(
-        fields[0].try_cast("bigint"), F.nullif(F.get(fields, 1), F.lit(""))
-    )
-    pairs.write.insertInto(table, overwrite=True)
+    lines = spark.read.option("lineSep", "\n").text(source)
+    pairs = lines.select(fields[0].try_cast("bigint"), F.nullif(F.get(fields, 1), F.lit("")))
+    pairs.write.insertInto(table)
     row_count = spark.table(table).count()
     logger.info("table %s has %d rows", table, row_count)
     return row_count
@@ -55,3 +59,11 @@ def share_view(rows: DataFrame, name: str, schema: str) -> str:
     """Offer rows, in the declared schema, to all sessions of the application; return the name."""
     rows.to(StructType.fromDDL(schema)).createOrReplaceGlobalTempView(name)
     return f"{rows.sparkSession.conf.get('spark.sql.globalTempDatabase')}.{name}"
+
+
+def _free_name(spark: SparkSession, table: str) -> None:
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, so replacing it could lose data")
+    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": table})

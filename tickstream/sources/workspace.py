@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickstream.session import on_one_machine
 from tickstream.sources.filesystem import OwnedFolder
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# A row group is read by one task. Small ones let the next step use more tasks than wrote them.
+SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
+
+_made_in_scope: ContextVar[list[OwnedFolder]] = ContextVar("work folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -22,15 +31,30 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not on_one_machine(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickstream-"))
     return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
-    """A new, empty folder inside the shared folder."""
-    return OwnedFolder(spark, f"{shared_folder(spark)}/tickstream/{purpose}-{uuid.uuid4().hex}")
+    """A new, empty folder inside the shared folder. It stays unless made in a ``work_scope``."""
+    folder = OwnedFolder(spark, f"{shared_folder(spark)}/tickstream/{purpose}-{uuid.uuid4().hex}")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Remove the work folders that a block made when it ends. Use their rows inside the block."""
+    token = _made_in_scope.set([])
+    try:
+        yield
+    finally:
+        made = _made_in_scope.get()
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,18 +72,23 @@ class LoopState:
     def __init__(self) -> None:
         self._folder: OwnedFolder | None = None
 
-    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Save the next version; return it and the aggregate ``measure``, taken while writing."""
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next version. Scans of the one before are no longer usable."""
         folder = work_folder(rows.sparkSession, "step")
-        observation = Observation()
-        saved = _write_and_scan(rows.observe(observation, measure.alias("measure")), folder)
+        saved = _write_and_scan(rows, folder)
         if self._folder is not None:
             self._folder.remove()
         self._folder = folder
+        return saved
+
+    def save_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """``save``, and the value of the aggregate ``measure``, taken while writing."""
+        observation = Observation()
+        saved = self.save(rows.observe(observation, measure.alias("measure")))
         return saved, observation.get["measure"]
 
 
 def _write_and_scan(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
     path = folder.child("rows")
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

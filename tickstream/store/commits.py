@@ -43,12 +43,15 @@ class CommitFolder:
 
     A write counts from the moment Spark marks it with ``_SUCCESS``; what a crash leaves behind
     is never read. Nothing is overwritten. A writer removes only its own commits, some time
-    after it has replaced them.
+    after it has replaced them. ``partition_by`` lays each commit out in subfolders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.schema = schema
+        self._partition_by = list(partition_by) or None
         self._folder = Folder(spark, path)
         self._written: dict[Commit, OwnedFolder] = {}
         self._replaced_at: dict[Commit, float] = {}
@@ -101,7 +104,7 @@ class CommitFolder:
         if notes is not None:
             folder.write_note(_NOTES, json.dumps(notes))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").parquet(folder.path)
+        writer.parquet(folder.path, mode="append", partitionBy=self._partition_by)
         self._written[commit] = folder
         self._retire(replaces)
         return True

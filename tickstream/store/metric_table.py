@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstream.operators.cells import CELL_TYPES, VERSIONED_TEXT, stored_rows, versioned_rows
+from tickstream.operators.cells import (
+    CELL_TYPES,
+    VERSIONED_TEXT,
+    lay_over,
+    stored_rows,
+    versioned_rows,
+)
 from tickstream.store.keyed import KeyedTable
 
 
@@ -30,30 +36,27 @@ class MetricTable(KeyedTable):
 class VersionedMetricTable:
     """A metric table fed by puts that arrive in any order, possibly more than once.
 
-    Each cell is stored with the batch and put that wrote it and the greatest version wins, so
-    applying puts needs neither a look at the table nor any streaming state.
+    Each written cell is kept with the batch and put that wrote it and the greatest version wins,
+    so applying puts needs neither a look at the table nor any streaming state.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        rules = dict.fromkeys(CELL_TYPES, F.max)
-        self.versions = KeyedTable(spark, path, row_schema(VERSIONED_TEXT), ["row_key"], rules)
+        greatest = dict.fromkeys(CELL_TYPES, F.max)
+        self.stored = MetricTable(spark, f"{path}/stored")
+        self.written = KeyedTable(
+            spark, f"{path}/written", row_schema(VERSIONED_TEXT), ["row_key"], greatest
+        )
 
     def start_from(self, stored: DataFrame) -> bool:
         """Take over stored rows, once. Their cells have no version, so any put outranks them."""
-        unversioned = [F.lit(None)] * 3
-        cells = [
-            F.when(F.col(name).isNotNull(), F.struct(*unversioned, name))
-            .cast(VERSIONED_TEXT)
-            .alias(name)
-            for name in CELL_TYPES
-        ]
-        return self.versions.upsert(stored.select("row_key", *cells), "stored")
+        return self.stored.upsert(stored, "start")
 
     def apply(self, puts: DataFrame, label: str) -> bool:
         """Apply a batch of puts, unless ``label`` was applied before."""
-        return self.versions.upsert(versioned_rows(puts), label)
+        return self.written.upsert(versioned_rows(puts), label)
 
     def read(self) -> DataFrame:
         """The current rows, in the same text cells as ``MetricTable`` has."""
-        cells = [F.col(name)["text"].alias(name) for name in CELL_TYPES]
-        return self.versions.read().select("row_key", *cells)
+        texts = [f"{name}.text AS {name}" for name in CELL_TYPES]
+        written = self.written.read().selectExpr("row_key", *texts)
+        return lay_over(self.stored.read(), written).drop("outcome")

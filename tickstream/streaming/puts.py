@@ -8,19 +8,16 @@ from tickstream.store.metric_table import VersionedMetricTable
 from tickstream.streaming.runner import RunningJob, Target, start_batches
 
 
-def stream_puts(
-    puts: DataFrame, stored: DataFrame, target: Target, deliveries: int = 1
-) -> RunningJob:
+def stream_puts(puts: DataFrame, stored: DataFrame, target: Target) -> RunningJob:
     """Apply ``puts`` to a copy of ``stored`` at ``target``, which is readable after each batch.
 
-    The copy is made by the first run only. ``deliveries`` above 1 applies each batch
-    repeatedly, to rehearse what a crash would cause.
+    The copy is made by the first run only.
     """
     table = VersionedMetricTable(puts.sparkSession, target.output)
     table.start_from(stored)
 
     def write(batch: DataFrame, label: str) -> None:
-        for _ in range(deliveries):
+        if not batch.isEmpty():
             table.apply(batch, label)
 
     return RunningJob(start_batches(puts, "append", write, "puts", target), table.read)

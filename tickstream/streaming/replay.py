@@ -1,13 +1,20 @@
-"""Replaying recorded rows as a stream, one slice at a time."""
+"""Running a streaming job over recorded rows, to see what it would have done live."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstream.session import scoped_settings
 from tickstream.sources.filesystem import Folder
-from tickstream.sources.workspace import work_folder
+from tickstream.sources.workspace import SPLITTABLE, work_folder
+from tickstream.streaming.runner import BatchWriter, RunningJob
+
+# A batch without input would move the watermark on between two slices, or not, by chance.
+_ONLY_BATCHES_WITH_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Replay:
@@ -22,7 +29,8 @@ class Replay:
         self._folder = work_folder(spark, "replay")
         waiting = Folder(spark, self._folder.child("waiting"))
         arrived = Folder(spark, self._folder.child("arrived")).create()
-        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting.path)
+        sliced = rows.withColumn("slice", slice_no)
+        sliced.write.options(**SPLITTABLE).partitionBy("slice").parquet(waiting.path)
         names = [name for name in waiting.names() if name.startswith("slice=")]
         self._waiting = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
@@ -32,7 +40,7 @@ class Replay:
     def in_equal_parts(cls, rows: DataFrame, position: Column, parts: int) -> Replay:
         """Slices of about equal size, in the order of the number ``position``."""
         shares = [part / parts for part in range(1, parts)]
-        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+        cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
         return cls(rows, sum(((position > cut).cast("int") for cut in cuts), F.lit(0)))
 
     def release(self) -> bool:
@@ -43,22 +51,39 @@ class Replay:
         self._folder.move(f"waiting/{name}", f"arrived/{name}")
         return True
 
-    def play(self, query: StreamingQuery) -> None:
-        """Give a newly started query each slice as one batch, then stop it.
+    def play(self, start_job: Callable[[DataFrame], RunningJob]) -> DataFrame:
+        """Start a new, endless job on the stream, give it each slice as one batch, and stop it.
 
-        The query must not run batches without input, which would count as slices here.
+        Returns the job's output.
         """
+        with scoped_settings(self.stream.sparkSession, _ONLY_BATCHES_WITH_INPUT):
+            job = start_job(self.stream)
         try:
             batch_id = 0
             while self.release():
-                # The wait can end on a look at the folder that came just before the slice.
-                while not _has_finished(query, batch_id):
-                    query.processAllAvailable()
-                    if not query.isActive:
-                        raise RuntimeError("the query stopped before the replay had ended")
+                _await_batch(job.query, batch_id)
                 batch_id += 1
         finally:
-            query.stop()
+            job.query.stop()
+        return job.result()
+
+
+def redelivering(write: BatchWriter) -> BatchWriter:
+    """A writer that gets every batch twice, as it would after a crash just behind its write."""
+
+    def write_twice(batch: DataFrame, label: str) -> None:
+        write(batch, label)
+        write(batch, label)
+
+    return write_twice
+
+
+def _await_batch(query: StreamingQuery, batch_id: int) -> None:
+    # A wait can end on a look at the folder that came just before the slice arrived.
+    while not _has_finished(query, batch_id):
+        query.processAllAvailable()
+        if not query.isActive:
+            raise RuntimeError("the query stopped before the replay had ended")
 
 
 def _has_finished(query: StreamingQuery, batch_id: int) -> bool:

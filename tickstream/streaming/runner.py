@@ -5,16 +5,16 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickstream.session import cached, scoped_settings
+from tickstream.session import cached, on_one_machine, scoped_settings
 from tickstream.sources.filesystem import Folder
-from tickstream.sources.workspace import work_folder
+from tickstream.sources.workspace import work_folder, work_scope
 from tickstream.store.commits import CommitFolder
 from tickstream.store.keyed import KeyedTable
 
@@ -24,12 +24,14 @@ logger = logging.getLogger(__name__)
 BatchWriter = Callable[[DataFrame, str], object]
 
 # Used unless the session says otherwise: state on disk rather than on the heap, checkpoints of
-# changes only, and sessions merged before the shuffle so that a hot key arrives as few rows.
+# changes only, no look-up per write just to count rows, and sessions merged before the shuffle
+# so that a hot key arrives as few rows.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -42,26 +44,26 @@ _LOCAL_CHECKPOINT_DEFAULTS = {
     ),
 }
 
-EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 @dataclass(frozen=True)
 class Target:
     """Where a streaming job writes and saves its progress.
 
     With ``drain`` the job handles the input that is there when it starts and then stops.
-    Starting a job again with the same target resumes it.
+    Starting a job again with the same target resumes it. ``around_write`` decorates the job's
+    batch writer, to time or repeat its writes for example.
     """
 
     output: str
     checkpoint: str
     drain: bool = False
+    around_write: Callable[[BatchWriter], BatchWriter] | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> Target:
-        """A draining target in a new work folder."""
+    def fresh(cls, spark: SparkSession, purpose: str, drain: bool = True) -> Target:
+        """A target in a new work folder."""
         folder = work_folder(spark, purpose)
-        return cls(folder.child("output"), folder.child("checkpoint"), drain=True)
+        return cls(folder.child("output"), folder.child("checkpoint"), drain)
 
 
 @dataclass(frozen=True)
@@ -78,58 +80,68 @@ class RunningJob:
 
 
 def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    name: str,
-    target: Target,
-    settings: Mapping[str, str] | None = None,
+    spark: SparkSession, writer: DataStreamWriter, name: str, target: Target
 ) -> StreamingQuery:
     """Start a query. It keeps its own copy of the settings; the session's stay as they are."""
     defaults = dict(_STATE_DEFAULTS)
     if Folder(spark, target.checkpoint).is_local:
         defaults.update(_LOCAL_CHECKPOINT_DEFAULTS)
-    chosen = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+    if on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if target.drain:
         writer = writer.trigger(availableNow=True)
     unique_name = f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, target.checkpoint).hex[:8]}"
-    with scoped_settings(spark, {**chosen, **(settings or {})}):
+    with scoped_settings(spark, unset):
         return writer.queryName(unique_name).option("checkpointLocation", target.checkpoint).start()
 
 
 def start_batches(
-    stream: DataFrame,
-    mode: str,
-    write: BatchWriter,
-    name: str,
-    target: Target,
-    settings: Mapping[str, str] | None = None,
+    stream: DataFrame, mode: str, write: BatchWriter, name: str, target: Target
 ) -> StreamingQuery:
-    """Start a query that logs each batch's row count and passes batches with rows to ``write``.
+    """Start a query that passes each batch to ``write``.
 
-    A batch is computed once, however often ``write`` uses it. Its label includes the query's
-    id, so batch numbers that start over with a new checkpoint are not mistaken for repeats.
+    A batch's label includes the query's id, so batch numbers that start over with a new
+    checkpoint are not mistaken for repeats.
     """
     spark = stream.sparkSession
+    if target.around_write is not None:
+        write = target.around_write(write)
 
     @cache
     def query_id() -> str:
         return json.loads(Folder(spark, target.checkpoint).read_note("metadata"))["id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        with work_scope():
+            write(batch, f"{query_id()}-{batch_id}")
+
+    return start(spark, stream.writeStream.outputMode(mode).foreachBatch(handle), name, target)
+
+
+def start_aggregate(
+    stream: DataFrame, mode: str, write: BatchWriter, name: str, target: Target
+) -> StreamingQuery:
+    """``start_batches`` for a stream with state: logs row counts and skips empty batches.
+
+    Computing a batch is what updates the state, so it is computed in full and exactly once,
+    whatever ``write`` does with it.
+    """
+
+    def count_and_write(batch: DataFrame, label: str) -> None:
         with cached(batch):
             row_count = batch.count()
-            logger.info("%s: batch %d has %d rows", name, batch_id, row_count)
+            logger.info("%s: batch %s has %d rows", name, label.rpartition("-")[2], row_count)
             if row_count:
-                write(batch, f"{query_id()}-{batch_id}")
+                write(batch, label)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return start(spark, writer, name, target, settings)
+    return start_batches(stream, mode, count_and_write, name, target)
 
 
 def start_upserts(stream: DataFrame, keys: Sequence[str], name: str, target: Target) -> RunningJob:
-    """Keep a streaming aggregate in a keyed table, writing only the rows that each batch changes."""
+    """Keep a streaming aggregate in a keyed table, writing only the rows that a batch changes."""
     table = KeyedTable(stream.sparkSession, target.output, stream.schema, keys)
-    return RunningJob(start_batches(stream, "update", table.upsert, name, target), table.read)
+    return RunningJob(start_aggregate(stream, "update", table.upsert, name, target), table.read)
 
 
 def start_snapshots(
@@ -141,7 +153,7 @@ def start_snapshots(
     def publish(batch: DataFrame, label: str) -> None:
         snapshots.replace(batch.orderBy(*order) if order else batch, label)
 
-    return RunningJob(start_batches(stream, "complete", publish, name, target), snapshots.read)
+    return RunningJob(start_aggregate(stream, "complete", publish, name, target), snapshots.read)
 
 
 def start_appends(stream: DataFrame, name: str, target: Target) -> RunningJob:

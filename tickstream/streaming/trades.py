@@ -22,13 +22,12 @@ from tickstream.sources.workspace import materialize
 from tickstream.store.keyed import KeyedTable
 from tickstream.store.metric_table import MetricTable
 from tickstream.streaming.runner import (
-    EMPTY_BATCHES,
     RunningJob,
     Target,
     allow_lateness,
     start,
+    start_aggregate,
     start_appends,
-    start_batches,
 )
 
 
@@ -95,25 +94,20 @@ def stream_metrics(
     details: DataFrame | None = None,
     rule: WindowRule = DEFAULT_RULE,
     lateness: str | None = DEFAULT_LATENESS,
-    deliveries: int = 1,
 ) -> RunningJob:
     """Upsert the windows that each batch of ``log`` changes into the metric table at ``target``.
 
-    Asset details are joined to windows rather than to trades. Closed windows leave the state
-    with the next batch of trades; a draining run ends with an empty batch for that purpose.
-    ``deliveries`` above 1 writes each batch repeatedly, to rehearse what a crash would cause.
+    Asset details are joined to windows rather than to trades. A window leaves the state once it
+    is ``lateness`` behind the latest trade; its stored row stays.
     """
     spark = log.sparkSession
     table = MetricTable(spark, Folder(spark, target.output).create().path)
     metrics = window_metrics(allow_lateness(valid_trades(log), "event_time", lateness), rule)
 
     def write(batch: DataFrame, label: str) -> None:
-        enriched = batch if details is None else with_assets(batch, details)
-        for _ in range(deliveries):
-            table.upsert_metrics(enriched, label)
+        table.upsert_metrics(batch if details is None else with_assets(batch, details), label)
 
-    settings = {EMPTY_BATCHES: str(target.drain).lower()}
-    query = start_batches(metrics, "update", write, "metrics", target, settings)
+    query = start_aggregate(metrics, "update", write, "metrics", target)
     return RunningJob(query, lambda: typed_rows(table.read()))
 
 
@@ -153,7 +147,8 @@ def stream_distinct_metrics(
         windows = table.read().select(*keys, mean, "min_price", "max_price", "trade_count")
         return with_anomaly_flag(windows, rule.threshold_pct)
 
-    return RunningJob(start_batches(new_trades, "update", write, "distinct-metrics", target), read)
+    query = start_aggregate(new_trades, "update", write, "distinct-metrics", target)
+    return RunningJob(query, read)
 
 
 def _first_arrivals(trades: DataFrame, identity: Sequence[str], expiry_step: str) -> DataFrame:

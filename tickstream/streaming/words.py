@@ -16,8 +16,8 @@ from tickstream.store.commits import CommitFolder
 from tickstream.streaming.runner import (
     RunningJob,
     Target,
+    start_aggregate,
     start_appends,
-    start_batches,
     start_snapshots,
     start_upserts,
 )
@@ -117,7 +117,7 @@ def stream_idle_sessions(lines: DataFrame, target: Target, idle: str = "10 secon
     )
     output = CommitFolder(spark, target.output, sessions.schema)
     endless = replace(target, drain=False)
-    query = start_batches(sessions, "append", output.append, "idle-sessions", endless)
+    query = start_aggregate(sessions, "append", output.append, "idle-sessions", endless)
     if target.drain:
         _stop_when_idle(query, timedelta(milliseconds=duration_ms(idle)))
     return RunningJob(query, output.read)
