@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickstream.sources.tables import SCHEMAS
+from tickstream.streaming.runner import Target
+
+NAN, INF = float("nan"), float("inf")
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -20,6 +29,24 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 T0_MS = 1_700_000_000_000
 
 
+def local_session(scratch: Path) -> SparkSession:
+    """A small session. Its time zone is an awkward one, because no result may depend on it."""
+    options = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    spark = SparkSession.builder.master("local[4]").config(map=options).getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def sample_dir(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
@@ -45,9 +72,39 @@ def message(seconds: float = 0, symbol: object = "AAA", price: object = "100", *
     return json.dumps({"e": "trade", "E": time, "s": symbol, "p": price, "q": "1", **fields})
 
 
-def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    """Rows of one of the declared tables; columns that a row leaves out are null."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple | dict]) -> DataFrame:
+    """Rows as a DataFrame. Columns that a dict leaves out are null."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(struct, rows), struct)
+
+
+def table(spark: SparkSession, name: str, rows: Sequence[tuple | dict]) -> DataFrame:
+    """Rows of one of the declared tables."""
+    return frame(spark, SCHEMAS[name], rows)
+
+
+class Inbox:
+    """A folder that feeds a stream, one delivery at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str) -> None:
+        folder.mkdir()
+        self.path = str(folder)
+        self.stream = spark.readStream.schema(schema).parquet(self.path)
+
+    def deliver(self, rows: Sequence[tuple | dict]) -> None:
+        name = f"{self.path}/{len(os.listdir(self.path))}.parquet"
+        pq.write_table(_arrow_table(self.stream.schema, rows), name)
+
+
+def target_in(folder: Path) -> Target:
+    """A target whose job drains its backlog, and resumes when it is started again."""
+    return Target(str(folder / "output"), str(folder / "checkpoint"), drain=True)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def log_of(spark: SparkSession, messages: list[str | None]) -> DataFrame:
@@ -85,6 +142,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(found, expected)
 
 
+def _arrow_table(schema: StructType, rows: Sequence[tuple | dict]) -> pa.Table:
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
 def _columns(arrow: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, _plain_type(field.type)) for field in arrow.schema]
 

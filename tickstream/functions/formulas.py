@@ -45,7 +45,21 @@ class PandasFormula:
 
     def register(self, spark: SparkSession) -> None:
         formula = F.pandas_udf(self.function, self.returns)
-        spark.udf.register(self.name, formula if self.deterministic else formula.asNondeterministic())
+        if not self.deterministic:
+            formula = formula.asNondeterministic()
+        spark.udf.register(self.name, formula)
+
+
+@dataclass(frozen=True)
+class RowFormula:
+    """A formula in Python that takes the values of one row. The slowest kind; prefer the others."""
+
+    name: str
+    function: Callable[..., Any]
+    returns: str
+
+    def register(self, spark: SparkSession) -> None:
+        spark.udf.register(self.name, F.udf(self.function, self.returns, useArrow=True))
 
 
 @dataclass(frozen=True)
@@ -61,6 +75,22 @@ class SqlExpansion:
         SqlFormula(self.name, self.parameters, f"TABLE({self.columns})", self.query).register(spark)
 
 
+@dataclass(frozen=True)
+class PythonExpansion:
+    """An expansion in Python, called like ``SqlExpansion`` or with a ``TABLE(...)`` argument.
+
+    ``handler`` is a class whose ``eval`` yields rows of ``columns`` for each input row. Its
+    ``terminate``, if it has one, yields more at the end of a partition.
+    """
+
+    name: str
+    handler: type
+    columns: str
+
+    def register(self, spark: SparkSession) -> None:
+        spark.udtf.register(self.name, F.udtf(self.handler, returnType=self.columns))
+
+
 NOTIONAL = SqlFormula("notional", "price DOUBLE, qty DOUBLE", "DOUBLE", "price * qty")
 
 CODE_POINTS = SqlFormula("code_points", "content STRING", "INT", "char_length(content)")

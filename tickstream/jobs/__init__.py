@@ -1 +1 @@
-"""Batch jobs that maintain the metric table and serve the dashboard."""
+"""Batch jobs that audit the trade log, maintain the metric table and serve the dashboard."""

@@ -6,36 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.quantiles import quantile_columns
-from tickstream.functions.times import HOUR_MS, duration_ms, period_start
+from tickstream.functions.times import HOUR_MS, duration_ms, floor_to, period_start
 from tickstream.operators.ordered import with_previous
 from tickstream.settings import DEFAULT_LATENESS
+from tickstream.sources.workspace import materialize
 
-_OFFSETS_PER_BLOCK = 1 << 15
-
-
-def verdict_counts(judged: DataFrame) -> DataFrame:
-    """Messages per UTC hour of arrival and ``verdict``, with the first and last arrival."""
-    return judged.groupBy(period_start("logged_at", HOUR_MS).alias("hour_start"), "verdict").agg(
-        F.count("*").alias("messages"),
-        F.min("logged_at").alias("first_logged_at"),
-        F.max("logged_at").alias("last_logged_at"),
-    )
+_OFFSETS_PER_SPAN = 1_024
+_SPANS_PER_BLOCK = 256
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
-    """Each stretch of missing offsets in a log partition, with the arrival times around it."""
-    addresses = log.select("log_partition", "log_offset", "logged_at")
+    """Each stretch of missing offsets in a log partition, with the arrival times around it.
+
+    Offsets are counted in spans where they lie. A span without a hole stands in for all its
+    records, so only the records near a gap are shuffled and sorted.
+    """
+    scope = ["log_partition", "span"]
+    records = log.withColumn("span", floor_to(F.col("log_offset"), _OFFSETS_PER_SPAN))
+    spans = materialize(
+        records.groupBy(*scope).agg(
+            F.min("log_offset").alias("first"),
+            F.max("log_offset").alias("last"),
+            F.min_by("logged_at", "log_offset").alias("first_at"),
+            F.max_by("logged_at", "log_offset").alias("last_at"),
+            (F.count("*") > F.max("log_offset") - F.min("log_offset")).alias("is_whole"),
+        )
+    )
+    singles = records.join(spans.filter("NOT is_whole"), scope, "left_semi").select(
+        "log_partition",
+        F.col("log_offset").alias("first"),
+        F.col("log_offset").alias("last"),
+        F.col("logged_at").alias("first_at"),
+        F.col("logged_at").alias("last_at"),
+    )
+    stretches = spans.filter("is_whole").select(*singles.columns).union(singles)
     neighbours = with_previous(
-        addresses, ["log_partition"], "log_offset", ["logged_at"], _OFFSETS_PER_BLOCK
+        stretches, ["log_partition"], "last", ["last_at"], _OFFSETS_PER_SPAN * _SPANS_PER_BLOCK
     )
-    first_missing = F.col("previous.log_offset") + 1
-    return neighbours.filter(F.col("log_offset") > first_missing).select(
+    first_missing = F.col("previous.last") + 1
+    return neighbours.filter(F.col("first") > first_missing).select(
         "log_partition",
         first_missing.alias("first_missing"),
-        (F.col("log_offset") - 1).alias("last_missing"),
-        (F.col("log_offset") - first_missing).alias("missing_count"),
-        F.col("previous.logged_at").alias("logged_before"),
-        F.col("logged_at").alias("logged_after"),
+        (F.col("first") - 1).alias("last_missing"),
+        (F.col("first") - first_missing).alias("missing_count"),
+        F.col("previous.last_at").alias("logged_before"),
+        F.col("first_at").alias("logged_after"),
     )
 
 

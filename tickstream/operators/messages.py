@@ -14,12 +14,13 @@ from tickstream.functions.json_text import once, read_object
 
 TRADE_EVENT = "trade"
 
-_INTEGER = r"[1-9][0-9]{0,13}+"
-_DECIMAL = r"[0-9]{1,18}+\.[0-9]++"
+_TIME = r"[1-9]\d{12}"
+_INTEGER = r"[1-9]\d*"
+_DECIMAL = r"\d{1,18}+\.\d+"
 
 # A valid trade with a finite price, in the feed's usual layout.
 USUAL_TRADE = (
-    rf'\{{"e":"{TRADE_EVENT}","E":{_INTEGER},"s":"\w++","t":{_INTEGER},'
+    rf'\{{"e":"{TRADE_EVENT}","E":{_TIME},"s":"\w+","t":{_INTEGER},'
     rf'"p":"{_DECIMAL}","q":"{_DECIMAL}","T":{_INTEGER},"m":(?:true|false)\}}'
 )
 
@@ -31,47 +32,61 @@ _FIELDS = {
     "t": ("trade_no", "bigint"),
     "p": ("price", "variant"),
     "q": ("qty", "string"),
-    "m": ("buyer_is_maker", "boolean"),
 }
 
 
 def with_message_fields(rows: DataFrame, column: str) -> DataFrame:
     """Add the fields of the message in ``column``; a missing or unreadable one is null.
 
-    These are ``event_type``, ``event_ms``, ``symbol``, ``trade_no``, ``price``, ``qty`` and
-    ``buyer_is_maker``. ``price_text`` is the price if it was sent as text, ``is_object`` is
-    true for a well-formed JSON object, and ``is_usual`` tells whether it is a ``USUAL_TRADE``.
+    These are ``event_type``, ``event_ms``, ``symbol``, ``trade_no``, ``price`` and ``qty``.
+    ``price_text`` is the price if it was sent as text, ``is_object`` is true for a well-formed
+    JSON object, and ``is_usual`` tells whether it is a ``USUAL_TRADE``.
     """
-    is_usual = f"_parsed IS NULL AND {column} IS NOT NULL"
-
-    def cut(before: str, after: str) -> str:
-        return f"substring_index(substring_index({column}, '{before}', -1), '{after}', 1)"
-
-    time, trade_no, maker = cut('"E":', ","), cut('"t":', ","), cut('"m":', "}")
-    symbol, price, qty = (cut(f'"{name}":"', '"') for name in "spq")
-    parsed_price = "string(_parsed.value.price)"
-    price_is_text = "schema_of_variant(_parsed.value.price) = 'STRING'"
-    usual_and_parsed = {
-        "is_usual": ("true", "false"),
-        "is_object": ("true", "_parsed.well_formed AND _parsed.value IS NOT NULL"),
-        "event_type": (f"'{TRADE_EVENT}'", "_parsed.value.event_type"),
-        "event_ms": (f"bigint({time})", "_parsed.value.event_ms"),
-        "symbol": (symbol, "_parsed.value.symbol"),
-        "trade_no": (f"bigint({trade_no})", "_parsed.value.trade_no"),
-        "price": (f"double({price})", _number(parsed_price)),
-        "price_text": (price, f"if({price_is_text}, {parsed_price}, NULL)"),
-        "qty": (f"double({qty})", _number("_parsed.value.qty")),
-        "buyer_is_maker": (f"boolean({maker})", "_parsed.value.buyer_is_maker"),
-    }
-    fields = [
-        f"if({is_usual}, {usual}, {parsed}) AS {name}"
-        for name, (usual, parsed) in usual_and_parsed.items()
-    ]
     text = F.col(column)
     if_unusual = F.when(~text.rlike(rf"\A{USUAL_TRADE}\z"), read_object(text, _FIELDS))
+    is_usual = f"_parsed IS NULL AND {column} IS NOT NULL"
+    cut, parsed = _cut_fields(column), _parsed_fields("_parsed")
+    fields = [f"if({is_usual}, {cut[name]}, {parsed[name]}) AS {name}" for name in parsed]
     return once(rows, "_parsed", if_unusual).selectExpr("* EXCEPT (_parsed)", *fields)
 
 
+def _cut_fields(text: str) -> dict[str, str]:
+    """SQL for each field of a ``USUAL_TRADE``."""
+
+    def between(opening: str, closing: str) -> str:
+        return f"substring_index(substring_index({text}, '{closing}', 1), '{opening}', -1)"
+
+    time, trade_no = between(":", ',"s":'), between(":", ',"p":')
+    price, qty = between('"', '","q":'), between('"', '","T":')
+    return {
+        "is_usual": "true",
+        "is_object": "true",
+        "event_type": f"'{TRADE_EVENT}'",
+        "event_ms": f"bigint({time})",
+        "symbol": between('"', '","t":'),
+        "trade_no": f"try_cast({trade_no} AS BIGINT)",
+        "price": f"double({price})",
+        "price_text": price,
+        "qty": f"double({qty})",
+    }
+
+
+def _parsed_fields(parsed: str) -> dict[str, str]:
+    """SQL for each field of a message that ``read_object`` has read."""
+    price = f"{parsed}.value.price"
+    return {
+        "is_usual": "false",
+        "is_object": f"{parsed}.well_formed AND {parsed}.value IS NOT NULL",
+        "event_type": f"{parsed}.value.event_type",
+        "event_ms": f"{parsed}.value.event_ms",
+        "symbol": f"{parsed}.value.symbol",
+        "trade_no": f"{parsed}.value.trade_no",
+        "price": _number(f"string({price})"),
+        "price_text": f"if(schema_of_variant({price}) = 'STRING', string({price}), NULL)",
+        "qty": _number(f"{parsed}.value.qty"),
+    }
+
+
 def _number(text: str) -> str:
     """SQL for a price or quantity as the feed may spell it; null if it is unreadable.
 

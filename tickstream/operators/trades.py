@@ -10,7 +10,7 @@ from tickstream.operators.messages import TRADE_EVENT, with_message_fields
 
 VALID = "valid"
 
-TRADE_FIELDS = ("symbol", "event_ms", "price", "qty", "trade_no", "buyer_is_maker")
+TRADE_FIELDS = ("symbol", "event_ms", "price", "qty", "trade_no")
 
 # What a message must satisfy, in checking order, under the verdict for failing it.
 _RULES = {

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.operators.joins import lookup_join
 from tickstream.operators.ordered import repeat_rows, top_rows_per_group, with_running_total
 from tickstream.sources.workspace import materialize
 
@@ -28,13 +27,17 @@ def count_words(texts: DataFrame, column: str) -> DataFrame:
     return texts.select(each_word(one_line)).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def happiest_words(counts: DataFrame, scores: DataFrame, places: int = 5) -> DataFrame:
+def happiest_words(words: DataFrame, scores: DataFrame, places: int = 5) -> DataFrame:
     """Per ``interval_start``, the words with the greatest score times ``occurrences``.
 
     Each scored entry of the word list competes, so a word listed twice can take two places.
+    Words are counted first, so that a frequent one enters the join once per interval.
     """
-    scored = lookup_join(counts, scores.dropna(), ["word"]).withColumn(
-        "happiness", F.col("score") * F.col("occurrences")
+    scored = (
+        words.groupBy("interval_start", "word")
+        .agg(F.count("*").alias("occurrences"))
+        .join(scores.dropna(), "word")
+        .withColumn("happiness", F.col("score") * F.col("occurrences"))
     )
     ranking = [F.desc("happiness"), F.asc("word")]
     return top_rows_per_group(scored, ["interval_start"], ranking, places).select(

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickstream.operators import assets, frames, log_health, trades
+from tickstream.jobs.audit import quarantine_rejects
+from tickstream.operators import assets, frames, log_health
 from tickstream.plans.inputs import asset_file, job_settings, listings, logged_trades, trade_log
 from tickstream.sources.assets import LISTING_COLUMNS, read_asset_csv, read_lines
 from tickstream.sources.tables import read_table
 from tickstream.sources.workspace import work_folder
 from tickstream.streaming.trades import start_ingest
 
+_INGESTED = (
+    "frame_id bigint, element_no int, record_key string, record_value string, "
+    "event_ms bigint, price_text string"
+)
+
 
 def frame_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed frames into a new trade log, and return the records written."""
     log = work_folder(spark, "trade-log").child("records")
-    job = start_ingest(spark, job_settings(spark, data_dir, TRADE_LOG=log), drain=True)
-    return job.result().select(
-        "frame_id", "element_no", "record_key", "record_value", "event_ms", "price_text"
-    )
+    settings = job_settings(spark, data_dir, TRADE_LOG=log)
+    start_ingest(spark, settings, drain=True).query.awaitTermination()
+    return spark.read.schema(_INGESTED).parquet(log)
 
 
 def frame_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +50,8 @@ def parse_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the rejected records aside in a quarantine, and count all verdicts by the hour."""
-    judged = trades.with_verdict(trade_log(spark, data_dir))
     quarantine = work_folder(spark, "quarantine").child("records")
-    judged.filter(F.col("verdict") != trades.VALID).write.parquet(quarantine)
-    return log_health.verdict_counts(judged)
+    return quarantine_rejects(trade_log(spark, data_dir), quarantine)
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

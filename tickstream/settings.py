@@ -82,8 +82,11 @@ class Settings:
     threshold_pct: float = _setting("ANOMALY_THRESHOLD_PCT", DEFAULT_RULE.threshold_pct, float)
     row_limit: int = _setting("DASHBOARD_ROWS", 500, _positive)
     horizon_seconds: int = _setting("DASHBOARD_HORIZON_SECONDS", 120, _positive)
+    refresh_seconds: int = _setting("DASHBOARD_REFRESH_SECONDS", 5, _positive)
     database_url: str | None = _setting("DATABASE_URL", None)
     database_table: str = _setting("DATABASE_TABLE", "window_metrics")
+    master: str | None = _setting("SPARK_MASTER", None)
+    shuffle_partitions: int | None = _setting("SHUFFLE_PARTITIONS", None, _positive)
 
     @classmethod
     def from_env(cls, environ: Mapping[str, str] | None = None) -> Settings:

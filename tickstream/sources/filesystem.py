@@ -9,6 +9,7 @@ class Folder:
     """A folder seen through Hadoop's file system API. Only names and small notes pass here."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_of(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -35,7 +36,12 @@ class Folder:
         location = self._path_of(self.path)
         if not self._files.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
+        # As one text, "{path,path}", a long listing crosses to Python in a single call.
+        entries = self._files.listStatus(location)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        next_path = f",{self.path.partition(':')[0]}:/"
+        return sorted(path.rpartition("/")[2] for path in listing.split(next_path) if path)
 
     def size(self, name: str) -> int:
         """The bytes stored under an entry."""

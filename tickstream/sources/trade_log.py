@@ -15,9 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickstream.settings import Settings
 from tickstream.sources.tables import SCHEMAS, stream_parquet
 
-# What ingestion adds to a record: where it came from, and two fields for quick inspection.
-_INGESTED = "frame_id bigint, element_no int, event_ms bigint, price_text string"
-
 # Producer options that trade a few milliseconds for larger, compressed requests.
 _PRODUCER_OPTIONS = {
     "kafka.acks": "1",
@@ -39,10 +36,13 @@ class FolderLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records. Columns that the log's writer did not supply are null."""
-        return spark.read.schema(f"{SCHEMAS['trade_log']}, {_INGESTED}").parquet(self.path)
+        return spark.read.schema(SCHEMAS["trade_log"]).parquet(self.path)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        """Every task writes to every partition's folder, so a hot key needs no shuffle."""
+        """Every task writes to every partition's folder, so a hot key needs no shuffle.
+
+        Further columns of the records, such as where they came from, are kept in the files.
+        """
         partition = F.pmod(F.xxhash64("record_key"), F.lit(self.partitions))
         placed = records.withColumn("log_partition", partition)
         parquet = placed.writeStream.format("parquet").option("path", self.path)

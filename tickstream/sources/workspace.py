@@ -66,6 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, work_folder(rows.sparkSession, "table"))
 
 
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of the aggregate ``measure``, taken while writing."""
+    return LoopState().save_and_measure(rows, measure)
+
+
 class LoopState:
     """The table that an iterative job rewrites in each step. Only its latest version is kept."""
 

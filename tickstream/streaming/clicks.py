@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from tickstream.functions.times import duration_ms
 from tickstream.operators import clicks, sessions
+from tickstream.sources.workspace import materialize
 from tickstream.store.commits import CommitFolder
-from tickstream.streaming.holdback import HoldbackJob, HoldbackSink
+from tickstream.streaming.holdback import HoldbackJob, HoldbackSink, Notes
 from tickstream.streaming.runner import (
     RunningJob,
     Target,
@@ -85,10 +85,8 @@ class _ClosingSessions(HoldbackSink):
         instant = newest - newest % 2
         return instant - self._disorder
 
-    def settle(
-        self, rows: DataFrame, frontier: int, notes: dict[str, Any]
-    ) -> tuple[DataFrame, DataFrame]:
-        merged = sessions.merge_pieces(rows)
+    def settle(self, rows: DataFrame, frontier: int, notes: Notes) -> tuple[DataFrame, DataFrame]:
+        merged = materialize(sessions.merge_pieces(rows))
         is_over = F.col("reach") < frontier
         finished = sessions.as_sessions(merged.filter(is_over)).select(
             "member_id", "session_start", "duration_ms", "event_count"

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,9 @@ from tickstream.streaming.runner import RunningJob, Target, start_batches
 
 logger = logging.getLogger(__name__)
 
+# A few numbers that a sink saves together with the rows that it holds.
+Notes = dict[str, int]
+
 
 class HoldbackSink(ABC):
     """Holds the newest rows of a stream back until later rows prove them complete.
@@ -45,7 +47,7 @@ class HoldbackSink(ABC):
 
     @abstractmethod
     def settle(
-        self, rows: DataFrame, frontier: int, notes: dict[str, Any]
+        self, rows: DataFrame, frontier: int, notes: Notes
     ) -> tuple[DataFrame, DataFrame | None]:
         """The output for the rows before ``frontier``, and any rows that must wait all the same.
 
@@ -88,11 +90,11 @@ class HoldbackSink(ABC):
         """The rows that are waiting."""
         return self._held.read()
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Notes:
         """The saved ``frontier``, ``newest`` start, count of ``late`` rows and subclass values."""
         return self._held.notes()
 
-    def _advance(self, rows: DataFrame, frontier: int, notes: dict[str, Any], label: str) -> None:
+    def _advance(self, rows: DataFrame, frontier: int, notes: Notes, label: str) -> None:
         frontier = notes["frontier"] = max(frontier, notes.get("frontier", frontier))
         finished, unfinished = self.settle(rows.filter(F.col("start") < frontier), frontier, notes)
         waiting = rows.filter(F.col("start") >= frontier)

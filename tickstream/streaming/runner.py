@@ -79,6 +79,16 @@ class RunningJob:
         return self.read()
 
 
+def await_all(*jobs: RunningJob) -> None:
+    """Wait until all jobs have stopped. If one fails, stop the others and raise its error."""
+    try:
+        while not all([job.query.awaitTermination(1) for job in jobs]):
+            pass
+    finally:
+        for job in jobs:
+            job.query.stop()
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, name: str, target: Target
 ) -> StreamingQuery:

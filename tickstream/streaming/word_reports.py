@@ -7,22 +7,29 @@ however the batches fall.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstream.functions.times import DAY_MS, duration_ms, floor_to
+from tickstream.functions.times import duration_ms, floor_to, utc_date
 from tickstream.operators.ordered import with_running_total
 from tickstream.operators.words import each_word, happiest_words
 from tickstream.session import empty_frame
-from tickstream.streaming.holdback import HoldbackJob, HoldbackSink
+from tickstream.sources.workspace import materialize_and_measure
+from tickstream.streaming.holdback import HoldbackJob, HoldbackSink, Notes
 from tickstream.streaming.runner import Target
 
 logger = logging.getLogger(__name__)
 
+# Takes the words of complete intervals, and notes that are saved from batch to batch.
+Report = Callable[[DataFrame, Notes], DataFrame]
+
+_WORDS = "interval_start timestamp, word string"
+_HAPPIEST = "interval_start timestamp, place int, word string, occurrences long, happiness long"
+_FILTERED = "interval_start timestamp, word string, occurrences long, dropped_so_far long"
+
 
 def stream_sql_report(
     lines: DataFrame, target: Target, statement: str, interval: str = "1 second"
@@ -31,14 +38,24 @@ def stream_sql_report(
 
     It reads them as ``{words}``: a row of ``interval_start`` and ``word`` per occurrence.
     """
-    return _SqlReport(lines, target, statement, interval).start("word-report")
+
+    def report(words: DataFrame, notes: Notes) -> DataFrame:
+        return words.sparkSession.sql(statement, words=words)
+
+    schema = report(empty_frame(lines.sparkSession, StructType.fromDDL(_WORDS)), {}).schema
+    return _IntervalReports(lines, target, interval, report, schema).start("word-report")
 
 
 def stream_happiest_words(
     lines: DataFrame, scores: DataFrame, target: Target, interval: str = "5 seconds"
 ) -> HoldbackJob:
     """Report each interval's five happiest words by a list of ``word`` and ``score``."""
-    return _HappiestWords(lines, target, scores, interval).start("happiest-words")
+
+    def report(words: DataFrame, notes: Notes) -> DataFrame:
+        return happiest_words(words, scores)
+
+    schema = StructType.fromDDL(_HAPPIEST)
+    return _IntervalReports(lines, target, interval, report, schema).start("happiest-words")
 
 
 def stream_filtered_counts(
@@ -48,86 +65,46 @@ def stream_filtered_counts(
 
     The total is saved with the state, as the sink's note ``dropped``, and logged per batch.
     """
-    return _FilteredCounts(lines, target, excluded, interval).start("filtered-counts")
-
-
-def _timed_words(lines: DataFrame, interval: str) -> DataFrame:
-    start = floor_to(F.unix_millis("arrived_at"), duration_ms(interval))
-    return lines.select(start.alias("start"), each_word())
+    is_excluded = F.col("word").isin(list(excluded))
+    dropped = F.sum(F.when(is_excluded, F.col("occurrences")).otherwise(0))
 
+    def report(words: DataFrame, notes: Notes) -> DataFrame:
+        counts, dropped_now = materialize_and_measure(
+            words.groupBy("interval_start", "word").agg(F.count("*").alias("occurrences")), dropped
+        )
+        earlier = notes.get("dropped", 0)
+        notes["dropped"] = earlier + (dropped_now or 0)
+        logger.info("%d excluded words dropped so far", notes["dropped"])
+        totals = with_running_total(
+            counts.groupBy("interval_start").agg(dropped.alias("dropped")),
+            keys=[],
+            position="interval_start",
+            amount=F.col("dropped"),
+            block=utc_date("interval_start"),
+            name="in_batch",
+        )
+        so_far = (F.col("in_batch") + earlier).alias("dropped_so_far")
+        kept = counts.filter(~is_excluded).join(totals, "interval_start")
+        return kept.select(*counts.columns, so_far)
 
-def _word_counts(lines: DataFrame, interval: str) -> DataFrame:
-    words = _timed_words(lines, interval)
-    return words.groupBy("start", "word").agg(F.count("*").alias("occurrences"))
-
-
-def _with_interval_start(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("interval_start", F.timestamp_millis("start"))
-
-
-class _SqlReport(HoldbackSink):
-    def __init__(self, lines: DataFrame, target: Target, statement: str, interval: str) -> None:
-        self._statement = statement
-        self._interval = interval
-        no_lines = self.condense(empty_frame(lines.sparkSession, lines.schema))
-        super().__init__(lines, target, self._report(no_lines).schema)
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        start = floor_to(F.unix_millis("arrived_at"), duration_ms(self._interval))
-        return batch.select(start.alias("start"), "line")
-
-    def settle(
-        self, rows: DataFrame, frontier: int, notes: dict[str, Any]
-    ) -> tuple[DataFrame, None]:
-        return self._report(rows), None
-
-    def _report(self, lines: DataFrame) -> DataFrame:
-        words = _with_interval_start(lines).select("interval_start", each_word())
-        return lines.sparkSession.sql(self._statement, words=words)
-
-
-class _HappiestWords(HoldbackSink):
-    _OUTPUT = "interval_start timestamp, place int, word string, occurrences long, happiness long"
-
-    def __init__(self, lines: DataFrame, target: Target, scores: DataFrame, interval: str) -> None:
-        self._scores = scores
-        self._interval = interval
-        super().__init__(lines, target, StructType.fromDDL(self._OUTPUT))
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return _word_counts(batch, self._interval)
-
-    def settle(
-        self, rows: DataFrame, frontier: int, notes: dict[str, Any]
-    ) -> tuple[DataFrame, None]:
-        return happiest_words(_with_interval_start(rows), self._scores), None
+    schema = StructType.fromDDL(_FILTERED)
+    return _IntervalReports(lines, target, interval, report, schema).start("filtered-counts")
 
 
-class _FilteredCounts(HoldbackSink):
-    _OUTPUT = "interval_start timestamp, word string, occurrences long, dropped_so_far long"
+class _IntervalReports(HoldbackSink):
+    """Holds back the lines of the newest interval, and reports on the words of the others."""
 
     def __init__(
-        self, lines: DataFrame, target: Target, excluded: Sequence[str], interval: str
+        self, lines: DataFrame, target: Target, interval: str, report: Report, schema: StructType
     ) -> None:
-        self._excluded = list(excluded)
-        self._interval = interval
-        super().__init__(lines, target, StructType.fromDDL(self._OUTPUT))
+        self._interval_ms = duration_ms(interval)
+        self._report = report
+        super().__init__(lines, target, schema)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return _word_counts(batch, self._interval)
-
-    def settle(
-        self, rows: DataFrame, frontier: int, notes: dict[str, Any]
-    ) -> tuple[DataFrame, None]:
-        is_excluded = F.col("word").isin(self._excluded)
-        dropped = F.sum(F.when(is_excluded, F.col("occurrences")).otherwise(0)).alias("dropped")
-        earlier = notes.get("dropped", 0)
-        notes["dropped"] = earlier + (rows.agg(dropped).first().dropped or 0)
-        logger.info("%d excluded words dropped so far", notes["dropped"])
+        start = floor_to(F.unix_millis("arrived_at"), self._interval_ms)
+        return batch.select(start.alias("start"), "line")
 
-        day = floor_to(F.col("start"), DAY_MS)
-        per_interval = rows.groupBy("start").agg(dropped)
-        totals = with_running_total(per_interval, [], "start", F.col("dropped"), day, "so_far")
-        kept = _with_interval_start(rows.filter(~is_excluded).join(totals, "start"))
-        so_far = (F.col("so_far") + earlier).alias("dropped_so_far")
-        return kept.select("interval_start", "word", "occurrences", so_far), None
+    def settle(self, rows: DataFrame, frontier: int, notes: Notes) -> tuple[DataFrame, None]:
+        words = rows.select(F.timestamp_millis("start").alias("interval_start"), each_word())
+        return self._report(words, notes), None
