@@ -28,6 +28,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # 2023-11-14 22:13:20 UTC, a multiple of ten seconds.
 T0_MS = 1_700_000_000_000
 
+# Small inputs never repay the work of the JVM's optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def local_session(scratch: Path) -> SparkSession:
     """A small session. Its time zone is an awkward one, because no result may depend on it."""
@@ -35,7 +38,7 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.system.home={scratch}",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
@@ -92,8 +95,10 @@ class Inbox:
         self.stream = spark.readStream.schema(schema).parquet(self.path)
 
     def deliver(self, rows: Sequence[tuple | dict]) -> None:
-        name = f"{self.path}/{len(os.listdir(self.path))}.parquet"
-        pq.write_table(_arrow_table(self.stream.schema, rows), name)
+        """Add a file, which a running stream sees only once it is complete."""
+        name = f"{len(os.listdir(self.path))}.parquet"
+        pq.write_table(_arrow_table(self.stream.schema, rows), f"{self.path}/_{name}")
+        os.rename(f"{self.path}/_{name}", f"{self.path}/{name}")
 
 
 def target_in(folder: Path) -> Target:

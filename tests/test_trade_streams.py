@@ -114,6 +114,27 @@ def test_ingestion_keeps_each_key_in_one_partition(spark, tmp_path):
     assert {partition for _, partition, _ in placed} == {0, 1, 2}
 
 
+def test_both_stages_can_start_live_before_any_frame_has_arrived(spark, tmp_path):
+    frames = Inbox(spark, tmp_path / "frames", SCHEMAS["feed_frames"])
+    settings = Settings(
+        frame_source=frames.path,
+        trade_log=str(tmp_path / "log"),
+        metric_table=str(tmp_path / "table"),
+        checkpoint_dir=str(tmp_path / "checkpoints"),
+        skip_assets=True,
+        window="10 seconds",
+    )
+    ingest, metrics = jobs.start_ingest_and_metrics(spark, settings)
+    try:
+        frames.deliver([(0, at(0), message(price=5))])
+        for job in (ingest, ingest, metrics, metrics):
+            job.query.processAllAvailable()
+    finally:
+        ingest.query.stop()
+        metrics.query.stop()
+    assert_rows(metrics.read().select("symbol", "avg_price"), [("AAA", 5.0)])
+
+
 def test_puts_give_the_same_table_in_any_order(spark, tmp_path):
     puts = Inbox(spark, tmp_path / "puts", SCHEMAS["metric_puts"])
     stored = table(spark, "metric_store", [{"row_key": "k", "symbol": "AAA", "avg_price": "1"}])

@@ -135,6 +135,11 @@ def _archive(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     TradeArchive(spark, args.output).replace(valid_trades(open_trade_log(settings).read(spark)))
 
 
+def _export(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Export the metric table as sparse cells for a wide-column store."""
+    maintenance.export_cells(MetricTable(spark, settings.metric_table).read(), args.output)
+
+
 def _publish(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Copy the metric table to a new table of the database."""
     if settings.database_url is None:
@@ -191,6 +196,7 @@ def _parser() -> ArgumentParser:
     command("reenrich", _reenrich)
     command("compact", _compact)
     command("archive", _archive).add_argument("output", help="the archive's folder")
+    command("export", _export).add_argument("output", help="the export's folder")
     command("publish", _publish)
 
     dashboard = command("dashboard", _dashboard)

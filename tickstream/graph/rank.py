@@ -43,9 +43,11 @@ def converged_page_rank(
 ) -> DataFrame:
     """``id`` and ``rank``, scaled to average 1, once no rank changes by more than ``tolerance``.
 
+    The change of a rank above 1 is measured relative to that rank. The greatest ranks grow with
+    the graph, and so would the number of iterations if they had to settle in absolute terms.
+
     Repeated edges each count, and vertices without outgoing edges pass nothing on. ``ids`` are
-    the vertices, by default those on the edges. Before scaling, each rank is within
-    ``tolerance / RESET`` of the exact one in relative terms.
+    the vertices, by default those on the edges.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
@@ -62,7 +64,7 @@ def converged_page_rank(
     ranks = links.groupBy(F.col("dst").alias("src")).agg(
         (RESET + DAMPING * F.sum("weight")).alias("rank"), F.lit(1.0).alias("old_rank")
     )
-    largest_change = F.max(F.abs(F.col("rank") - F.col("old_rank")))
+    largest_change = F.max(F.abs(F.col("rank") - F.col("old_rank")) / F.greatest("rank", F.lit(1)))
     state = LoopState()
     with pinned(links, ["src"]) as outgoing:
         change = float("inf")

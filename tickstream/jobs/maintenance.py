@@ -1,8 +1,7 @@
-"""Batch jobs that rewrite the metric table: backfill and re-enrichment.
+"""Batch jobs on the metric table: backfill, re-enrichment, compaction of puts, and export.
 
-Each takes the stored rows and writes the merged table to ``path`` as one commit, which readers
-switch to when it is complete. ``stored`` may be the content of that same table. The result is
-the table as written, with one more column that says what happened to each row.
+Each writes its result to ``path`` as one commit, which readers switch to when it is complete,
+and returns it as written. The input may be the present content of that same path.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.operators.assets import ASSET_CELLS, with_assets
-from tickstream.operators.cells import CELL_TYPES, lay_over, stored_rows
+from tickstream.operators.cells import CELL_TYPES, as_puts, lay_over, newest_cells, stored_rows
 from tickstream.operators.joins import lookup_join
 from tickstream.operators.metrics import window_metrics
 from tickstream.operators.trades import valid_trades
@@ -52,6 +51,16 @@ def reenrich(stored: DataFrame, details: DataFrame, path: str) -> DataFrame:
     return _publish(updated.select("row_key", *CELL_TYPES, "changed"), path, "reenrich")
 
 
+def compact_puts(puts: DataFrame, path: str) -> DataFrame:
+    """Fold a write log into the newest version of each cell."""
+    return _publish(newest_cells(puts), path, "compact")
+
+
+def export_cells(stored: DataFrame, path: str) -> DataFrame:
+    """Export stored rows as row keys with sparse text cells, to load into a wide-column store."""
+    return _publish(as_puts(stored), path, "export")
+
+
 def _publish(rows: DataFrame, path: str, job: str) -> DataFrame:
     table = CommitFolder(rows.sparkSession, path, rows.schema)
     table.replace(rows, f"{job}-{uuid.uuid4().hex}")

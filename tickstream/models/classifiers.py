@@ -14,6 +14,7 @@ from tickstream.functions.times import DAY_MS, floor_to
 from tickstream.functions.vectors import constant_vector, dot
 from tickstream.models.fitted import Fitted, fitted
 from tickstream.operators.cells import row_key
+from tickstream.operators.joins import lookup_join
 from tickstream.operators.ordered import with_running_total
 from tickstream.settings import DEFAULT_RULE
 from tickstream.sources.workspace import materialize
@@ -66,7 +67,7 @@ def next_anomaly_forecast(
     outcomes = stored.select(
         F.col("row_key").alias("next_key"), cell_flag("anomaly").alias("next_anomaly")
     ).dropna()
-    examples = materialize(windows.join(outcomes, "next_key").drop("next_key"))
+    examples = materialize(lookup_join(windows, outcomes, ["next_key"]).drop("next_key"))
     is_early = F.col("end_ms") <= F.lit(_exact_percentile(examples, "end_ms", training_pct))
     model = classify(examples.filter(is_early), examples.filter(~is_early), "point", "next_anomaly")
     return Fitted(model.rows.select("row_key", "next_anomaly", "probability"), model.report)

@@ -99,14 +99,16 @@ def fit_factors(
     ship_code_with_tasks()
     ratings = ratings.select("member_id", "symbol", "rating")
     solution = _least_squares(rank, penalty)
-    member_state, symbol_state = LoopState(), LoopState()
+    state = LoopState()
     start = ratings.select("symbol").distinct().withColumn("factors", _starting_factors(rank))
-    symbols = symbol_state.save(start)
+    symbols = state.save(start)
     with pinned(ratings, ["member_id"]) as by_member:
-        for _ in range(iterations):
+        for remaining in reversed(range(iterations)):
             rated = lookup_join(by_member.rows, symbols, ["symbol"])
-            members = member_state.save(rated.groupBy("member_id").agg(solution))
-            symbols = symbol_state.save(by_member.join(members).groupBy("symbol").agg(solution))
+            members = rated.groupBy("member_id").agg(solution)
+            if not remaining:
+                members = materialize(members)
+            symbols = state.save(by_member.join(members).groupBy("symbol").agg(solution))
     return FactorModel(members, symbols)
 
 

@@ -52,7 +52,7 @@ def subscription(symbols: DataFrame) -> DataFrame:
         raise ValueError("the asset list holds no symbol to subscribe to")
     if count > MOST_SUBSCRIBED_SYMBOLS:
         raise ValueError(f"{count} symbols are too many for one subscription")
-    stream = F.concat(F.lower("symbol"), F.lit("@trade")).alias("stream")
+    stream = F.concat(_lower_in_any_locale("symbol"), F.lit("@trade")).alias("stream")
     in_file_order = F.sort_array(F.collect_list(F.struct("line_no", stream)))
     return symbols.agg(
         F.count("*").alias("symbol_count"),
@@ -79,3 +79,8 @@ def coverage(trades: DataFrame, listings: DataFrame) -> DataFrame:
             .otherwise("covered"),
         )
     )
+
+
+def _lower_in_any_locale(name: str) -> Column:
+    """Spark's own ``lower`` spends seconds loading case tables, far more than a list is worth."""
+    return F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), name)

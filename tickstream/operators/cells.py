@@ -21,8 +21,8 @@ CELL_TYPES = {
     "risk_tier": "string",
 }
 
-# A written cell. Of two, the greater is the newer: by batch, then put, then place in the put.
-VERSIONED_TEXT = "struct<batch_id: bigint, put_id: bigint, place: int, text: string>"
+# A written cell. Of two, the greater is the newer: by batch, then by put.
+VERSIONED_TEXT = "struct<batch_id: bigint, put_id: bigint, text: string>"
 
 
 def row_key(symbol: Column, window_end_ms: Column) -> Column:
@@ -76,37 +76,41 @@ def as_puts(stored: DataFrame, family: str = FAMILY) -> DataFrame:
 
 def newest_cells(puts: DataFrame) -> DataFrame:
     """One row per row key and cell name: its newest text and batch, and its version count."""
-    folded = _written_cells(puts).groupBy("row_key", "cell_name").agg(
-        F.max("cell").alias("cell"), F.count("*").alias("versions")
-    )
-    return folded.select(
-        "row_key",
-        "cell_name",
-        F.substr("cell_name", F.instr("cell_name", ":") + 1).alias("column_name"),
-        F.col("cell.text").alias("cell_text"),
-        "cell.batch_id",
-        "versions",
+    entries = puts.select("*", F.posexplode("cells").alias("place", "entry")).select("*", "entry.*")
+    newest = F.max(F.struct("batch_id", "put_id", "place", "cell_text")).alias("newest")
+    return (
+        entries.dropna(subset=["cell_name", "cell_text"])
+        .groupBy("row_key", "cell_name")
+        .agg(newest, F.count("*").alias("versions"))
+        .select(
+            "row_key",
+            "cell_name",
+            F.substr("cell_name", F.instr("cell_name", ":") + 1).alias("column_name"),
+            "newest.cell_text",
+            "newest.batch_id",
+            "versions",
+        )
     )
 
 
 def versioned_rows(puts: DataFrame, family: str = FAMILY) -> DataFrame:
     """One row per row key, with the newest ``VERSIONED_TEXT`` written to each metric cell.
 
-    Cells of other families or columns are ignored, and so is a key that has no others.
+    Cells of other families or columns are ignored, and so is a key that has no others. A put
+    stays one row throughout; of a name that it holds twice, the later entry counts.
     """
     columns = {f"{family}:{name}": name for name in CELL_TYPES}
-    newest = [
-        F.max(F.when(F.col("cell_name") == cell_name, F.col("cell"))).alias(name)
-        for cell_name, name in columns.items()
-    ]
-    known = _written_cells(puts).filter(F.col("cell_name").isin(*columns))
-    return known.groupBy("row_key").agg(*newest)
-
-
-def _written_cells(puts: DataFrame) -> DataFrame:
-    entries = puts.select("*", F.posexplode("cells").alias("place", "entry"))
-    name, text = F.col("entry.cell_name"), F.col("entry.cell_text")
-    cell = F.struct("batch_id", "put_id", "place", text.alias("text"))
-    return entries.filter(name.isNotNull() & text.isNotNull()).select(
-        "row_key", name.alias("cell_name"), cell.alias("cell")
+    last_first = F.reverse(F.filter("cells", lambda cell: cell["cell_text"].isNotNull()))
+    names, texts = F.col("names"), F.col("texts")
+
+    def newest(cell_name: str) -> Column:
+        text = F.get(texts, F.array_position(names, cell_name).cast("int") - 1)
+        return F.max(F.when(text.isNotNull(), F.struct("batch_id", "put_id", text.alias("text"))))
+
+    return (
+        puts.withColumn("cells", last_first)
+        .withColumns({"names": F.col("cells.cell_name"), "texts": F.col("cells.cell_text")})
+        .groupBy("row_key")
+        .agg(*[newest(cell_name).alias(name) for cell_name, name in columns.items()])
+        .dropna(how="all", subset=list(CELL_TYPES))
     )

@@ -9,7 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.session import cached, fits_broadcast, shuffle_partitions
+from tickstream.session import (
+    cached,
+    fits_broadcast,
+    partitions_for,
+    scoped_settings,
+    shuffle_partitions,
+)
 
 # A key with fewer rows is never worth splitting.
 FEWEST_ROWS_PER_LANE = 20_000
@@ -51,12 +57,22 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 @contextmanager
 def pinned(rows: DataFrame, keys: Sequence[str]) -> Iterator[SaltedRows]:
-    """Cache ``rows`` salted, partitioned and sorted, so that joins in a loop never move them."""
+    """Cache ``rows`` salted, partitioned and sorted, so that joins in a loop never move them.
+
+    Every pass of such a loop has the same plan. Within the block Spark therefore does not plan
+    again between stages, and shares their generated code.
+    """
     lanes = Lanes(rows, keys)
     placement = [*keys, *lanes.columns]
-    placed = lanes.deal(rows).repartition(*placement).sortWithinPartitions(*placement)
-    with cached(placed):
-        yield SaltedRows(placed, lanes)
+    loop_settings = {
+        "spark.sql.shuffle.partitions": str(partitions_for(rows)),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with scoped_settings(rows.sparkSession, loop_settings):
+        placed = lanes.deal(rows).repartition(*placement).sortWithinPartitions(*placement)
+        with cached(placed):
+            yield SaltedRows(placed, lanes)
 
 
 class Lanes:
@@ -79,8 +95,12 @@ class Lanes:
         self._hot = spark.createDataFrame(hot) if hot.num_rows else None
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one lane of its key, by a hash that a retried task reproduces."""
-        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")))
+        """Put each row in one lane of its key, by a hash that a retried task reproduces.
+
+        The hash includes the row's partition, which spreads a flood of identical rows as well.
+        """
+        row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
+        return self._salted(rows, F.pmod(row_hash, F.col("_lanes")))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row in every lane of its key."""

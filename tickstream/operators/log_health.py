@@ -1,4 +1,4 @@
-"""How sound the trade log is: rejects, lost stretches, late arrivals and hot keys."""
+"""How sound the trade log is: lost stretches, late arrivals, resent trades and hot keys."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.quantiles import quantile_columns
 from tickstream.functions.times import HOUR_MS, duration_ms, floor_to, period_start
 from tickstream.operators.ordered import with_previous
+from tickstream.operators.trades import TRADE_IDENTITY
 from tickstream.settings import DEFAULT_LATENESS
 from tickstream.sources.workspace import materialize
 
@@ -65,6 +66,25 @@ def delay_quantiles(trades: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
     )
 
 
+def resends(trades: DataFrame) -> DataFrame:
+    """Per symbol whose trades were sent more than once: how many, and the surplus messages.
+
+    The first shuffle is by trade, which spreads a busy symbol and combines copies on the way.
+    """
+    copies = F.col("copies")
+    return (
+        trades.groupBy(*TRADE_IDENTITY)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("distinct_trades"),
+            F.count_if(copies > 1).alias("resent_trades"),
+            F.sum(copies - 1).alias("surplus_messages"),
+        )
+        .filter(F.col("resent_trades") > 0)
+    )
+
+
 def key_load(log: DataFrame) -> DataFrame:
     """Messages, distinct payloads, bytes and share of the log per record key.
 

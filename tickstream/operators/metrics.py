@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,3 +84,20 @@ def anomaly_rates_by_tier(metrics: DataFrame, details: DataFrame) -> DataFrame:
         )
         .withColumn("anomaly_rate", F.col("anomaly_count") / F.col("window_count"))
     )
+
+
+def flagged_by_threshold(metrics: DataFrame, thresholds_pct: Sequence[float]) -> DataFrame:
+    """For each candidate threshold, how many windows it would flag and of how many symbols."""
+    candidates = F.lit(sorted({float(threshold) for threshold in thresholds_pct}))
+    is_flagged = F.col("price_range_pct") > F.col("threshold_pct")
+    return (
+        metrics.withColumn("threshold_pct", F.explode(candidates))
+        .groupBy("threshold_pct", "symbol")
+        .agg(F.count("*").alias("windows"), F.count_if(is_flagged).alias("flagged"))
+        .groupBy("threshold_pct")
+        .agg(
+            F.sum("flagged").alias("flagged_windows"),
+            F.count_if(F.col("flagged") > 0).alias("flagged_symbols"),
+            (F.sum("flagged") / F.sum("windows")).alias("flagged_share"),
+        )
+    )

@@ -12,6 +12,9 @@ VALID = "valid"
 
 TRADE_FIELDS = ("symbol", "event_ms", "price", "qty", "trade_no")
 
+# Messages that are equal in these fields are the same trade, sent again.
+TRADE_IDENTITY = ("symbol", "event_ms", "price", "trade_no")
+
 # What a message must satisfy, in checking order, under the verdict for failing it.
 _RULES = {
     "not_object": "is_object",

@@ -31,12 +31,14 @@ def happiest_words(words: DataFrame, scores: DataFrame, places: int = 5) -> Data
     """Per ``interval_start``, the words with the greatest score times ``occurrences``.
 
     Each scored entry of the word list competes, so a word listed twice can take two places.
-    Words are counted first, so that a frequent one enters the join once per interval.
+    Words are counted first, so that a frequent one enters the join once per interval, and only
+    those of its entries are joined that could win a place.
     """
+    entries = top_rows_per_group(scores.dropna(), ["word"], [F.desc("score")], places)
     scored = (
         words.groupBy("interval_start", "word")
         .agg(F.count("*").alias("occurrences"))
-        .join(scores.dropna(), "word")
+        .join(entries.drop("place"), "word")
         .withColumn("happiness", F.col("score") * F.col("occurrences"))
     )
     ranking = [F.desc("happiness"), F.asc("word")]

@@ -23,10 +23,19 @@ WATCH_LIST = ("VELKOQZD", "DRUMIQZD", "OSKALQZD", "TIRVUQZD", "MAZEBQZD")
 
 
 def dashboard_refresh_job(
-    spark: SparkSession, data_dir: str, now: datetime = JUST_AFTER_LAST_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = Settings.row_limit,
+    horizon_seconds: int = Settings.horizon_seconds,
+    now: datetime = JUST_AFTER_LAST_WINDOW,
 ) -> DataFrame:
     """One refresh of the dashboard, as its loaded rows with price changes and key figures."""
-    return Dashboard(stored(spark, data_dir), now=now).annotated_rows()
+    return Dashboard(stored(spark, data_dir), limit, horizon_seconds, now).annotated_rows()
+
+
+def dashboard_row_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's loaded rows under their display labels."""
+    return Dashboard(stored(spark, data_dir)).table()
 
 
 def serving_frame(spark: SparkSession, data_dir: str) -> DataFrame:

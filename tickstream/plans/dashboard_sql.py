@@ -63,6 +63,16 @@ SELECT row_key, page.symbol, page.event_time, page.avg_price, price_change,
 FROM page LEFT JOIN {_changes("recent")} USING (row_key)
 """
 
+DASHBOARD_ROW_TABLE = f"""
+SELECT row_key AS "Row Key",
+       CASE WHEN count(symbol) OVER () = 0 THEN 'UNKNOWN' ELSE symbol END AS "Symbol",
+       window_end_ms AS "Window End (ms)", event_time AS "Event Time (UTC)",
+       avg_price AS "Avg Price", min_price AS "Min Price", max_price AS "Max Price",
+       trade_count AS "Trade Count", price_range_pct AS "Price Range (%)", anomaly AS "Anomaly",
+       asset_name AS "Asset Name", risk_tier AS "Risk Tier"
+FROM (SELECT * FROM {STORED} ORDER BY row_key DESC LIMIT 500)
+"""
+
 SERVING_FRAME = f"""
 SELECT row_key,
        CASE WHEN (SELECT count(symbol) FROM metric_store) = 0 THEN 'UNKNOWN' ELSE symbol END

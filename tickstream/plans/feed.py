@@ -23,7 +23,7 @@ def frame_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = work_folder(spark, "trade-log").child("records")
     settings = job_settings(spark, data_dir, TRADE_LOG=log)
     start_ingest(spark, settings, drain=True).query.awaitTermination()
-    return spark.read.schema(_INGESTED).parquet(log)
+    return spark.read.schema(_INGESTED).parquet(log).drop("log_partition")
 
 
 def frame_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,11 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.delay_quantiles(logged_trades(spark, data_dir))
 
 
+def resent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols whose trade counts are inflated by messages that were sent again."""
+    return log_health.resends(logged_trades(spark, data_dir))
+
+
 def skewed_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load that each record key puts on the trade log."""
     return log_health.key_load(read_table(spark, data_dir, "trade_log"))

@@ -67,3 +67,15 @@ SELECT record_key, count(*) AS message_count, count(DISTINCT record_value) AS di
 FROM trade_log
 GROUP BY record_key
 """
+
+RESENT_TRADES = f"""
+SELECT symbol, count(*) FILTER (copy_no = 1) AS distinct_trades,
+       count(*) FILTER (copy_no = 2) AS resent_trades,
+       count(*) FILTER (copy_no > 1) AS surplus_messages
+FROM (
+    SELECT symbol, row_number() OVER (PARTITION BY symbol, event_ms, price, trade_no) AS copy_no
+    FROM {TRADES}
+)
+GROUP BY symbol
+HAVING max(copy_no) > 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,13 @@ def risk_tier_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.anomaly_rates_by_tier(sliding_metrics(spark, data_dir), details(spark, data_dir))
 
 
+def anomaly_threshold_sweep(
+    spark: SparkSession, data_dir: str, thresholds_pct: Sequence[float] = (0.1, 0.2, 0.3, 0.5, 1, 2)
+) -> DataFrame:
+    """How many windows and symbols each candidate for the anomaly threshold would flag."""
+    return metrics.flagged_by_threshold(sliding_metrics(spark, data_dir), thresholds_pct)
+
+
 def trade_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the metrics job over the whole trade log, and return the metric table."""
     settings = job_settings(spark, data_dir, METADATA_CSV=asset_file(spark, data_dir))

@@ -94,3 +94,11 @@ WHERE anomaly AND window_end_ms <= (SELECT max(event_ms) - 120000 FROM {TRADES})
 """
 
 STREAM_DEDUPLICATED_METRICS = f"SELECT {_TIMED} FROM {windows(_DISTINCT_TRADES)}"
+
+ANOMALY_THRESHOLD_SWEEP = f"""
+SELECT threshold_pct, count(*) FILTER (price_range_pct > threshold_pct) AS flagged_windows,
+       count(DISTINCT symbol) FILTER (price_range_pct > threshold_pct) AS flagged_symbols,
+       flagged_windows / count(*) AS flagged_share
+FROM (SELECT *, unnest([0.1, 0.2, 0.3, 0.5, 1, 2])::DOUBLE AS threshold_pct FROM {WINDOWS})
+GROUP BY threshold_pct
+"""

@@ -1,4 +1,4 @@
-"""Jobs that write to the metric table or export it."""
+"""Jobs that write to the metric table, export it or check it."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import cell_flag, cell_integer, cell_number
 from tickstream.jobs import maintenance
-from tickstream.operators import cells
+from tickstream.operators import store_health
 from tickstream.operators.assets import ASSET_CELLS, with_assets
+from tickstream.operators.cells import stored_rows
 from tickstream.operators.metrics import window_metrics
 from tickstream.plans.inputs import details, logged_trades, stored, trade_log
 from tickstream.sources.tables import read_table
-from tickstream.sources.workspace import materialize, work_folder
+from tickstream.sources.workspace import work_folder
 from tickstream.streaming.puts import stream_puts
 from tickstream.streaming.replay import Replay, redelivering
 from tickstream.streaming.runner import Target
@@ -62,13 +63,14 @@ def store_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the write log into a table of the newest version of each cell, and return it."""
-    return materialize(cells.newest_cells(read_table(spark, data_dir, "metric_puts")))
+    puts = read_table(spark, data_dir, "metric_puts", spread=True)
+    return maintenance.compact_puts(puts, work_folder(spark, "cells").path)
 
 
 def metric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched metrics as sparse text cells; show them with prices read back."""
     metrics = with_assets(window_metrics(logged_trades(spark, data_dir)), details(spark, data_dir))
-    exported = materialize(cells.as_puts(cells.stored_rows(metrics)))
+    exported = maintenance.export_cells(stored_rows(metrics), work_folder(spark, "export").path)
     is_price = F.col("cell_name").contains("price")
     return exported.select("row_key", F.inline("cells")).select(
         "row_key",
@@ -76,3 +78,14 @@ def metric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~is_price, F.col("cell_text")).alias("cell_text"),
         F.when(is_price, F.col("cell_text").cast("double")).alias("cell_number"),
     )
+
+
+def store_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the metric table, how many cells are absent, empty, unreadable or readable."""
+    return store_health.cell_states(stored(spark, data_dir))
+
+
+def store_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the windows of the trade log that the metric table lacks or miscounts."""
+    computed = window_metrics(logged_trades(spark, data_dir))
+    return store_health.drift(stored(spark, data_dir), computed)

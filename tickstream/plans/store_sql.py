@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries of ``store``."""
 
 from tickstream.operators.cells import CELL_TYPES
-from tickstream.plans.inputs_sql import DETAILS, cell_integer, cell_number
+from tickstream.plans.inputs_sql import DETAILS, WINDOWS, cell_integer, cell_number
 from tickstream.plans.metrics_sql import TRADE_METRICS_JOB
 
 STORE_BACKFILL_JOB = f"""
@@ -58,3 +58,28 @@ FROM (
     ON COLUMNS(* EXCLUDE (row_key)) INTO NAME cell VALUE content
 )
 """
+
+STORE_CELL_AUDIT = f"""
+SELECT column_name, count(*) FILTER (cell IS NULL) AS absent, count(*) FILTER (cell = '') AS empty,
+       count(*) FILTER (cell <> '' AND NOT reads) AS unreadable,
+       count(*) FILTER (cell <> '' AND reads) AS readable
+FROM (
+    SELECT *, CASE WHEN column_name IN ('window_end_ms', 'trade_count')
+                       THEN {cell_integer("cell")} IS NOT NULL
+                   WHEN column_name LIKE '%price%' THEN {cell_number("cell")} IS NOT NULL
+                   WHEN column_name = 'anomaly' THEN cell IN ('true', 'false')
+                   ELSE true END AS reads
+    FROM metric_store UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_key))))
+)
+GROUP BY column_name
+"""
+
+STORE_DRIFT_AUDIT = f"""
+SELECT date_trunc('hour', window_end) AS hour_start, count(*) AS window_count,
+       count(*) - count(old.row_key) AS missing_count,
+       count(old.row_key) FILTER (
+           {cell_integer("old.trade_count")} IS DISTINCT FROM new.trade_count
+       ) AS miscounted_count
+FROM {WINDOWS} AS new LEFT JOIN metric_store AS old ON old.row_key = new.row_key
+GROUP BY ALL
+"""

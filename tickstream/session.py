@@ -19,6 +19,10 @@ import tickstream
 
 _SETTINGS_LOCK = threading.RLock()
 
+# How much compressed data is worth a task of its own, and how much is enough for one.
+_FEWEST_BYTES_PER_TASK = 128 << 10
+_MOST_BYTES_PER_TASK = 16 << 20
+
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -62,6 +66,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if ``rows`` cannot keep them busy."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    busy_cores = min(size // _FEWEST_BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    return min(max(busy_cores, size // _MOST_BYTES_PER_TASK + 1), shuffle_partitions(spark))
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

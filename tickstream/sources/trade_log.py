@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickstream.settings import Settings
-from tickstream.sources.tables import SCHEMAS, stream_parquet
+from tickstream.sources.tables import stream_parquet
+
+# Spark puts a column from folder names last. A stream that starts on an empty log must agree.
+_FOLDER_SCHEMA = (
+    "log_offset bigint, logged_at timestamp, record_key string, record_value string, "
+    "log_partition bigint"
+)
 
 # Producer options that trade a few milliseconds for larger, compressed requests.
 _PRODUCER_OPTIONS = {
@@ -32,11 +38,11 @@ class FolderLog:
     partitions: int
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, SCHEMAS["trade_log"])
+        return stream_parquet(spark, self.path, _FOLDER_SCHEMA)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records. Columns that the log's writer did not supply are null."""
-        return spark.read.schema(SCHEMAS["trade_log"]).parquet(self.path)
+        return spark.read.schema(_FOLDER_SCHEMA).parquet(self.path)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Every task writes to every partition's folder, so a hot key needs no shuffle.

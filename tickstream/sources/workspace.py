@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,7 +27,8 @@ _made_in_scope: ContextVar[list[OwnedFolder]] = ContextVar("work folders")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    Only a session on a single machine that names none gets a temporary folder.
+    Only a session on a single machine that names none gets a temporary folder, which lasts
+    until the process ends.
     """
     context = spark.sparkContext
     named = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
@@ -33,7 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not on_one_machine(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickstream-"))
+    temporary = tempfile.mkdtemp(prefix="tickstream-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

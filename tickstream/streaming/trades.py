@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tickstream.operators.assets import asset_details, with_assets
 from tickstream.operators.cells import typed_rows
 from tickstream.operators.frames import trade_records
 from tickstream.operators.metrics import window_metrics, with_anomaly_flag
-from tickstream.operators.trades import valid_trades
+from tickstream.operators.trades import TRADE_IDENTITY, valid_trades
 from tickstream.settings import DEFAULT_LATENESS, DEFAULT_RULE, Settings, WindowRule
 from tickstream.sources.assets import read_asset_csv
 from tickstream.sources.filesystem import Folder
@@ -123,7 +121,7 @@ def stream_distinct_metrics(
     forgotten is dropped as late. Each batch adds its new trades' totals to the table.
     """
     trades = allow_lateness(valid_trades(log), "event_time", lateness)
-    new_trades = _first_arrivals(trades, ["symbol", "event_ms", "price", "trade_no"], rule.slide)
+    new_trades = _first_arrivals(trades, rule.slide)
 
     def increments(batch: DataFrame) -> DataFrame:
         window = F.window(F.timestamp_millis("event_ms"), rule.duration, rule.slide)
@@ -151,7 +149,7 @@ def stream_distinct_metrics(
     return RunningJob(query, read)
 
 
-def _first_arrivals(trades: DataFrame, identity: Sequence[str], expiry_step: str) -> DataFrame:
+def _first_arrivals(trades: DataFrame, expiry_step: str) -> DataFrame:
     """Each distinct trade, in the batch that first brings it (for update mode).
 
     Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of
@@ -159,7 +157,7 @@ def _first_arrivals(trades: DataFrame, identity: Sequence[str], expiry_step: str
     """
     batches = (
         trades.withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.window("event_time", expiry_step), *identity)
+        .groupBy(F.window("event_time", expiry_step), *TRADE_IDENTITY)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return batches.filter("is_new").select(*identity)
+    return batches.filter("is_new").select(*TRADE_IDENTITY)
