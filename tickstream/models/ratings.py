@@ -104,11 +104,12 @@ def fit_factors(
     symbols = state.save(start)
     with pinned(ratings, ["member_id"]) as by_member:
         for remaining in reversed(range(iterations)):
-            rated = lookup_join(by_member.rows, symbols, ["symbol"])
+            rated = lookup_join(by_member.rows, _spread(symbols, rank), ["symbol"])
             members = rated.groupBy("member_id").agg(solution)
             if not remaining:
                 members = materialize(members)
-            symbols = state.save(by_member.join(members).groupBy("symbol").agg(solution))
+            raters = by_member.join(_spread(members, rank))
+            symbols = state.save(raters.groupBy("symbol").agg(solution))
     return FactorModel(members, symbols)
 
 
@@ -126,6 +127,12 @@ def _starting_factors(rank: int) -> Column:
     return F.array(F.lit(1.0), *noise)
 
 
+def _spread(rows: DataFrame, rank: int) -> DataFrame:
+    """``factors`` as columns that cannot be null, which keeps the code for their sums short."""
+    columns = [f"coalesce(get(factors, {place}), 0D) AS factor_{place}" for place in range(rank)]
+    return rows.selectExpr("* EXCEPT (factors)", *columns)
+
+
 def _least_squares(rank: int, penalty: float) -> Column:
     """An aggregate: the ``factors`` that best explain a group's ratings from the other side's."""
     upper = np.triu_indices(rank)
@@ -141,8 +148,8 @@ def _least_squares(rank: int, penalty: float) -> Column:
 
     terms = [
         "1D",
-        *[f"factors[{place}] * rating" for place in range(rank)],
-        *[f"factors[{row}] * factors[{column}]" for row, column in zip(*upper)],
+        *[f"factor_{place} * rating" for place in range(rank)],
+        *[f"factor_{row} * factor_{column}" for row, column in zip(*upper)],
     ]
     return solve(F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")).alias("factors")
 

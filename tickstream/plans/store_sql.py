@@ -59,20 +59,23 @@ FROM (
 )
 """
 
-STORE_CELL_AUDIT = f"""
-SELECT column_name, count(*) FILTER (cell IS NULL) AS absent, count(*) FILTER (cell = '') AS empty,
-       count(*) FILTER (cell <> '' AND NOT reads) AS unreadable,
-       count(*) FILTER (cell <> '' AND reads) AS readable
-FROM (
-    SELECT *, CASE WHEN column_name IN ('window_end_ms', 'trade_count')
-                       THEN {cell_integer("cell")} IS NOT NULL
-                   WHEN column_name LIKE '%price%' THEN {cell_number("cell")} IS NOT NULL
-                   WHEN column_name = 'anomaly' THEN cell IN ('true', 'false')
-                   ELSE true END AS reads
-    FROM metric_store UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_key))))
+_READS = {
+    "string": "true",
+    "bigint": f"{cell_integer('cell')} IS NOT NULL",
+    "double": f"{cell_number('cell')} IS NOT NULL",
+    "boolean": "cell IN ('true', 'false')",
+}
+
+STORE_CELL_AUDIT = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) FILTER (cell IS NULL) AS absent,
+           count(*) FILTER (cell = '') AS empty,
+           count(*) FILTER (cell <> '' AND NOT ({_READS[kind]})) AS unreadable,
+           count(*) FILTER (cell <> '' AND {_READS[kind]}) AS readable
+    FROM (SELECT {name} AS cell FROM metric_store)
+    """
+    for name, kind in CELL_TYPES.items()
 )
-GROUP BY column_name
-"""
 
 STORE_DRIFT_AUDIT = f"""
 SELECT date_trunc('hour', window_end) AS hour_start, count(*) AS window_count,
