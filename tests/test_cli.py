@@ -44,6 +44,14 @@ def test_from_frames_to_dashboard(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "archive")).count() == 2
 
 
+def test_ingesting_frames_from_text_files(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setenv("FRAMES_AS_TEXT", "true")
+    (tmp_path / "frame_source").mkdir()
+    (tmp_path / "frame_source" / "frames.txt").write_text(f"[{message()}]\nnot JSON\n")
+    run("ingest", "--drain")
+    assert_rows(spark.read.parquet(str(tmp_path / "trade_log")).select("record_key"), [("AAA",)])
+
+
 def test_counting_the_words_of_text_files(spark, run, tmp_path):
     (tmp_path / "chat").mkdir()
     (tmp_path / "chat" / "today.txt").write_text("up down\nup\n")

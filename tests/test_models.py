@@ -120,12 +120,13 @@ def test_factors_recover_a_table_of_low_rank(spark, as_if_huge):
 def test_recommendations_agree_with_brute_force(spark, monkeypatch, symbols_per_pass):
     monkeypatch.setattr(ratings, "SYMBOLS_PER_PASS", symbols_per_pass)
     tastes, traits = np.random.default_rng(8).normal(size=(2, 9, 3))
+    names = "abcdefghi"
     model = ratings.FactorModel(
         frame(spark, "member_id long, factors array<double>", list(enumerate(tastes.tolist()))),
-        frame(spark, "symbol string, factors array<double>", list(zip("abcdefghi", traits.tolist()))),
+        frame(spark, "symbol string, factors array<double>", list(zip(names, traits.tolist()))),
     )
     expected = [
-        (member, place, "abcdefghi"[symbol], float(scores[symbol]))
+        (member, place, names[symbol], float(scores[symbol]))
         for member, scores in enumerate(tastes @ traits.T)
         for place, symbol in enumerate(np.argsort(-scores)[:3], start=1)
     ]

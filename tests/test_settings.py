@@ -19,7 +19,8 @@ def test_variables_are_read_in_their_types():
             "WATERMARK_DELAY": "none",
         }
     )
-    assert settings == Settings(skip_assets=True, threshold_pct=0.5, log_partitions=12, lateness=None)
+    expected = Settings(skip_assets=True, threshold_pct=0.5, log_partitions=12, lateness=None)
+    assert settings == expected
 
 
 @pytest.mark.parametrize(

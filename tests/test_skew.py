@@ -33,6 +33,20 @@ def test_no_lane_holds_much_more_than_a_fair_share(skewed, as_if_huge):
     assert sizes.agg(F.max("count")).first()[0] < 60
 
 
+def test_identical_rows_are_spread_too(spark, as_if_huge):
+    copies = spark.range(0, 400, numPartitions=20).select(F.lit(1).alias("key"))
+    lanes = joins.Lanes(copies, ["key"])
+    assert lanes.deal(copies).distinct().count() > 4
+
+
+def test_rows_pinned_by_one_key_can_be_joined_by_another(spark, skewed, as_if_huge):
+    rows = skewed.withColumn("other", F.when(F.col("value") % 2 == 0, -1).otherwise(F.col("value")))
+    lookup = rows.select("other").distinct()
+    with joins.pinned(rows, ["key"]) as by_key:
+        assert joins.lookup_join(by_key.rows, lookup, ["other"]).count() == 600
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_key_may_be_hot_on_both_sides(skewed, as_if_huge):
     other = skewed.filter("value < 90").withColumnRenamed("value", "other")
     assert_rows(joins.many_to_many_join(skewed, other, ["key"]), skewed.join(other, "key"))

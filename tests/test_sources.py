@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_rows, at, frame, physical_plan, table
+from tickstream.plans.analyst import ratings_per_member
 from tickstream.settings import Settings
 from tickstream.sources import formats, warehouse, workspace
 from tickstream.sources.database import embedded_database
@@ -84,6 +85,13 @@ def test_key_value_files_are_added_to_their_table(spark, tmp_path):
     assert_rows(spark.table("pairs").distinct(), [(1, "one"), (2, None)])
 
 
+def test_a_loaded_table_joins_session_data(spark, tmp_path):
+    (tmp_path / "handles.txt").write_text("1\x01ann\n2\x01idle\n")
+    warehouse.load_key_values(spark, f"{tmp_path}/handles.txt", "handles", f"{tmp_path}/table")
+    ratings = frame(spark, "member_id long, rating double", [(1, 2.0), (1, None), (9, 5.0)])
+    assert_rows(ratings_per_member("handles", ratings), [(1, "ann", 2, 2.0)])
+
+
 def test_a_shared_view_is_seen_by_other_sessions(spark):
     name = warehouse.share_view(spark.range(3), "numbers", "id long")
     assert spark.newSession().table(name).count() == 3
@@ -98,7 +106,8 @@ def test_the_database_returns_exactly_the_flagged_rows(spark):
     ]
     with embedded_database(spark, "metrics") as database:
         database.publish(table(spark, "metric_store", rows))
-        assert_rows(database.flagged_rows(spark), [("a ", " Æ ", 2**60, None), ("b", None, None, 7)])
+        flagged = database.flagged_rows(spark)
+        assert_rows(flagged, [("a ", " Æ ", 2**60, None), ("b", None, None, 7)])
 
 
 def test_kafka_messages_become_log_records(spark):

@@ -146,7 +146,9 @@ def test_reenrichment_changes_rows_once(spark, tmp_path):
     details = frame(spark, DETAILS, [("AAA", None, "High")])
     columns = ["avg_price", "asset_name", "risk_tier", "changed"]
     first = maintenance.reenrich(table(spark, "metric_store", rows), details, str(tmp_path))
-    assert_rows(first.select(*columns), [("junk", "Known", "High", True), (None, None, "Low", False)])
+    assert_rows(
+        first.select(*columns), [("junk", "Known", "High", True), (None, None, "Low", False)]
+    )
     second = maintenance.reenrich(MetricTable(spark, str(tmp_path)).read(), details, str(tmp_path))
     assert_rows(second.select("changed"), [(False,), (False,)])
 

@@ -79,7 +79,11 @@ def test_quarantine_keeps_every_rejected_record_unchanged(spark, tmp_path):
     counts = quarantine_rejects(log.union(log), str(tmp_path / "rejects"))
     assert_rows(
         counts.select("verdict", "messages", "first_logged_at", "last_logged_at"),
-        [("valid", 2, at(0), at(0)), ("not_object", 4, at(1), at(2)), ("bad_price", 2, at(3), at(3))],
+        [
+            ("valid", 2, at(0), at(0)),
+            ("not_object", 4, at(1), at(2)),
+            ("bad_price", 2, at(3), at(3)),
+        ],
     )
     rejected = with_verdict(log.union(log)).filter("verdict <> 'valid'")
     assert_rows(spark.read.parquet(str(tmp_path / "rejects")), rejected)

@@ -25,6 +25,7 @@ from tickstream.sources.workspace import work_scope
 from tickstream.store.archive import TradeArchive
 from tickstream.store.metric_table import MetricTable
 from tickstream.streaming import clicks, trades, words
+from tickstream.streaming.puts import stream_puts
 from tickstream.streaming.runner import Target, await_all
 
 Command = Callable[[SparkSession, Settings, Namespace], None]
@@ -75,10 +76,18 @@ def _alerts(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     await_all(trades.start_alerts(spark, settings, args.drain))
 
 
+def _puts(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Apply a stream of sparse writes to a copy of the metric table."""
+    puts = stream_parquet(spark, args.source, SCHEMAS["metric_puts"])
+    target = Target(args.output, settings.checkpoint("puts"), args.drain)
+    await_all(stream_puts(puts, MetricTable(spark, settings.metric_table).read(), target))
+
+
 def _words(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Keep word counts or word sessions of live text."""
     target = Target(args.output, settings.checkpoint(f"words-{args.job}"), args.drain)
-    await_all(_WORD_JOBS[args.job](stream_lines(spark, args.source), target))
+    options = {"lateness": settings.lateness} if args.job == "sessions" else {}
+    await_all(_WORD_JOBS[args.job](stream_lines(spark, args.source), target, **options))
 
 
 def _clicks(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -203,6 +212,10 @@ def _parser() -> ArgumentParser:
     dashboard.add_argument("--watch", action="store_true", help="refresh until interrupted")
     dashboard.add_argument("--now", type=_instant, help="an ISO time to use instead of the clock")
 
+    puts = stream("puts", _puts)
+    puts.add_argument("source", help="a Parquet folder of puts")
+    puts.add_argument("output", help="the folder of the copy")
+
     for name, run, jobs, source in (
         ("words", _words, list(_WORD_JOBS), "a folder of text files, socket://... or kafka://..."),
         ("clicks", _clicks, [*clicks.COUNTERS, "sessions"], "a Parquet folder of page views"),

@@ -31,6 +31,8 @@ SYMBOLS_PER_PASS = 100_000
 # Bounds the score matrix that a task holds (32 MB).
 _SCORES_AT_ONCE = 4_000_000
 
+_RECOMMENDATION = "member_id long, place int, symbol string, score double"
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -76,7 +78,7 @@ class FactorModel:
                 for offset in range(0, batch.num_rows, step):
                     yield _top_scores(batch.slice(offset, step), names, factors, count)
 
-        return self.members.mapInArrow(best, "member_id long, place int, symbol string, score double")
+        return self.members.mapInArrow(best, _RECOMMENDATION)
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def subscription(symbols: DataFrame) -> DataFrame:
         raise ValueError("the asset list holds no symbol to subscribe to")
     if count > MOST_SUBSCRIBED_SYMBOLS:
         raise ValueError(f"{count} symbols are too many for one subscription")
-    stream = F.concat(_lower_in_any_locale("symbol"), F.lit("@trade")).alias("stream")
-    in_file_order = F.sort_array(F.collect_list(F.struct("line_no", stream)))
-    return symbols.agg(
+    streams = symbols.withColumn("stream", F.concat(_lower_case("symbol"), F.lit("@trade")))
+    in_file_order = F.sort_array(F.collect_list(F.struct("line_no", "stream")))
+    return streams.agg(
         F.count("*").alias("symbol_count"),
         F.array_join(in_file_order["stream"], "/").alias("streams"),
     )
@@ -81,6 +81,6 @@ def coverage(trades: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _lower_in_any_locale(name: str) -> Column:
-    """Spark's own ``lower`` spends seconds loading case tables, far more than a list is worth."""
+def _lower_case(name: str) -> Column:
+    """Lower case without locale rules. Spark's ``lower`` first spends seconds on case tables."""
     return F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), name)

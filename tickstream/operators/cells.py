@@ -38,7 +38,8 @@ def stored_rows(metrics: DataFrame) -> DataFrame:
     time = "window_end" if "window_end" in metrics.columns else "event_time"
     timed = metrics.withColumn("window_end_ms", F.unix_millis(time))
     keyed = timed.withColumn("row_key", row_key(F.col("symbol"), F.col("window_end_ms")))
-    cells = [f"string({name if name in keyed.columns else 'NULL'}) AS {name}" for name in CELL_TYPES]
+    present = set(keyed.columns)
+    cells = [f"string({name if name in present else 'NULL'}) AS {name}" for name in CELL_TYPES]
     return keyed.selectExpr("row_key", *cells)
 
 

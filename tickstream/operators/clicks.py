@@ -102,6 +102,11 @@ def member_summary(views: DataFrame) -> DataFrame:
     )
 
 
+def counts_by_status_and_zip(views: DataFrame) -> DataFrame:
+    """Views per HTTP status and zip code."""
+    return views.groupBy("status", "zip_code").agg(F.count("*").alias("view_count"))
+
+
 def sightings(views: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each view of a registered member, with their handle and name."""
     seen = views.select("view_id", "member_id", F.col("arrived_at").alias("seen_at"))

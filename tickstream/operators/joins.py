@@ -90,6 +90,8 @@ class Lanes:
         fair_share = counts.agg(F.sum("_rows") / shares).scalar()
         lanes = F.ceil(F.col("_rows") / F.greatest(fair_share, F.lit(FEWEST_ROWS_PER_LANE)))
         hot = counts.select(*keys, lanes.alias("_lanes")).filter("_lanes > 1").toArrow()
+        while column in rows.columns:
+            column += "_"
         self.keys = list(keys)
         self.columns = [column] if hot.num_rows else []
         self._hot = spark.createDataFrame(hot) if hot.num_rows else None

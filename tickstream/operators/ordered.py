@@ -124,6 +124,16 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def among_greatest(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """The rows whose ``column`` reaches its ``count`` greatest values.
+
+    The bound is found from that column alone. As a filter it then lets the scan of the other
+    columns skip most files and pages.
+    """
+    greatest = rows.select(column).orderBy(F.desc(column)).limit(count)
+    return rows.filter(F.col(column) >= greatest.agg(F.min(column)).scalar())
+
+
 def top_rows_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import nan_as_null
@@ -22,21 +22,22 @@ def within_horizon(points: DataFrame, seconds: int, now: datetime | None = None)
 
 def shown_points(points: DataFrame) -> DataFrame:
     """One point per symbol and time: the one with the greatest row key."""
-    return points.groupBy("symbol", "event_time").agg(
-        F.max("row_key").alias("row_key"), F.max_by("avg_price", "row_key").alias("avg_price")
-    )
+    return _per_symbol_and_time(points).drop("first_price")
 
 
 def price_changes(points: DataFrame) -> DataFrame:
     """The shown points with ``base_price``, their symbol's first, and ``price_change`` from it.
 
-    The change is null where it is undefined, that is, between two infinite prices.
+    The change is null where it is undefined, that is, between two infinite prices. Pass the
+    points of one horizon: a symbol then has at most one row per millisecond of it to order.
     """
-    bases = points.groupBy("symbol").agg(
-        F.min_by("avg_price", F.struct("event_time", "row_key")).alias("base_price")
+    base = F.first("first_price").over(Window.partitionBy("symbol").orderBy("event_time"))
+    return (
+        _per_symbol_and_time(points)
+        .withColumn("base_price", base)
+        .withColumn("price_change", nan_as_null(F.col("avg_price") - F.col("base_price")))
+        .drop("first_price")
     )
-    change = nan_as_null(F.col("avg_price") - F.col("base_price"))
-    return shown_points(points).join(bases, "symbol").withColumn("price_change", change)
 
 
 def side_by_side(series: DataFrame, value: str, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -52,6 +53,14 @@ def side_by_side(series: DataFrame, value: str, symbols: Sequence[str] | None =
     return wide.toDF(*_distinct_names(["event_time", *symbols]))
 
 
+def _per_symbol_and_time(points: DataFrame) -> DataFrame:
+    return points.groupBy("symbol", "event_time").agg(
+        F.max("row_key").alias("row_key"),
+        F.max_by("avg_price", "row_key").alias("avg_price"),
+        F.min_by("avg_price", "row_key").alias("first_price"),
+    )
+
+
 def _all_symbols(series: DataFrame) -> list[str]:
     found = series.select("symbol").distinct().orderBy("symbol").take(MOST_WIDE_COLUMNS + 1)
     if len(found) > MOST_WIDE_COLUMNS:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.numbers import cell_integer, cell_number
 from tickstream.functions.times import from_epoch_ms
 from tickstream.operators.cells import CELL_TYPES
-from tickstream.operators.ordered import top_rows
+from tickstream.operators.ordered import among_greatest, top_rows
 
 UNKNOWN_SYMBOL = "UNKNOWN"
 
@@ -74,7 +74,7 @@ def page_by_key(rows: DataFrame, limit: int, below: str | None = None) -> DataFr
     """
     if below is not None:
         rows = rows.filter(F.col("row_key") < below)
-    return top_rows(rows, [F.desc("row_key")], limit)
+    return top_rows(among_greatest(rows, "row_key", limit), [F.desc("row_key")], limit)
 
 
 def page_by_time(stored: DataFrame, limit: int) -> DataFrame:

@@ -23,14 +23,15 @@ from tickstream.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (feed, metrics, store, dashboard, market, text, clicks, follows, models, exports, analyst)
+_TRADE_MODULES = (feed, metrics, store, dashboard, market)
+_OTHER_MODULES = (text, clicks, follows, models, exports, analyst)
 
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the query modules that takes ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in _MODULES
+        for module in _TRADE_MODULES + _OTHER_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

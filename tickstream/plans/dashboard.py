@@ -54,8 +54,8 @@ def latest_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rows_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored windows across all symbols."""
-    page = serving.page_by_time(stored(spark, data_dir), Settings.row_limit)
-    return serving.display_rows(page).select("place", "row_key", "symbol", "event_time", "avg_price")
+    page = serving.display_rows(serving.page_by_time(stored(spark, data_dir), Settings.row_limit))
+    return page.select("place", "row_key", "symbol", "event_time", "avg_price")
 
 
 def store_kpis(

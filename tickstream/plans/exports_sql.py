@@ -20,7 +20,9 @@ GROUP BY ALL
 JSON_ROUND_TRIP = """
 SELECT put_id, cell_no::INT AS cell_no, batch_id, row_key,
        cells[cell_no].cell_name AS cell_name, cells[cell_no].cell_text AS cell_text
-FROM (SELECT *, unnest(generate_series(least(len(cells), 1), len(cells))) AS cell_no FROM metric_puts)
+FROM (
+    SELECT *, unnest(generate_series(least(len(cells), 1), len(cells))) AS cell_no FROM metric_puts
+)
 """
 
 CSV_ROUND_TRIP = """

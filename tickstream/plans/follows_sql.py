@@ -71,7 +71,9 @@ SELECT id AS member_id, total AS total_distance FROM best
 
 TRIANGLE_COUNTS = f"""
 WITH {_EDGES},
-pairs AS (SELECT DISTINCT least(src, dst) AS low, greatest(src, dst) AS high FROM edges WHERE src <> dst),
+pairs AS (
+    SELECT DISTINCT least(src, dst) AS low, greatest(src, dst) AS high FROM edges WHERE src <> dst
+),
 corners AS (
     SELECT unnest([a.low, a.high, b.high]) AS id
     FROM pairs AS a

@@ -55,7 +55,8 @@ GROUP BY word
 
 STREAM_HAPPIEST_WORDS = f"""
 SELECT interval_start,
-       (row_number() OVER (PARTITION BY interval_start ORDER BY score * occurrences DESC, word))::INT
+       (row_number() OVER (PARTITION BY interval_start ORDER BY score * occurrences DESC, word))
+           ::INT
            AS place,
        word, occurrences, score * occurrences AS happiness
 FROM (

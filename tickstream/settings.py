@@ -67,6 +67,7 @@ class Settings:
     """Settings of all jobs. Paths may be on any file system that Spark can reach."""
 
     frame_source: str = _setting("FRAME_SOURCE", "data/frames")
+    frames_as_text: bool = _setting("FRAMES_AS_TEXT", False, _switch)
     trade_log: str = _setting("TRADE_LOG", "data/trade_log")
     log_partitions: int = _setting("LOG_PARTITIONS", 3, _positive)
     kafka_servers: str | None = _setting("KAFKA_BOOTSTRAP_SERVERS", None)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickstream.operators.ordered import among_greatest
 from tickstream.store.commits import COMMIT_COLUMN, Commit, CommitFolder
 
 MergeRule = Callable[[str], Column]
@@ -41,7 +42,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Apply rows with distinct keys, unless ``label`` was applied before."""
-        written = self.commits.append(rows, label)
+        written = self.commits.append(rows.sortWithinPartitions(*self._keys), label)
         live = self.commits.live()
         if len(live) > MOST_LIVE_COMMITS:
             self._fold(self._worth_folding(live))
@@ -54,10 +55,9 @@ class KeyedTable:
     def last_rows(self, count: int) -> DataFrame:
         """The ``count`` rows with the greatest keys, without merging the rest of the table."""
         live = self.commits.live()
-        order = [F.desc(key) for key in self._keys]
         # A key has at most one version per commit, so these hold all versions of the wanted keys.
-        versions = self.commits.scan(live).orderBy(*order).limit(count * len(live))
-        return self._merge(versions).orderBy(*order).limit(count)
+        versions = among_greatest(self.commits.scan(live), self._keys[0], count * len(live))
+        return self._merge(versions).orderBy(*self._keys, ascending=False).limit(count)
 
     def compact(self) -> None:
         """Fold everything into one commit, after which reading needs no shuffle."""

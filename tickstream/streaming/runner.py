@@ -50,6 +50,7 @@ class Target:
     """Where a streaming job writes and saves its progress.
 
     With ``drain`` the job handles the input that is there when it starts and then stops.
+    Otherwise it runs a batch ``every`` so often, by default as soon as there is input.
     Starting a job again with the same target resumes it. ``around_write`` decorates the job's
     batch writer, to time or repeat its writes for example.
     """
@@ -57,6 +58,7 @@ class Target:
     output: str
     checkpoint: str
     drain: bool = False
+    every: str | None = None
     around_write: Callable[[BatchWriter], BatchWriter] | None = None
 
     @classmethod
@@ -98,9 +100,12 @@ def start(
         defaults.update(_LOCAL_CHECKPOINT_DEFAULTS)
     if on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.files.openCostInBytes"] = "256k"
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if target.drain:
         writer = writer.trigger(availableNow=True)
+    elif target.every:
+        writer = writer.trigger(processingTime=target.every)
     unique_name = f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, target.checkpoint).hex[:8]}"
     with scoped_settings(spark, unset):
         return writer.queryName(unique_name).option("checkpointLocation", target.checkpoint).start()

@@ -14,6 +14,7 @@ from tickstream.operators.trades import TRADE_IDENTITY, valid_trades
 from tickstream.settings import DEFAULT_LATENESS, DEFAULT_RULE, Settings, WindowRule
 from tickstream.sources.assets import read_asset_csv
 from tickstream.sources.filesystem import Folder
+from tickstream.sources.lines import stream_lines
 from tickstream.sources.tables import SCHEMAS, stream_parquet
 from tickstream.sources.trade_log import open_trade_log
 from tickstream.sources.workspace import materialize
@@ -31,7 +32,10 @@ from tickstream.streaming.runner import (
 
 def start_ingest(spark: SparkSession, settings: Settings, drain: bool = False) -> RunningJob:
     """Publish the trade messages of the landed feed frames to the trade log, keyed by symbol."""
-    frames = stream_parquet(spark, settings.frame_source, SCHEMAS["feed_frames"])
+    if settings.frames_as_text:
+        frames = stream_lines(spark, settings.frame_source).withColumnRenamed("line", "frame_text")
+    else:
+        frames = stream_parquet(spark, settings.frame_source, SCHEMAS["feed_frames"])
     records = trade_records(frames).withColumnRenamed("arrived_at", "logged_at")
     log = open_trade_log(settings)
     target = Target(settings.trade_log, settings.checkpoint("ingest"), drain)

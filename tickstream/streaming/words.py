@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.functions.times import duration_ms, window_bounds
 from tickstream.operators.words import each_word
@@ -16,7 +16,7 @@ from tickstream.store.commits import CommitFolder
 from tickstream.streaming.runner import (
     RunningJob,
     Target,
-    start_aggregate,
+    allow_lateness,
     start_appends,
     start_snapshots,
     start_upserts,
@@ -32,7 +32,7 @@ def stream_counts(lines: DataFrame, target: Target) -> RunningJob:
 def stream_windowed_counts(
     lines: DataFrame, target: Target, window: str = "10 seconds", slide: str = "5 seconds"
 ) -> RunningJob:
-    """Publish the complete word counts of all sliding windows, in window order, after each batch."""
+    """Publish the word counts of all sliding windows, in window order, after each batch."""
     counts = (
         lines.select("arrived_at", each_word())
         .groupBy(F.window("arrived_at", window, slide), "word")
@@ -58,9 +58,7 @@ def stream_running_counts(
     saved = CommitFolder(spark, f"{target.checkpoint}/initial", words.schema)
     saved.append(initial.select(*[F.col(f.name).cast(f.dataType) for f in words.schema]), "initial")
     opening = spark.readStream.schema(words.schema).parquet(f"{saved.path}/{saved.live()[0].name}")
-    totals = (
-        words.unionByName(opening).groupBy("word").agg(F.sum("running_count").alias("running_count"))
-    )
+    totals = words.union(opening).groupBy("word").agg(F.sum("running_count").alias("running_count"))
     return start_upserts(totals, ["word"], "running-word-counts", target)
 
 
@@ -72,9 +70,7 @@ def stream_sessions(
     With ``lateness`` a session is appended and forgotten once it is over. Without it all
     sessions, open ones included, are published after each batch.
     """
-    words = lines.select("arrived_at", each_word())
-    if lateness is not None:
-        words = words.withWatermark("arrived_at", lateness)
+    words = allow_lateness(lines.select("arrived_at", each_word()), "arrived_at", lateness)
     first, last = F.col("session_window.start"), F.col("session_window.end")
     sessions = (
         words.groupBy("word", F.session_window("arrived_at", gap))
@@ -96,14 +92,14 @@ def stream_idle_sessions(lines: DataFrame, target: Target, idle: str = "10 secon
 
     These are session windows over the wall-clock time of the batches. A ticking second source
     keeps that clock running while no line arrives. All mentions in a batch share one clock
-    value, so they are combined before the shuffle. When draining, this call returns after the
-    last session has timed out.
+    value, so they are combined before the shuffle. When draining, the job reads the backlog,
+    waits until its words are idle, and runs once more to emit their sessions.
     """
     spark = lines.sparkSession
-    ticks = spark.readStream.format("rate").option("numPartitions", 1).load().select()
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     sessions = (
         lines.select("arrived_at", each_word())
-        .unionByName(ticks, allowMissingColumns=True)
+        .unionByName(ticks.select(), allowMissingColumns=True)
         .withColumn("clock", F.current_timestamp())
         .withWatermark("clock", "0 seconds")
         .groupBy("word", F.session_window("clock", idle))
@@ -115,28 +111,10 @@ def stream_idle_sessions(lines: DataFrame, target: Target, idle: str = "10 secon
         .filter(F.col("event_count") > 0)
         .drop("session_window")
     )
-    output = CommitFolder(spark, target.output, sessions.schema)
-    endless = replace(target, drain=False)
-    query = start_aggregate(sessions, "append", output.append, "idle-sessions", endless)
+    target = replace(target, every=target.every or "1 second")
     if target.drain:
-        _stop_when_idle(query, timedelta(milliseconds=duration_ms(idle)))
-    return RunningJob(query, output.read)
-
-
-def _stop_when_idle(query: StreamingQuery, idle: timedelta) -> None:
-    """Stop after a batch whose watermark is ``idle`` past the last batch that brought lines."""
-    last_lines = None
-    try:
-        while not query.awaitTermination(0.1):
-            for progress in query.recentProgress:
-                clock, watermark = (progress.eventTime.get(key) for key in ("max", "watermark"))
-                if clock and (last_lines is None or progress.sources[0].numInputRows):
-                    last_lines = max(clock, last_lines or clock)
-            if last_lines and watermark and _instant(watermark) > _instant(last_lines) + idle:
-                return
-    finally:
-        query.stop()
-
-
-def _instant(text: str) -> datetime:
-    return datetime.fromisoformat(text.replace("Z", "+00:00"))
+        backlog = start_appends(sessions, "idle-sessions", target).query
+        backlog.awaitTermination()
+        read_at = datetime.fromisoformat(backlog.lastProgress.eventTime["watermark"]).timestamp()
+        time.sleep(max(read_at + duration_ms(idle) / 1_000 - time.time(), 0))
+    return start_appends(sessions, "idle-sessions", target)
