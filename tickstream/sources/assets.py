@@ -10,6 +10,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.sources.workspace import materialize_and_measure
+
 logger = logging.getLogger(__name__)
 
 LISTING_COLUMNS = ("symbol", "asset_name", "risk_tier")
@@ -19,9 +21,13 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
 
 def read_asset_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The listings of the CSV file, as ``parse_asset_lines`` gives them. Logs their number."""
-    listings = parse_asset_lines(read_lines(spark, path))
-    logger.info("loaded %d asset listings from %s", listings.count(), path)
+    """The listings that the CSV file has now, as ``parse_asset_lines`` gives them.
+
+    They are saved, so a job that runs for long never meets a half-edited file. Logs their number.
+    """
+    parsed = parse_asset_lines(read_lines(spark, path))
+    listings, count = materialize_and_measure(parsed, F.count("*"))
+    logger.info("loaded %d asset listings from %s", count, path)
     return listings
 
 
