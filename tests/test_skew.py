@@ -84,10 +84,12 @@ def test_runs_do_not_depend_on_the_blocks(spark, block_width):
     assert_rows(ordered.merge_runs(rows, ["key"], {"size": F.sum}, block_width), runs)
 
 
-def test_copies_are_numbered_across_chunks(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "_COPIES_PER_CHUNK", 4)
+@pytest.mark.parametrize("chunk", [4, 100])
+def test_copies_are_numbered_and_spread_only_if_they_are_many(spark, monkeypatch, chunk):
+    monkeypatch.setattr(ordered, "_COPIES_PER_CHUNK", chunk)
     counts = [("one", 1), ("four", 4), ("nine", 9)]
-    rows = ordered.repeat_rows(frame(spark, "name string, n long", counts), F.col("n"), "copy")
+    rows = ordered.repeat_rows(frame(spark, "name string, n long", counts), F.col("n"), "copy", 11)
+    assert ("Exchange" in physical_plan(rows)) == (chunk == 4)
     assert_rows(rows, [(name, n, copy) for name, n in counts for copy in range(n)])
 
 

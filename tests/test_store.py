@@ -42,6 +42,11 @@ def test_a_repeated_label_is_not_applied_again(spark, prices):
     assert_rows(prices.read(), [("b", 2.0, None)])
 
 
+def test_rows_of_other_types_are_refused(spark, prices):
+    with pytest.raises(ValueError, match="takes the columns"):
+        prices.upsert(frame(spark, "key string, price string, name string", []), "batch")
+
+
 def test_a_failed_write_stays_invisible_and_can_be_repeated(spark, prices):
     rows = spark.range(1).selectExpr("'b' AS key", "1D AS price", "'Bee' AS name")
     with pytest.raises(PySparkException):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.times import HOUR_MS, period_start
 from tickstream.operators.ordered import repeat_rows
 from tickstream.operators.trades import VALID, with_verdict
-from tickstream.sources.workspace import materialize
+from tickstream.sources.workspace import materialize_and_measure
 
 
 def quarantine_rejects(log: DataFrame, path: str) -> DataFrame:
@@ -17,17 +17,19 @@ def quarantine_rejects(log: DataFrame, path: str) -> DataFrame:
     Returns the messages per UTC hour of arrival and verdict, with the first and last arrival.
     The log is read once: valid records shrink to a row per hour, and only rejects stay whole.
     """
-    rejected = F.when(F.col("verdict") != VALID, F.struct(*log.columns)).alias("record")
-    tallies = materialize(
+    is_rejected, messages = F.col("verdict") != VALID, F.col("messages")
+    record = F.when(is_rejected, F.struct(*log.columns)).alias("record")
+    tallies, repeats = materialize_and_measure(
         with_verdict(log)
-        .groupBy(period_start("logged_at", HOUR_MS).alias("hour_start"), "verdict", rejected)
+        .groupBy(period_start("logged_at", HOUR_MS).alias("hour_start"), "verdict", record)
         .agg(
             F.count("*").alias("messages"),
             F.min("logged_at").alias("first_logged_at"),
             F.max("logged_at").alias("last_logged_at"),
-        )
+        ),
+        F.sum(F.when(is_rejected, messages - 1)),
     )
-    rejects = repeat_rows(tallies.filter(F.col("verdict") != VALID), F.col("messages"), "copy_no")
+    rejects = repeat_rows(tallies.filter(is_rejected), messages, "copy_no", repeats)
     rejects.select("record.*", "verdict").write.parquet(path)
     return tallies.groupBy("hour_start", "verdict").agg(
         F.sum("messages").alias("messages"),

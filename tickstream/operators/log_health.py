@@ -33,7 +33,9 @@ def offset_gaps(log: DataFrame) -> DataFrame:
             (F.count("*") > F.max("log_offset") - F.min("log_offset")).alias("is_whole"),
         )
     )
-    singles = records.join(spans.filter("NOT is_whole"), scope, "left_semi").select(
+    # Saved apart, these have a known size, so Spark broadcasts them if they are few.
+    broken = materialize(spans.filter("NOT is_whole").select(*scope).hint("rebalance"))
+    singles = records.join(broken, scope, "left_semi").select(
         "log_partition",
         F.col("log_offset").alias("first"),
         F.col("log_offset").alias("last"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.times import floor_to
+from tickstream.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -99,18 +100,19 @@ def merge_runs(
     return merge(local, F.when(~at_edge, F.col("_block"))).drop("_block", "_run")
 
 
-def repeat_rows(rows: DataFrame, copies: Column, index: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: Column, index: str, added: int | None) -> DataFrame:
     """Give each row ``copies`` (at least one) times, numbered from 0 in the column ``index``.
 
-    The copies of a row are made in chunks by different tasks, so any count is fine.
+    ``added`` is the total of ``copies - 1``. If that is large, the copies of a row are made in
+    chunks by different tasks, so any count is fine. Otherwise nothing is shuffled.
     """
-    chunks = rows.select(
-        "*",
-        copies.alias("_copies"),
-        F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))).alias("_first"),
-    )
-    last = F.least(F.col("_first") + _COPIES_PER_CHUNK, F.col("_copies")) - 1
-    return chunks.repartition(*chunks.columns).select(
+    if (added or 0) < _COPIES_PER_CHUNK:
+        return rows.withColumn(index, F.explode(F.sequence(F.lit(0), copies - 1)))
+    firsts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_first", F.explode(firsts))
+    last = F.least(F.col("_first") + _COPIES_PER_CHUNK, copies) - 1
+    # Chunks are few bytes. Without a fixed number of tasks Spark would give them all to one.
+    return chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns).select(
         *rows.columns, F.explode(F.sequence(F.col("_first"), last)).alias(index)
     )
 

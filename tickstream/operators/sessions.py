@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.times import SECOND_MS, floor_to
 from tickstream.operators.ordered import merge_runs, repeat_rows, with_running_total
-from tickstream.sources.workspace import materialize
+from tickstream.sources.workspace import materialize_and_measure
 
 OPEN_EVENT = "NEW_EVENT"
 CLOSE_EVENT = "CLOSE_SESSION"
@@ -48,15 +48,19 @@ def session_pieces(views: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     )
 
 
-def merge_pieces(pieces: DataFrame) -> DataFrame:
-    """Join pieces into one per session. The result can be merged with later pieces again."""
+def merge_pieces(pieces: DataFrame) -> tuple[DataFrame, int | None]:
+    """Join pieces into one per session, and total their lone closes.
+
+    The result is saved, and can be merged with later pieces again.
+    """
     totals = {"event_count": F.sum, "lone_closes": F.sum}
-    return merge_runs(pieces, ["member_id"], totals, _BLOCK_WIDTH)
+    merged = merge_runs(pieces, ["member_id"], totals, _BLOCK_WIDTH)
+    return materialize_and_measure(merged, F.sum("lone_closes"))
 
 
-def as_sessions(merged: DataFrame) -> DataFrame:
+def as_sessions(merged: DataFrame, lone_closes: int | None) -> DataFrame:
     """Merged pieces as a row per session; ``copy_no`` counts the lone closes after each."""
-    rows = repeat_rows(merged, F.col("lone_closes") + 1, "copy_no")
+    rows = repeat_rows(merged, F.col("lone_closes") + 1, "copy_no", lone_closes)
     is_lone = F.col("copy_no") > 0
     end_us = F.shiftright("reach", 1)
     start_us = F.when(is_lone, end_us).otherwise(F.shiftright("start", 1))
@@ -72,13 +76,13 @@ def as_sessions(merged: DataFrame) -> DataFrame:
 
 def closing_sessions(views: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """All sessions of a click history, numbered from 1 for each member."""
-    merged = materialize(merge_pieces(session_pieces(views, gap_ms)))
+    merged, lone_closes = merge_pieces(session_pieces(views, gap_ms))
     block = floor_to(F.col("start"), _BLOCK_WIDTH)
     counted = with_running_total(
         merged, ["member_id"], "start", F.col("lone_closes") + 1, block, "sessions_so_far"
     )
     session_no = F.col("sessions_so_far") - F.col("lone_closes") + F.col("copy_no")
-    return as_sessions(counted).select(
+    return as_sessions(counted, lone_closes).select(
         "member_id",
         session_no.alias("session_no"),
         "session_start",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.operators.ordered import repeat_rows, top_rows_per_group, with_running_total
-from tickstream.sources.workspace import materialize
+from tickstream.sources.workspace import materialize_and_measure
 
 # At most 18 digits, which always fit 64 bits.
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
@@ -59,12 +59,13 @@ def sorted_integers(lines: DataFrame) -> DataFrame:
         .groupBy(F.col("word").cast("bigint").alias("number"))
         .agg(F.count("*").alias("copies"))
     )
+    copies = F.col("copies")
     # Range bounds come from a sample, so the assignment is saved before it is used twice.
-    ranged = materialize(
-        counts.repartitionByRange("number").withColumn("range_no", F.spark_partition_id())
+    ranged, repeats = materialize_and_measure(
+        counts.repartitionByRange("number").withColumn("range_no", F.spark_partition_id()),
+        F.sum(copies - 1),
     )
-    copies = F.col("copies")
     totals = with_running_total(ranged, [], "number", copies, F.col("range_no"), "last_place")
-    return repeat_rows(totals, copies, "copy_no").select(
+    return repeat_rows(totals, copies, "copy_no", repeats).select(
         (F.col("last_place") - F.col("copy_no")).alias("place"), "number"
     )

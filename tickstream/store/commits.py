@@ -96,6 +96,9 @@ class CommitFolder:
         """
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label is letters, digits, '_' and '-', not {label!r}")
+        columns = {field.name: field.dataType.simpleString() for field in self.schema}
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"{self.path} takes the columns {columns}, not {dict(rows.dtypes)}")
         if self.holds(label):
             return False
         number = max((commit.number for commit in self._started()), default=-1) + 1

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from tickstream.functions.times import duration_ms
 from tickstream.operators import clicks, sessions
-from tickstream.sources.workspace import materialize
 from tickstream.store.commits import CommitFolder
 from tickstream.streaming.holdback import HoldbackJob, HoldbackSink, Notes
 from tickstream.streaming.runner import (
@@ -86,9 +85,9 @@ class _ClosingSessions(HoldbackSink):
         return instant - self._disorder
 
     def settle(self, rows: DataFrame, frontier: int, notes: Notes) -> tuple[DataFrame, DataFrame]:
-        merged = materialize(sessions.merge_pieces(rows))
+        merged, lone_closes = sessions.merge_pieces(rows)
         is_over = F.col("reach") < frontier
-        finished = sessions.as_sessions(merged.filter(is_over)).select(
+        finished = sessions.as_sessions(merged.filter(is_over), lone_closes).select(
             "member_id", "session_start", "duration_ms", "event_count"
         )
         return finished, merged.filter(~is_over)
