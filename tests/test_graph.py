@@ -9,6 +9,7 @@ import pytest
 from tests.support import INF, NAN, assert_rows, duck, frame, rows_of, sample_dir
 from tickstream.graph import components, neighbours, paths, rank
 from tickstream.plans import follows
+from tickstream.sources.workspace import LoopState
 
 SCHEMA = "src long, dst long, distance double"
 
@@ -106,6 +107,22 @@ def test_distances_use_only_edges_that_can_be_travelled(edges, source):
     assert_rows(paths.distances_from(edges, source), list(totals.items()))
 
 
+def test_a_loop_survives_the_loss_of_all_that_executors_hold(spark, edges, monkeypatch):
+    save = LoopState.save
+
+    def save_and_lose_executors(state, rows):
+        saved = save(state, rows)
+        env = spark._jvm.org.apache.spark.SparkEnv.get()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(rdd_id, True)
+        return saved
+
+    monkeypatch.setattr(LoopState, "save", save_and_lose_executors)
+    reached = paths.distances_from(edges, 2**40).filter("total < 100")
+    assert_rows(reached, [(2**40 + hops, float(hops)) for hops in range(10)])
+
+
 def test_triangle_counts(edges):
     joined = {frozenset(pair) for pair in PAIRS}
     triangles = [
