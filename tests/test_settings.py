@@ -35,6 +35,8 @@ def test_an_unusable_value_is_named(variable, text):
 def test_the_slide_cannot_exceed_the_window():
     with pytest.raises(ValueError, match="slide"):
         WindowRule("10 seconds", "1 minute")
+    with pytest.raises(ValueError, match="slide"):
+        Settings.from_env({"WINDOW_SLIDE": "1 minute"})
 
 
 def test_durations_may_have_several_parts():

@@ -64,5 +64,6 @@ def access_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_counter(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Run a counter to the end of the recorded views. None of them is ever too late."""
     views = stream_table(spark, data_dir, "page_views")
-    return jobs.stream_counter(name, views, Target.fresh(spark, name)).result()
+    return jobs.stream_counter(name, views, Target.fresh(spark, name), lateness=None).result()

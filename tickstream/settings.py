@@ -89,6 +89,10 @@ class Settings:
     master: str | None = _setting("SPARK_MASTER", None)
     shuffle_partitions: int | None = _setting("SHUFFLE_PARTITIONS", None, _positive)
 
+    def __post_init__(self) -> None:
+        """Refuse a window and slide that do not fit together before any job starts."""
+        WindowRule(self.window, self.slide)
+
     @classmethod
     def from_env(cls, environ: Mapping[str, str] | None = None) -> Settings:
         """Read settings given as text. A missing or blank variable means its default."""

@@ -23,6 +23,11 @@ class Folder:
     def is_local(self) -> bool:
         return self.path.startswith("file:")
 
+    @property
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a file."""
+        return self._files.isFile(self._path_of(self.path))
+
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._path_of(self.path))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.session import estimated_bytes
+from tickstream.sources.filesystem import Folder
 
 SCHEMAS = {
     "trade_log": (
@@ -72,8 +73,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a folder of Parquet files, or a single file named ``*.parquet``."""
-    if path.endswith(".parquet"):
+    """Stream a folder of Parquet files, or a single file."""
+    if Folder(spark, path).is_file:
         # The file source refuses a path to a single file, but accepts a pattern that matches it.
-        path = path.removesuffix(".parquet") + "[.]parquet"
+        path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).parquet(path)

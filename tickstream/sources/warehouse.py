@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickstream.session import fits_broadcast
 from tickstream.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
@@ -30,8 +31,12 @@ def save_bucketed(
     if Folder(spark, path).names():
         raise FileExistsError(path)
     _free_name(spark, table)
-    bucket_no = F.pmod(F.hash(bucket), F.lit(buckets))
-    placed = rows.withColumn("_bucket", bucket_no).hint("rebalance", partition, "_bucket")
+    placed = rows.withColumn("_bucket", F.pmod(F.hash(bucket), F.lit(buckets)))
+    if fits_broadcast(rows):
+        # By size alone one task would write a small table, and open its hundreds of files in turn.
+        placed = placed.repartition(spark.sparkContext.defaultParallelism, partition, "_bucket")
+    else:
+        placed = placed.hint("rebalance", partition, "_bucket")
     writer = placed.drop("_bucket").write.format("parquet").option("path", path)
     writer.partitionBy(partition).bucketBy(buckets, bucket).sortBy(order).saveAsTable(table)
     return spark.table(table)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickstream.functions.times import duration_ms
 from tickstream.operators import clicks, sessions
+from tickstream.settings import DEFAULT_LATENESS
 from tickstream.store.commits import CommitFolder
 from tickstream.streaming.holdback import HoldbackJob, HoldbackSink, Notes
 from tickstream.streaming.runner import (
@@ -34,9 +35,9 @@ _SESSION = "member_id long, session_start timestamp, duration_ms long, event_cou
 
 
 def stream_counter(
-    name: str, views: DataFrame, target: Target, lateness: str | None = None
+    name: str, views: DataFrame, target: Target, lateness: str | None = DEFAULT_LATENESS
 ) -> RunningJob:
-    """Keep one of ``COUNTERS`` in a keyed table. Give an endless stream a ``lateness``."""
+    """Keep one of ``COUNTERS`` in a keyed table. Windows leave the state after ``lateness``."""
     aggregate, keys = COUNTERS[name]
     counts = aggregate(allow_lateness(views, "arrived_at", lateness))
     return start_upserts(counts, keys, name, target)
