@@ -125,9 +125,8 @@ def test_centred_prices_hide_rounding_noise(spark, as_if_huge):
     assert sorted(row.centred_price for row in centred.collect()) == [-1.0, *[0.0] * 30, 1.0]
 
 
-def test_offset_gaps_inside_and_between_spans(spark, monkeypatch):
-    monkeypatch.setattr(log_health, "_OFFSETS_PER_SPAN", 8)
-    monkeypatch.setattr(log_health, "_SPANS_PER_BLOCK", 4)
+def test_offset_gaps_are_found_in_any_row_order(spark, monkeypatch):
+    monkeypatch.setattr(log_health, "_OFFSETS_PER_BLOCK", 32)
     chance = random.Random(2)
     offsets = {
         partition: [n for n in range(3, 400) if chance.random() < 0.9 and not 96 <= n < 200]
@@ -141,3 +140,4 @@ def test_offset_gaps_inside_and_between_spans(spark, monkeypatch):
         if high > low + 1
     ]
     assert_rows(log_health.offset_gaps(log), expected)
+    assert_rows(log_health.offset_gaps(log.repartition(3, "logged_at")), expected)

@@ -45,6 +45,14 @@ def test_only_the_separator_ends_a_line(spark, texts, tmp_path, separator):
     assert any(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("text/*.gz"))
 
 
+def test_a_line_keeps_its_byte_order_mark_at_the_start_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(formats, "ROWS_PER_UNSPLITTABLE_FILE", 2)
+    marked = [(f"\ufeff{number}",) for number in range(7)]
+    lines = frame(spark, "line string", [(None,), *marked]).repartition(2)
+    formats.write_text(lines, f"{tmp_path}/text")
+    assert_rows(formats.read_text(spark, f"{tmp_path}/text"), marked)
+
+
 def test_orc_files_answer_sql_in_place(spark, texts, tmp_path):
     formats.write_orc_for_lookups(texts, f"{tmp_path}/orc", ["text"])
     assert_rows(spark.sql(f"SELECT * FROM {formats.file_table('orc', f'{tmp_path}/orc')}"), texts)

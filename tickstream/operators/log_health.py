@@ -2,49 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.quantiles import quantile_columns
-from tickstream.functions.times import HOUR_MS, duration_ms, floor_to, period_start
+from tickstream.functions.times import HOUR_MS, duration_ms, period_start
 from tickstream.operators.ordered import with_previous
 from tickstream.operators.trades import TRADE_IDENTITY
 from tickstream.settings import DEFAULT_LATENESS
 from tickstream.sources.workspace import materialize
 
-_OFFSETS_PER_SPAN = 1_024
-_SPANS_PER_BLOCK = 256
+_OFFSETS_PER_BLOCK = 1 << 16
+
+_STRETCH = "log_partition long, first long, first_at timestamp, last long, last_at timestamp"
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Each stretch of missing offsets in a log partition, with the arrival times around it.
 
-    Offsets are counted in spans where they lie. A span without a hole stands in for all its
-    records, so only the records near a gap are shuffled and sorted.
+    Tasks reduce the records where they lie to stretches of consecutive offsets, and only those
+    are shuffled and put in order. Any row order gives the same result; log order is fastest.
     """
-    scope = ["log_partition", "span"]
-    records = log.withColumn("span", floor_to(F.col("log_offset"), _OFFSETS_PER_SPAN))
-    spans = materialize(
-        records.groupBy(*scope).agg(
-            F.min("log_offset").alias("first"),
-            F.max("log_offset").alias("last"),
-            F.min_by("logged_at", "log_offset").alias("first_at"),
-            F.max_by("logged_at", "log_offset").alias("last_at"),
-            (F.count("*") > F.max("log_offset") - F.min("log_offset")).alias("is_whole"),
-        )
-    )
-    # Saved apart, these have a known size, so Spark broadcasts them if they are few.
-    broken = materialize(spans.filter("NOT is_whole").select(*scope).hint("rebalance"))
-    singles = records.join(broken, scope, "left_semi").select(
-        "log_partition",
-        F.col("log_offset").alias("first"),
-        F.col("log_offset").alias("last"),
-        F.col("logged_at").alias("first_at"),
-        F.col("logged_at").alias("last_at"),
-    )
-    stretches = spans.filter("is_whole").select(*singles.columns).union(singles)
+
+    def as_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = batch.sort_by([("log_partition", "ascending"), ("log_offset", "ascending")])
+            is_break = (np.diff(rows["log_partition"]) != 0) | (np.diff(rows["log_offset"]) != 1)
+            firsts, lasts = rows.filter(np.r_[True, is_break]), rows.filter(np.r_[is_break, True])
+            yield pa.record_batch(
+                {
+                    "log_partition": firsts["log_partition"],
+                    "first": firsts["log_offset"],
+                    "first_at": firsts["logged_at"],
+                    "last": lasts["log_offset"],
+                    "last_at": lasts["logged_at"],
+                }
+            )
+
+    addresses = log.select("log_partition", "log_offset", "logged_at")
+    stretches = materialize(addresses.mapInArrow(as_stretches, _STRETCH))
     neighbours = with_previous(
-        stretches, ["log_partition"], "last", ["last_at"], _OFFSETS_PER_SPAN * _SPANS_PER_BLOCK
+        stretches, ["log_partition"], "last", ["last_at"], _OFFSETS_PER_BLOCK
     )
     first_missing = F.col("previous.last") + 1
     return neighbours.filter(F.col("first") > first_missing).select(

@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Gzip files, and CSV files with line breaks inside values, are each read by a single task.
 ROWS_PER_UNSPLITTABLE_FILE = 1_000_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_TASK = 1 << 33
+
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -60,7 +64,13 @@ def read_json(spark: SparkSession, path: str, expected: StructType | None = None
 
 def write_text(lines: DataFrame, path: str, separator: str = "\n") -> None:
     """Write the non-null values of ``line`` as gzip files, each followed by ``separator``."""
-    writer = lines.select("line").dropna().write.options(compression="gzip", lineSep=separator)
+    line = F.col("line")
+    # Readers drop a byte order mark that opens a file, so one that is content needs another.
+    row_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+    needs_mark = (row_in_task % ROWS_PER_UNSPLITTABLE_FILE == 0) & line.startswith(_BYTE_ORDER_MARK)
+    text = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    writer = lines.filter(line.isNotNull()).select(text).write
+    writer = writer.options(compression="gzip", lineSep=separator)
     writer.option("maxRecordsPerFile", ROWS_PER_UNSPLITTABLE_FILE).text(path)
 
 
