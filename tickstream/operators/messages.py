@@ -7,6 +7,8 @@ messages go through the parser. Both ways give the same values.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from tickstream.functions.json_text import once, read_object
 
 TRADE_EVENT = "trade"
 
-_TIME = r"[1-9]\d{12}"
+_OPENING = f'{{"e":"{TRADE_EVENT}","E":'
+_TIME_DIGITS = 13
+_TIME = rf"[1-9]\d{{{_TIME_DIGITS - 1}}}"
 _INTEGER = r"[1-9]\d*"
 _DECIMAL = r"\d{1,18}+\.\d+"
 
 # A valid trade with a finite price, in the feed's usual layout.
 USUAL_TRADE = (
-    rf'\{{"e":"{TRADE_EVENT}","E":{_TIME},"s":"\w+","t":{_INTEGER},'
+    rf'{re.escape(_OPENING)}{_TIME},"s":"\w+","t":{_INTEGER},'
     rf'"p":"{_DECIMAL}","q":"{_DECIMAL}","T":{_INTEGER},"m":(?:true|false)\}}'
 )
 
@@ -51,19 +55,23 @@ def with_message_fields(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _cut_fields(text: str) -> dict[str, str]:
-    """SQL for each field of a ``USUAL_TRADE``."""
+    """SQL for each field of a ``USUAL_TRADE``.
+
+    Time and symbol start at fixed places. The other fields are nearer to the end of the text.
+    """
 
     def between(opening: str, closing: str) -> str:
-        return f"substring_index(substring_index({text}, '{closing}', 1), '{opening}', -1)"
+        return f"substring_index(substring_index({text}, '{opening}', -1), '{closing}', 1)"
 
-    time, trade_no = between(":", ',"s":'), between(":", ',"p":')
-    price, qty = between('"', '","q":'), between('"', '","T":')
+    time_at = len(_OPENING) + 1
+    symbol_at = time_at + _TIME_DIGITS + len(',"s":"')
+    trade_no, price, qty = between('"t":', ","), between('"p":"', '"'), between('"q":"', '"')
     return {
         "is_usual": "true",
         "is_object": "true",
         "event_type": f"'{TRADE_EVENT}'",
-        "event_ms": f"bigint({time})",
-        "symbol": between('"', '","t":'),
+        "event_ms": f"bigint(substring({text}, {time_at}, {_TIME_DIGITS}))",
+        "symbol": f"""substring_index(substring({text}, {symbol_at}), '"', 1)""",
         "trade_no": f"try_cast({trade_no} AS BIGINT)",
         "price": f"double({price})",
         "price_text": price,
