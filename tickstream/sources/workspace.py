@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import atexit
+import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -30,16 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine that names none gets a temporary folder, which lasts
     until the process ends.
     """
-    context = spark.sparkContext
-    named = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
+    named = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not on_one_machine(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
+    return _process_folder()
+
+
+@functools.cache
+def _process_folder() -> str:
     temporary = tempfile.mkdtemp(prefix="tickstream-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return f"file:{temporary}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
@@ -50,11 +54,21 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
 
 
 @contextmanager
-def work_scope() -> Iterator[None]:
-    """Remove the work folders that a block made when it ends. Use their rows inside the block."""
+def work_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the work folders that a block made when it ends. Use their rows inside the block.
+
+    The block is given ``keep``, a form of ``materialize`` whose table outlasts it.
+    """
+    enclosing = _made_in_scope.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept = materialize(rows)
+        enclosing.append(_made_in_scope.get().pop())
+        return kept
+
     token = _made_in_scope.set([])
     try:
-        yield
+        yield keep
     finally:
         made = _made_in_scope.get()
         _made_in_scope.reset(token)
