@@ -6,6 +6,7 @@ runs in a session that somebody else configured.
 
 from __future__ import annotations
 
+import sys
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import tickstream
-
 _SETTINGS_LOCK = threading.RLock()
 
 # How much compressed data is worth a task of its own, and how much is enough for one.
@@ -86,4 +85,5 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def ship_code_with_tasks() -> None:
     """Send this package's Python functions along with tasks, so executors need no install."""
-    cloudpickle.register_pickle_by_value(tickstream)
+    # An import of the package would be sent too, with all its modules, if a task refers to this.
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
