@@ -17,14 +17,25 @@ from tickstream.sources.workspace import materialize, work_scope
 _SAMPLED_KEYS_PER_BLOCK = 50
 
 
+def uniform_draw(*values: Column) -> Column:
+    """A hash of ``values``, spread evenly over the numbers strictly between 0 and 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
+
+
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """At most ``size`` rows: those that a hash of ``key`` ranks first."""
-    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 11) / float(1 << 53)
+    draw = uniform_draw(key, F.lit("sample"))
     # Thinning to a little more than the sample keeps every task from offering ``size`` rows.
     share = (1.1 * size + 100) / max(rows.count(), 1)
     return rows.filter(draw < share).orderBy(draw).limit(size)
 
 
+def sample_by_id(docs: DataFrame, listed: DataFrame, size: int) -> DataFrame:
+    """The ``docs`` with one of at most ``size`` ids from ``listed``. No text is shuffled."""
+    ids = bounded_sample(listed.select("doc_id").dropna().distinct(), F.col("doc_id"), size)
+    return docs.join(F.broadcast(ids), "doc_id", "semi")
+
+
 def long_array(values: Sequence[int]) -> Column:
     """Integers as one constant, which stays cheap to plan however many they are."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

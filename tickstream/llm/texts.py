@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,34 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
             yield batch[part], Texts.of([text or b"" for text in encoded[part].to_pylist()])
 
 
+def text_score(score: Callable[[Texts], np.ndarray]) -> Column:
+    """The number that ``score`` gives the column ``text``. Other columns stay in the JVM."""
+    ship_code_with_tasks()
+
+    def apply(column: pa.Array) -> pa.Array:
+        parts = text_batches([pa.record_batch({"text": column})])
+        return pa.array(np.concatenate([[], *(score(texts) for _, texts in parts)]))
+
+    # The optimizer would copy a deterministic function into each filter on its result.
+    return F.arrow_udf(apply, "double").asNondeterministic()("text")
+
+
+def bucket_counts(docs: DataFrame, buckets: Callable[[Texts], np.ndarray], size: int) -> np.ndarray:
+    """How often ``buckets`` gives each number below ``size``, over all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        counts = np.zeros(size, np.int64)
+        for _, texts in text_batches(batches):
+            np.add.at(counts, buckets(texts), 1)
+        yield np.flatnonzero(counts), counts[counts > 0]
+
+    by_task = map_batches(docs.select("text"), count, "bucket long, count long")
+    summed = by_task.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[summed["bucket"].to_numpy()] = summed["count"].to_numpy()
+    return totals
+
+
 @dataclass(frozen=True)
 class Spans:
     """Stretches of the joined texts, and for each the number of the text that holds it."""
@@ -115,6 +144,7 @@ class Texts:
         long = np.flatnonzero(sizes > 8)
         which, step = ranges((sizes[long] - 1) // 8)
         span, skipped = long[which], 8 * (step + 1)
-        more = octets[spans.starts[span] + skipped] & _LOW_BYTES[np.minimum(sizes[span] - skipped, 8)]
+        left = np.minimum(sizes[span] - skipped, 8)
+        more = octets[spans.starts[span] + skipped] & _LOW_BYTES[left]
         np.add.at(totals, span, scramble(scramble(more) + skipped.astype(np.uint64)))
         return scramble(totals + sizes.astype(np.uint64))
