@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+ROW_KEY = "struct<doc_id: long, text_hash: long>"
+
+
+def row_key() -> Column:
+    """What finds a document's text again, even where ids are null or shared."""
+    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
+    return key.cast(ROW_KEY)
+
 
 def stow(rows: DataFrame, **working: Column) -> DataFrame:
     """Put all columns out of the way in the struct ``row``, beside the ``working`` columns."""
