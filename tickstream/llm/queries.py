@@ -5,19 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.llm import warc
 from tickstream.llm.columns import whole_text
+from tickstream.llm.embeddings import embedding_groups
+from tickstream.llm.minhash import Likeness
 from tickstream.llm.mixing import plan_mix
+from tickstream.llm.near_duplicates import near_duplicate_groups
 from tickstream.llm.packing import pack_pieces
 from tickstream.llm.quality_rules import judge_quality
 from tickstream.llm.recipes import (
     SEQUENCE_TOKENS,
+    quality_selection,
     read_corpus_table,
     tiered_schedules,
     training_pieces,
 )
+from tickstream.llm.repeats import remove_repeats
 from tickstream.llm.sharding import hilbert_shards, write_shards
+from tickstream.llm.toxicity import fit_toxicity
 from tickstream.sources.workspace import work_folder
 
+TOXIC_SCORE = 0.7
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of the ``held_out`` third.
+
+    The other labels give the confirmed cases and the share of toxic documents.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    known = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
+    prior = known.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    model = fit_toxicity(docs, known.filter(F.col("toxic") == 1), prior)
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
@@ -63,6 +86,44 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, with revisits for copies, and list what is read back."""
+    records = warc.page_records(read_corpus_table(spark, data_dir, "pages"))
+    folder = work_folder(spark, "archives").child("pages")
+    manifest = warc.write_archives(warc.chunk_records(records), folder)
+    return warc.page_index(warc.read_archives(manifest))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links within its label, and its group of near duplicates."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and a digest of what is left."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
+    return remove_repeats(docs, min_bytes=400).select(
+        "doc_id",
+        (F.length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight for the well-rated ones, and whether it is drawn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality_selection(docs, read_corpus_table(spark, data_dir, "labels")).report()
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their word pairs."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Likeness(words=2, percent=80))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, in the order of their first use."""
     docs = read_corpus_table(spark, data_dir, "documents")

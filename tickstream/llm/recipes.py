@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.ordering import with_offset
+from tickstream.llm.ordering import sample_by_id, with_offset
+from tickstream.llm.resampling import ImportanceModel, Selection, resample
 from tickstream.llm.tokens import token_pieces
 from tickstream.sources.tables import table_path
 from tickstream.sources.workspace import materialize
@@ -19,12 +20,22 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # The weight with which every source starts the curriculum.
 OPENING_WEIGHT = 1.5
 
+# The target of the quality classifier is a sample of at most so many documents labelled good.
+MOST_TARGET_DOCUMENTS = 20_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``pages`` or ``embeddings`` with all the columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def quality_selection(docs: DataFrame, labels: DataFrame) -> Selection:
+    """Resample ``docs`` towards those whose ``quality`` is 1 in ``labels``."""
+    good = labels.filter(F.col("quality") == 1)
+    target = sample_by_id(docs.select("doc_id", "text"), good, MOST_TARGET_DOCUMENTS)
+    return resample(docs, ImportanceModel.fit(target, docs))
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token pieces that fit a training sequence. The folder defaults to ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
