@@ -26,6 +26,10 @@ VERDICTS = [
     (USUAL[:-1], "not_object"),
     (USUAL + " trailing", "not_object"),
     (f"[{USUAL}]", "not_object"),
+    (USUAL + ',"x":1', "not_object"),
+    (f'5,"value":{USUAL}', "not_object"),
+    (USUAL + ',"well_formed":true} junk', "not_object"),
+    (USUAL + "] junk", "not_object"),
     (USUAL.replace('"', "'"), "not_object"),
     ("{}", "not_trade"),
     (message(e="TRADE"), "not_trade"),
@@ -106,6 +110,9 @@ FRAMES = [
     '"text"',
     "",
     USUAL[:30],
+    USUAL + ',"x":1',
+    f'[{USUAL}],"x":1',
+    '1,"x":2',
 ]
 
 
@@ -137,6 +144,6 @@ def test_shape_counts_account_for_every_frame(spark):
             ("array", 2, 5, 1),
             ("bare", 5, 5, 2),
             ("scalar", 1, 0, 0),
-            ("unreadable", 2, 0, 0),
+            ("unreadable", 5, 0, 0),
         ],
     )

@@ -11,14 +11,17 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_json(text: Column, data_type: str) -> Column:
-    """Parse ``text`` into ``struct<value, well_formed>`` in one pass.
+    """Parse ``text`` into ``struct<value, well_formed>``.
 
     ``from_json`` alone cannot tell malformed text from an empty object, and ignores whatever
     follows the first value. Here the text is parsed as a field of an outer object, and the
-    flag behind it is reached only if the text was one whole value. ``well_formed`` is true or
-    null; ``value`` is null if the JSON has another type than asked for.
+    flag behind it is reached only if the text was whole. It must also be the only element of an
+    array, or it could continue the outer object. ``well_formed`` is true or null; ``value`` is
+    null if the JSON has another type than asked for.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"well_formed":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    outer = F.concat(F.lit('{"value":'), text, F.lit(',"well_formed":true}'))
+    wrapped = F.when(is_one_value, outer).otherwise("{}")
     return F.from_json(wrapped, f"value {data_type}, well_formed boolean", _STRICT)
 
 
