@@ -45,6 +45,12 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The local file system keeps checksums itself, and its default rename starts a process.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
     spark = SparkSession.builder.master("local[4]").config(map=options).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,6 @@
 """The metric table, the folders beneath it and the jobs that maintain it."""
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import T0_MS, assert_rows, at, frame, log_of, message, rows_o
 from tickstream.jobs import maintenance
 from tickstream.operators import cells
 from tickstream.operators.trades import valid_trades
+from tickstream.sources.filesystem import Folder
 from tickstream.store import commits, keyed
 from tickstream.store.archive import TradeArchive
 from tickstream.store.metric_table import MetricTable
@@ -69,6 +71,39 @@ def test_commits_are_folded_without_changing_the_rows(spark, prices, monkeypatch
     assert_rows(prices.read(), expected)
 
 
+def test_labels_are_remembered_after_their_folders_are_gone(spark, prices, monkeypatch):
+    monkeypatch.setattr(commits, "READER_GRACE_SECONDS", 0)
+    stream = uuid.uuid4()
+    labels = ["2025-03", f"{stream}-0", f"{stream}-1"]
+    for price, label in enumerate(labels):
+        prices.upsert(frame(spark, SCHEMA, [("b", price)]), label)
+        prices.compact()
+    assert len(prices.commits.listing().started) == 1
+    stale = frame(spark, SCHEMA, [("b", -1.0)])
+    assert not any(prices.upsert(stale, label) for label in labels)
+    assert_rows(prices.read(), [("b", 2.0, None)])
+    assert prices.upsert(stale, "2025-02")
+
+
+def test_an_upsert_lists_the_folder_once(spark, prices, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder) or names(folder))
+    prices.upsert(frame(spark, SCHEMA, [("b", 1.0)]), "first")
+    assert len(listed) == 1
+
+
+def test_a_rewrite_never_swallows_a_commit_that_it_did_not_read(spark, tmp_path):
+    metric_table = MetricTable(spark, str(tmp_path))
+    metric_table.upsert(table(spark, "metric_store", [("early",)]), "early")
+    stale, listing = metric_table.read(), metric_table.commits.listing()
+    metric_table.upsert(table(spark, "metric_store", [("late",)]), "late")
+    with pytest.raises(commits.TableChanged):
+        maintenance.reenrich(stale, frame(spark, DETAILS, []), str(tmp_path))
+    with pytest.raises(commits.TableChanged):
+        metric_table.commits.append(stale, "overtaken", listing.live, listing)
+    assert_rows(metric_table.read().select("row_key"), [("early",), ("late",)])
+
+
 def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "READER_GRACE_SECONDS", 0)
     rows = frame(spark, SCHEMA, [("a", 1.0)])

@@ -1,7 +1,8 @@
 """Batch jobs on the metric table: backfill, re-enrichment, compaction of puts, and export.
 
 Each writes its result to ``path`` as one commit, which readers switch to when it is complete,
-and returns it as written. The input may be the present content of that same path.
+and returns it as written. The input may be the present content of that same path. Backfill and
+re-enrichment raise ``TableChanged`` if the path holds a commit that their input does not read.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def backfill(
     """
     metrics = window_metrics(valid_trades(log), rule)
     computed = stored_rows(metrics if details is None else with_assets(metrics, details))
-    return _publish(lay_over(stored, computed), path, "backfill")
+    return _publish(lay_over(stored, computed), path, "backfill", stored)
 
 
 def reenrich(stored: DataFrame, details: DataFrame, path: str) -> DataFrame:
@@ -48,7 +49,7 @@ def reenrich(stored: DataFrame, details: DataFrame, path: str) -> DataFrame:
     updated = lookup_join(stored, listed, ["symbol"], "left").withColumns(
         {**current, "changed": ~unchanged}
     )
-    return _publish(updated.select("row_key", *CELL_TYPES, "changed"), path, "reenrich")
+    return _publish(updated.select("row_key", *CELL_TYPES, "changed"), path, "reenrich", stored)
 
 
 def compact_puts(puts: DataFrame, path: str) -> DataFrame:
@@ -61,7 +62,7 @@ def export_cells(stored: DataFrame, path: str) -> DataFrame:
     return _publish(as_puts(stored), path, "export")
 
 
-def _publish(rows: DataFrame, path: str, job: str) -> DataFrame:
+def _publish(rows: DataFrame, path: str, job: str, based_on: DataFrame | None = None) -> DataFrame:
     table = CommitFolder(rows.sparkSession, path, rows.schema)
-    table.replace(rows, f"{job}-{uuid.uuid4().hex}")
+    table.replace(rows, f"{job}-{uuid.uuid4().hex}", based_on)
     return table.read()

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickstream.session import on_one_machine
-from tickstream.sources.filesystem import OwnedFolder
+from tickstream.sources.filesystem import Folder, OwnedFolder
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -39,6 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     return _process_folder()
 
 
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Refuse a relative path that would name another folder on each machine of a cluster."""
+    is_relative = not path.startswith(("/", "file:"))
+    if is_relative and not on_one_machine(spark) and Folder(spark, path).is_local:
+        raise ValueError(f"{path} is local to each machine; name a folder that all can reach")
+
+
 @functools.cache
 def _process_folder() -> str:
     temporary = tempfile.mkdtemp(prefix="tickstream-")

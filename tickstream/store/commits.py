@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 import re
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickstream.session import empty_frame
 from tickstream.sources.filesystem import Folder, OwnedFolder
+from tickstream.sources.workspace import require_shared
 
 COMMIT_COLUMN = "commit"
 
 # How long readers that started before a commit was replaced can go on using its files.
 READER_GRACE_SECONDS = 3_600
 
-_NOTES = "_notes.json"
+_FINISHED = "_SUCCESS"
+_REPLACED_LABELS = "_labels.json"
+
+# Labels that count upwards: those of folds, and those of a query's batches behind its id.
+_NUMBERED_LABEL = re.compile(r"(fold|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})-(\d+)")
 _FOLDER_NAME = re.compile(rf"{COMMIT_COLUMN}=(\d+)-(\d+)-([\w-]+)")
 
 
@@ -38,10 +42,22 @@ class Commit:
         return f"{COMMIT_COLUMN}={self.number:010d}-{self.since:010d}-{self.label}"
 
 
+@dataclass(frozen=True)
+class Listing:
+    """The commits that a folder had at one moment: all that were begun, and the live ones."""
+
+    started: list[Commit]
+    live: list[Commit]
+
+
+class TableChanged(RuntimeError):
+    """A write would have replaced a commit that its writer had not read."""
+
+
 class CommitFolder:
     """Numbered writes that are each applied once, for one writer at a time and any readers.
 
-    A write counts from the moment Spark marks it with ``_SUCCESS``; what a crash leaves behind
+    A write counts from the moment it is marked with ``_SUCCESS``; what a crash leaves behind
     is never read. Nothing is overwritten. A writer removes only its own commits, some time
     after it has replaced them. ``partition_by`` lays each commit out in subfolders.
     """
@@ -49,6 +65,7 @@ class CommitFolder:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
+        require_shared(spark, path)
         self.spark = spark
         self.schema = schema
         self._partition_by = list(partition_by) or None
@@ -60,61 +77,80 @@ class CommitFolder:
     def path(self) -> str:
         return self._folder.path
 
+    def listing(self) -> Listing:
+        """List the folder once. Live commits are finished, and no later one replaces them."""
+        matches = map(_FOLDER_NAME.fullmatch, self._folder.names())
+        started = [Commit(int(match[1]), int(match[2]), match[3]) for match in matches if match]
+        live: list[Commit] = []
+        for commit in reversed(started):
+            if (not live or commit.number < live[-1].since) and self._has(commit, _FINISHED):
+                live.append(commit)
+        return Listing(started, live[::-1])
+
     def live(self) -> list[Commit]:
-        """The finished commits that no later one replaces, oldest first."""
-        found: list[Commit] = []
-        for commit in reversed(self._started()):
-            if (not found or commit.number < found[-1].since) and self._is_finished(commit):
-                found.append(commit)
-        return found[::-1]
+        """The live commits, oldest first."""
+        return self.listing().live
 
     def obsolete(self) -> list[str]:
         """Paths that no new reader will open, for the operator's retention policy to expire."""
-        live = self.live()
-        newest = live[-1].number if live else 0
+        listing = self.listing()
+        newest = listing.live[-1].number if listing.live else 0
         return [
             self._folder.child(commit.name)
-            for commit in self._started()
-            if commit.number < newest and commit not in live
+            for commit in listing.started
+            if commit.number < newest and commit not in listing.live
         ]
 
-    def holds(self, label: str) -> bool:
-        """Whether a write under this label has finished."""
-        return any(c.label == label and self._is_finished(c) for c in self._started())
-
     def append(
         self,
         rows: DataFrame,
         label: str,
         replaces: Sequence[Commit] = (),
-        notes: Mapping[str, Any] | None = None,
+        listing: Listing | None = None,
     ) -> bool:
         """Write ``rows`` unless ``label`` was written before; tell whether it was written now.
 
-        ``replaces`` names the newest live commits, whose place the write takes. ``notes`` are a
-        few values that become visible together with the rows.
+        ``replaces`` names the newest live commits, whose place the write takes and whose labels it
+        remembers. It fails if another write comes in between. A fresh ``listing`` saves making one.
         """
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label is letters, digits, '_' and '-', not {label!r}")
         columns = {field.name: field.dataType.simpleString() for field in self.schema}
         if dict(rows.dtypes) != columns:
             raise ValueError(f"{self.path} takes the columns {columns}, not {dict(rows.dtypes)}")
-        if self.holds(label):
+        listing = listing or self.listing()
+        series, place = _place_in_series(label)
+        if place <= self._latest_places(listing.live).get(series, -1):
             return False
-        number = max((commit.number for commit in self._started()), default=-1) + 1
+        number = max((commit.number for commit in listing.started), default=-1) + 1
         commit = Commit(number, replaces[0].since if replaces else number, label)
         folder = OwnedFolder(self.spark, self._folder.child(commit.name))
-        if notes is not None:
-            folder.write_note(_NOTES, json.dumps(notes))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(folder.path, mode="append", partitionBy=self._partition_by)
+        if replaces:
+            now = self.listing()
+            covered = [other for other in now.live if other.number >= commit.since]
+            if covered != list(replaces) or set(now.started) - {*listing.started, commit}:
+                folder.remove()
+                raise TableChanged(f"another job wrote to {self.path} meanwhile")
+            folder.write_note(_REPLACED_LABELS, json.dumps(self._latest_places(replaces)))
+        folder.write_note(_FINISHED, "")
         self._written[commit] = folder
         self._retire(replaces)
         return True
 
-    def replace(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> bool:
-        """Make ``rows`` the whole content. They may be computed from the present content."""
-        return self.append(rows, label, self.live(), notes)
+    def replace(self, rows: DataFrame, label: str, based_on: DataFrame | None = None) -> bool:
+        """Make ``rows`` the whole content.
+
+        If they revise the content, pass the scan that they are ``based_on``: the write then fails
+        rather than replace a commit which that scan does not read.
+        """
+        listing = self.listing()
+        if based_on is not None and listing.live:
+            read = {part for file in based_on.inputFiles() for part in file.split("/")}
+            if any(commit.name not in read for commit in listing.live):
+                raise TableChanged(f"{self.path} has commits that were not read")
+        return self.append(rows, label, listing.live, listing)
 
     def read(self) -> DataFrame:
         """The rows of all live commits."""
@@ -130,23 +166,21 @@ class CommitFolder:
             rows = empty_frame(self.spark, schema)
         return rows.withColumn(COMMIT_COLUMN, F.substring_index(COMMIT_COLUMN, "-", 1).cast("long"))
 
-    def notes(self) -> dict[str, Any]:
-        """The notes of the newest live commit."""
-        live = self.live()
-        if not live or not self._folder.has(f"{live[-1].name}/{_NOTES}"):
-            return {}
-        return json.loads(self._folder.read_note(f"{live[-1].name}/{_NOTES}"))
-
     def size(self, commit: Commit) -> int:
         """The bytes of a commit's files."""
         return self._folder.size(commit.name)
 
-    def _started(self) -> list[Commit]:
-        matches = map(_FOLDER_NAME.fullmatch, self._folder.names())
-        return [Commit(int(match[1]), int(match[2]), match[3]) for match in matches if match]
+    def _has(self, commit: Commit, note: str) -> bool:
+        return self._folder.has(f"{commit.name}/{note}")
 
-    def _is_finished(self, commit: Commit) -> bool:
-        return self._folder.has(f"{commit.name}/_SUCCESS")
+    def _latest_places(self, commits: Sequence[Commit]) -> dict[str, int]:
+        """How far each series of labels has come in these commits and in those they replaced."""
+        places: dict[str, int] = {}
+        for commit in commits:
+            if commit.since < commit.number and self._has(commit, _REPLACED_LABELS):
+                places |= json.loads(self._folder.read_note(f"{commit.name}/{_REPLACED_LABELS}"))
+            places.update([_place_in_series(commit.label)])
+        return places
 
     def _retire(self, replaced: Sequence[Commit]) -> None:
         now = time.monotonic()
@@ -155,3 +189,9 @@ class CommitFolder:
             if now - replaced_at >= READER_GRACE_SECONDS:
                 self._written.pop(commit).remove()
                 del self._replaced_at[commit]
+
+
+def _place_in_series(label: str) -> tuple[str, int]:
+    """Only the last of numbered labels needs remembering. Any other is a series of its own."""
+    numbered = _NUMBERED_LABEL.fullmatch(label)
+    return (numbered[1], int(numbered[2])) if numbered else (label, 0)

@@ -42,10 +42,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Apply rows with distinct keys, unless ``label`` was applied before."""
-        written = self.commits.append(rows.sortWithinPartitions(*self._keys), label)
-        live = self.commits.live()
-        if len(live) > MOST_LIVE_COMMITS:
-            self._fold(self._worth_folding(live))
+        listing = self.commits.listing()
+        written = self.commits.append(rows.sortWithinPartitions(*self._keys), label, (), listing)
+        if len(listing.live) + written > MOST_LIVE_COMMITS:
+            self._fold(self._worth_folding(self.commits.live()))
         return written
 
     def read(self) -> DataFrame:

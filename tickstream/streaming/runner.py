@@ -12,9 +12,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickstream.session import cached, on_one_machine, scoped_settings
+from tickstream.session import cached, scoped_settings
 from tickstream.sources.filesystem import Folder
-from tickstream.sources.workspace import work_folder, work_scope
+from tickstream.sources.workspace import require_shared, work_folder, work_scope
 from tickstream.store.commits import CommitFolder
 from tickstream.store.keyed import KeyedTable
 
@@ -35,15 +35,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Hadoop's local file system keeps checksums itself, and its default rename starts a process.
-_LOCAL_CHECKPOINT_DEFAULTS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 @dataclass(frozen=True)
 class Target:
@@ -95,13 +86,8 @@ def start(
     spark: SparkSession, writer: DataStreamWriter, name: str, target: Target
 ) -> StreamingQuery:
     """Start a query. It keeps its own copy of the settings; the session's stay as they are."""
-    defaults = dict(_STATE_DEFAULTS)
-    if Folder(spark, target.checkpoint).is_local:
-        defaults.update(_LOCAL_CHECKPOINT_DEFAULTS)
-    if on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.files.openCostInBytes"] = "256k"
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    require_shared(spark, target.checkpoint)
+    unset = {key: text for key, text in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     if target.drain:
         writer = writer.trigger(availableNow=True)
     elif target.every:
