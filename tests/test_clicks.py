@@ -62,8 +62,19 @@ def test_streamed_sessions_tolerate_disorder_and_forget_what_they_emit(spark, ev
         if end < frontier
     ]
     assert_rows(emitted, expected)
-    assert job.sink.notes()["late"] == 1
-    assert job.sink.held().count() <= sum(second >= frontier for _, second, _ in events) + 3
+    states = [progress.stateOperators[0] for progress in job.query.recentProgress]
+    late_event_and_its_timer = 2
+    assert sum(state.numRowsDroppedByWatermark for state in states) == late_event_and_its_timer
+    assert sum(state.numRowsRemoved for state in states) > 0
+    newest = spark.read.parquet(str(max((tmp_path / "output").iterdir())))
+    assert newest.filter("open_until IS NOT NULL").count() <= 3
+
+
+def test_a_session_ends_although_its_member_sends_nothing_more(spark, tmp_path):
+    views = Inbox(spark, tmp_path / "views", SCHEMAS["page_views"])
+    for batch, expected in (([(1, 0), (2, 15)], []), ([(2, 15.001)], [(1, at(0), 5_000, 1)])):
+        views.deliver([view(*event, False) for event in batch])
+        assert_rows(stream_closing_sessions(views.stream, target_in(tmp_path)).result(), expected)
 
 
 def test_active_members_agree_with_brute_force(spark):

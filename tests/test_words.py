@@ -1,5 +1,6 @@
 """Word counts, sessions and reports. The chat lines are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Inbox, assert_rows, at, frame, target_in
@@ -52,33 +53,42 @@ def test_an_idle_word_starts_a_new_session(chat, tmp_path):
     assert_rows(sessions, [("w", 3, at(0), at(99)), ("w", 1, at(100), at(100))])
 
 
-def test_a_second_split_over_batches_is_reported_once(chat, tmp_path):
-    statement = "SELECT interval_start, count(*) AS words FROM {words} GROUP BY interval_start"
-    for lines in ([(at(0), "a"), (at(1.2), "b c")], [(at(1.7), "d"), (at(2), "e")]):
+def test_windowed_counts_are_published_in_window_order(chat, tmp_path):
+    chat.deliver([(at(time), "b a") for time in (40, 0, 20)])
+    words.stream_windowed_counts(chat.stream, target_in(tmp_path)).result()
+    files = sorted(tmp_path.glob("output/*/*.parquet"))
+    starts = [time for file in files for time in pq.read_table(file)["window_start"].to_pylist()]
+    assert len(starts) == 12 and starts == sorted(starts)
+
+
+def test_a_second_split_over_batches_in_any_order_is_reported_once(chat, tmp_path):
+    statement = "SELECT interval_start, count(*) AS n FROM {words} GROUP BY ALL HAVING n < 4"
+    first = [(at(0), "a"), (at(1.2), "b c"), (at(2), "e"), (at(3), "f")]
+    for lines in (first, [(at(0), None)], [(at(1.7), "b"), (at(3.5), "f f f")]):
         chat.deliver(lines)
         job = word_reports.stream_sql_report(chat.stream, target_in(tmp_path), statement)
         reported = job.result()
-    assert_rows(reported, [(at(0), 1), (at(1), 3)])
-    assert_rows(job.final_result(), [(at(0), 1), (at(1), 3), (at(2), 1)])
+    assert_rows(reported, [(at(0), 1), (at(1), 3), (at(2), 1)])
 
 
-def test_dropped_words_are_totalled_across_restarts(chat, tmp_path):
-    for lines in ([(at(0), "a x"), (at(1), "a a"), (at(2), "y")], [(at(2.5), "y a"), (at(3), "z")]):
+def test_dropped_words_are_totalled_across_restarts_and_disorder(chat, tmp_path, caplog):
+    for lines in ([(at(0), "a x"), (at(2), "y"), (at(3), "z")], [(at(2.5), "y a"), (at(1), "a a")]):
         chat.deliver(lines)
-        job = word_reports.stream_filtered_counts(chat.stream, target_in(tmp_path), ["a"])
-        job.result()
-    assert_rows(job.final_result(), [(at(0), "x", 1, 1), (at(2), "y", 2, 4), (at(3), "z", 1, 4)])
-    assert job.sink.notes()["dropped"] == 4
+        with caplog.at_level("INFO", "tickstream"):
+            job = word_reports.stream_filtered_counts(chat.stream, target_in(tmp_path), ["a"])
+            counts = job.result()
+    assert_rows(counts, [(at(0), "x", 1, 1), (at(2), "y", 2, 4), (at(3), "z", 1, 4)])
+    assert caplog.messages[-1] == "4 excluded words dropped so far"
 
 
 def test_a_word_listed_twice_takes_two_places(spark, chat, tmp_path):
     entries = [("up", 2), ("up", 1), ("down", -3), ("flat", None), (None, 5)]
     scores = frame(spark, "word string, score int", entries)
-    for line in ("up down flat", "up"):
-        chat.deliver([(at(1), line)])
+    for lines in ([(at(1), "up down flat"), (at(5), "later")], [(at(4.9), "up")]):
+        chat.deliver(lines)
         job = word_reports.stream_happiest_words(chat.stream, scores, target_in(tmp_path))
-        job.result()
+        happiest = job.result()
     assert_rows(
-        job.final_result().drop("interval_start"),
+        happiest.drop("interval_start"),
         [(1, "up", 2, 4), (2, "up", 2, 2), (3, "down", 1, -3)],
     )

@@ -23,28 +23,29 @@ POSITIONS_PER_MS = 2_000
 _BLOCK_WIDTH = 10 * SECOND_MS * POSITIONS_PER_MS
 
 
-def session_pieces(views: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """One piece per member, instant and kind of event.
+def session_events(views: DataFrame) -> DataFrame:
+    """The views that count: ``member_id``, ``viewed_at`` and ``start``, their place on the axis."""
+    start = F.unix_micros("viewed_at") * 2 + (F.col("event_type") == CLOSE_EVENT).cast("int")
+    return (
+        views.dropna(subset=["member_id", "viewed_at"])
+        .filter(F.col("event_type").isin(OPEN_EVENT, CLOSE_EVENT))
+        .select("member_id", "viewed_at", start.alias("start"))
+    )
+
+
+def session_pieces(counts: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """One piece for each ``count`` of events with the same ``member_id`` and ``start``.
 
     Of several closes in an instant the first ends the running session. Each of the others,
     counted in ``lone_closes``, is a session of its own.
     """
-    is_close = F.col("event_type") == CLOSE_EVENT
-    instant = F.unix_micros("viewed_at") * 2
-    return (
-        views.dropna(subset=["member_id", "viewed_at"])
-        .filter(F.col("event_type").isin(OPEN_EVENT, CLOSE_EVENT))
-        .groupBy("member_id", (instant + is_close.cast("int")).alias("start"))
-        .agg(F.count("*").alias("copies"))
-        .select(
-            "member_id",
-            "start",
-            _if_close("start", F.col("start"), F.col("start") + gap_ms * POSITIONS_PER_MS).alias(
-                "reach"
-            ),
-            _if_close("start", F.lit(1), F.col("copies")).alias("event_count"),
-            _if_close("start", F.col("copies") - 1, F.lit(0)).alias("lone_closes"),
-        )
+    start, copies = F.col("start"), F.col("count")
+    return counts.select(
+        "member_id",
+        "start",
+        _if_close("start", start, start + gap_ms * POSITIONS_PER_MS).alias("reach"),
+        _if_close("start", F.lit(1), copies).alias("event_count"),
+        _if_close("start", copies - 1, F.lit(0)).alias("lone_closes"),
     )
 
 
@@ -76,7 +77,8 @@ def as_sessions(merged: DataFrame, lone_closes: int | None) -> DataFrame:
 
 def closing_sessions(views: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """All sessions of a click history, numbered from 1 for each member."""
-    merged, lone_closes = merge_pieces(session_pieces(views, gap_ms))
+    counts = session_events(views).groupBy("member_id", "start").count()
+    merged, lone_closes = merge_pieces(session_pieces(counts, gap_ms))
     block = floor_to(F.col("start"), _BLOCK_WIDTH)
     counted = with_running_total(
         merged, ["member_id"], "start", F.col("lone_closes") + 1, block, "sessions_so_far"

@@ -27,20 +27,25 @@ def count_words(texts: DataFrame, column: str) -> DataFrame:
     return texts.select(each_word(one_line)).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def happiest_words(words: DataFrame, scores: DataFrame, places: int = 5) -> DataFrame:
+def count_per_interval(lines: DataFrame, interval: str) -> DataFrame:
+    """The ``occurrences`` of each word per ``interval_start`` of arrival; also for streams."""
+    return (
+        lines.select("arrived_at", each_word())
+        .groupBy(F.window("arrived_at", interval), "word")
+        .agg(F.count("*").alias("occurrences"))
+        .select(F.col("window.start").alias("interval_start"), "word", "occurrences")
+    )
+
+
+def happiest_words(counts: DataFrame, scores: DataFrame, places: int = 5) -> DataFrame:
     """Per ``interval_start``, the words with the greatest score times ``occurrences``.
 
     Each scored entry of the word list competes, so a word listed twice can take two places.
-    Words are counted first, so that a frequent one enters the join once per interval, and only
-    those of its entries are joined that could win a place.
+    Only those of a word's entries are joined that could win a place.
     """
     entries = top_rows_per_group(scores.dropna(), ["word"], [F.desc("score")], places)
-    scored = (
-        words.groupBy("interval_start", "word")
-        .agg(F.count("*").alias("occurrences"))
-        .join(entries.drop("place"), "word")
-        .withColumn("happiness", F.col("score") * F.col("occurrences"))
-    )
+    happiness = F.col("score") * F.col("occurrences")
+    scored = counts.join(entries.drop("place"), "word").withColumn("happiness", happiness)
     ranking = [F.desc("happiness"), F.asc("word")]
     return top_rows_per_group(scored, ["interval_start"], ranking, places).select(
         "interval_start", "place", "word", "occurrences", "happiness"

@@ -12,11 +12,11 @@ from tickstream.functions.times import duration_ms
 from tickstream.operators import clicks, sessions
 from tickstream.settings import DEFAULT_LATENESS
 from tickstream.store.commits import CommitFolder
-from tickstream.streaming.holdback import HoldbackJob, HoldbackSink, Notes
 from tickstream.streaming.runner import (
     RunningJob,
     Target,
     allow_lateness,
+    start_aggregate,
     start_batches,
     start_upserts,
 )
@@ -62,33 +62,44 @@ def stream_closing_sessions(
     target: Target,
     gap_ms: int = sessions.DEFAULT_GAP_MS,
     disorder: str = "10 seconds",
-) -> HoldbackJob:
+) -> RunningJob:
     """Append each member session once it ended more than ``disorder`` before the latest event.
 
-    The state holds the events of the last ``disorder``, among which a late close can still cut,
-    and one row for the earlier part of each open session.
+    A streaming aggregate holds the events per member and instant until the watermark passes them.
+    They thus come out in order, and a crawler's state is spread over all tasks. Each batch chains
+    them into sessions. One that is not over yet is written with ``open_until``, hidden from
+    readers, and continued by the next batch.
     """
-    events = views.select("member_id", "viewed_at", "event_type")
-    return _ClosingSessions(events, target, gap_ms, duration_ms(disorder)).start("sessions")
+    schema = StructType.fromDDL(f"{_SESSION}, open_until long")
+    output = CommitFolder(views.sparkSession, target.output, schema)
+    events = sessions.session_events(views)
 
+    def due_after(delay_ms: int) -> DataFrame:
+        due = F.timestamp_micros(F.unix_micros("viewed_at") + 1_000 * delay_ms + 1)
+        lateness = f"{duration_ms(disorder) + delay_ms} milliseconds"
+        return events.withColumn("due", due).withWatermark("due", lateness)
 
-class _ClosingSessions(HoldbackSink):
-    def __init__(self, views: DataFrame, target: Target, gap_ms: int, disorder_ms: int) -> None:
-        self._gap_ms = gap_ms
-        self._disorder = disorder_ms * sessions.POSITIONS_PER_MS
-        super().__init__(views, target, StructType.fromDDL(_SESSION))
+    # A timer is a row without a member. It ends idle sessions when no event is due.
+    timers = due_after(gap_ms).select("due")
+    waiting = due_after(0).unionByName(timers, allowMissingColumns=True)
+    released = waiting.groupBy("due", "member_id", "start").count()
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return sessions.session_pieces(batch, self._gap_ms)
+    def write(batch: DataFrame, label: str) -> None:
+        listing = output.listing()
+        unfinished = output.scan(listing.live[-1:]).dropna().selectExpr(
+            "member_id",
+            "unix_micros(session_start) * 2 AS start",
+            "open_until AS reach",
+            "event_count",
+            "0L AS lone_closes",
+        )
+        pieces = sessions.session_pieces(batch.dropna(), gap_ms).unionByName(unfinished)
+        passed = batch.agg(F.max(F.unix_micros("due")) * 2).first()[0]
+        rows = sessions.as_sessions(*sessions.merge_pieces(pieces))
+        rows = rows.withColumn("open_until", F.when(F.col("reach") >= passed, F.col("reach")))
+        output.append(rows.select(*schema.names), label, listing=listing)
 
-    def frontier(self, newest: int) -> int:
-        instant = newest - newest % 2
-        return instant - self._disorder
+    def read() -> DataFrame:
+        return output.read().filter(F.col("open_until").isNull()).drop("open_until")
 
-    def settle(self, rows: DataFrame, frontier: int, notes: Notes) -> tuple[DataFrame, DataFrame]:
-        merged, lone_closes = sessions.merge_pieces(rows)
-        is_over = F.col("reach") < frontier
-        finished = sessions.as_sessions(merged.filter(is_over), lone_closes).select(
-            "member_id", "session_start", "duration_ms", "event_count"
-        )
-        return finished, merged.filter(~is_over)
+    return RunningJob(start_aggregate(released, "append", write, "sessions", target), read)

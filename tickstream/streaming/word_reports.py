@@ -1,110 +1,131 @@
-"""Reports on a stream of text lines that are appended once per interval of arrival time.
+"""Reports on a stream of text lines, per interval of arrival time.
 
-An interval is reported when a line of a later one arrives, so none is split or repeated,
-however the batches fall.
+A batch may bring lines of any interval. It revises the reports that it touches, so at any time
+they equal those of one batch over all lines so far.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstream.functions.times import duration_ms, floor_to, utc_date
-from tickstream.operators.ordered import with_running_total
-from tickstream.operators.words import each_word, happiest_words
+from tickstream.functions.times import utc_date
+from tickstream.operators.joins import lookup_join
+from tickstream.operators.ordered import repeat_rows, with_running_total
+from tickstream.operators.words import count_per_interval, happiest_words
 from tickstream.session import empty_frame
-from tickstream.sources.workspace import materialize_and_measure
-from tickstream.streaming.holdback import HoldbackJob, HoldbackSink, Notes
-from tickstream.streaming.runner import Target
+from tickstream.sources.workspace import materialize, materialize_and_measure
+from tickstream.store.commits import COMMIT_COLUMN, CommitFolder
+from tickstream.store.keyed import KeyedTable
+from tickstream.streaming.runner import (
+    RunningJob,
+    Target,
+    allow_lateness,
+    start_batches,
+    start_upserts,
+)
 
 logger = logging.getLogger(__name__)
 
-# Takes the words of complete intervals, and notes that are saved from batch to batch.
-Report = Callable[[DataFrame, Notes], DataFrame]
-
+_KEYS = ["interval_start", "word"]
 _WORDS = "interval_start timestamp, word string"
-_HAPPIEST = "interval_start timestamp, place int, word string, occurrences long, happiness long"
-_FILTERED = "interval_start timestamp, word string, occurrences long, dropped_so_far long"
 
 
 def stream_sql_report(
     lines: DataFrame, target: Target, statement: str, interval: str = "1 second"
-) -> HoldbackJob:
-    """Run ``statement`` over the complete intervals of each batch and collect its results.
+) -> RunningJob:
+    """Run ``statement`` over the intervals that each batch touches, and keep their newest reports.
 
-    It reads them as ``{words}``: a row of ``interval_start`` and ``word`` per occurrence.
+    It reads them whole as ``{words}``, a row of ``interval_start`` and ``word`` per occurrence,
+    and must give ``interval_start`` with each row of its result.
     """
+    spark = lines.sparkSession
+    totals = _word_totals(spark, f"{target.output}/words")
+
+    def report(words: DataFrame, intervals: DataFrame) -> DataFrame:
+        """An interval without results gets a null ``row``, which voids its earlier ones."""
+        results = words.sparkSession.sql(statement, words=words)
+        rows = results.select("interval_start", F.struct("*").alias("row"))
+        return intervals.unionByName(rows, allowMissingColumns=True)
+
+    no_words = empty_frame(spark, StructType.fromDDL(_WORDS))
+    schema = report(no_words, no_words.drop("word")).schema
+    reports = CommitFolder(spark, f"{target.output}/reports", schema)
+
+    def write(batch: DataFrame, label: str) -> None:
+        added = materialize(count_per_interval(batch, interval))
+        totals.upsert(added, label)
+        touched = materialize(added.select("interval_start").distinct())
+        earliest = touched.agg(F.min(F.unix_micros("interval_start"))).first()[0]
+        recent = totals.read().filter(F.col("interval_start") >= F.timestamp_micros(F.lit(earliest)))
+        copies = F.col("occurrences")
+        counts, repeats = materialize_and_measure(
+            lookup_join(recent, touched, ["interval_start"]), F.sum(copies - 1)
+        )
+        words = repeat_rows(counts, copies, "copy_no", repeats).select(*_KEYS)
+        reports.append(report(words, touched), label)
 
-    def report(words: DataFrame, notes: Notes) -> DataFrame:
-        return words.sparkSession.sql(statement, words=words)
+    def read() -> DataFrame:
+        versions = reports.scan(reports.live())
+        newest = versions.groupBy("interval_start").agg(F.max(COMMIT_COLUMN).alias(COMMIT_COLUMN))
+        rows = versions.filter(F.col("row").isNotNull())
+        return lookup_join(rows, materialize(newest), newest.columns).select("row.*")
 
-    schema = report(empty_frame(lines.sparkSession, StructType.fromDDL(_WORDS)), {}).schema
-    return _IntervalReports(lines, target, interval, report, schema).start("word-report")
+    return RunningJob(start_batches(lines, "append", write, "word-report", target), read)
 
 
 def stream_happiest_words(
-    lines: DataFrame, scores: DataFrame, target: Target, interval: str = "5 seconds"
-) -> HoldbackJob:
-    """Report each interval's five happiest words by a list of ``word`` and ``score``."""
-
-    def report(words: DataFrame, notes: Notes) -> DataFrame:
-        return happiest_words(words, scores)
-
-    schema = StructType.fromDDL(_HAPPIEST)
-    return _IntervalReports(lines, target, interval, report, schema).start("happiest-words")
+    lines: DataFrame,
+    scores: DataFrame,
+    target: Target,
+    interval: str = "5 seconds",
+    lateness: str | None = None,
+) -> RunningJob:
+    """Keep each interval's word counts, and read them as its five happiest words.
+
+    ``scores`` lists ``word`` and ``score``. With ``lateness`` old intervals leave the state.
+    """
+    counts = count_per_interval(allow_lateness(lines, "arrived_at", lateness), interval)
+    job = start_upserts(counts, _KEYS, "happiest-words", target)
+    return RunningJob(job.query, lambda: happiest_words(job.read(), scores))
 
 
 def stream_filtered_counts(
     lines: DataFrame, target: Target, excluded: Sequence[str], interval: str = "1 second"
-) -> HoldbackJob:
-    """Count each interval's words except the ``excluded``, with a running total of those.
+) -> RunningJob:
+    """Append each batch's word counts, and read them without the ``excluded`` words.
 
-    The total is saved with the state, as the sink's note ``dropped``, and logged per batch.
+    ``dropped_so_far`` totals those up to the end of each interval. Each batch logs their total.
     """
+    totals = _word_totals(lines.sparkSession, target.output)
     is_excluded = F.col("word").isin(list(excluded))
     dropped = F.sum(F.when(is_excluded, F.col("occurrences")).otherwise(0))
 
-    def report(words: DataFrame, notes: Notes) -> DataFrame:
-        counts, dropped_now = materialize_and_measure(
-            words.groupBy("interval_start", "word").agg(F.count("*").alias("occurrences")), dropped
-        )
-        earlier = notes.get("dropped", 0)
-        notes["dropped"] = earlier + (dropped_now or 0)
-        logger.info("%d excluded words dropped so far", notes["dropped"])
-        totals = with_running_total(
+    def write(batch: DataFrame, label: str) -> None:
+        totals.upsert(count_per_interval(batch, interval), label)
+        so_far = totals.read().filter(is_excluded).agg(dropped).first()[0]
+        logger.info("%d excluded words dropped so far", so_far or 0)
+
+    def read() -> DataFrame:
+        counts = totals.read()
+        running = with_running_total(
             counts.groupBy("interval_start").agg(dropped.alias("dropped")),
             keys=[],
             position="interval_start",
             amount=F.col("dropped"),
             block=utc_date("interval_start"),
-            name="in_batch",
+            name="dropped_so_far",
         )
-        so_far = (F.col("in_batch") + earlier).alias("dropped_so_far")
-        kept = counts.filter(~is_excluded).join(totals, "interval_start")
-        return kept.select(*counts.columns, so_far)
-
-    schema = StructType.fromDDL(_FILTERED)
-    return _IntervalReports(lines, target, interval, report, schema).start("filtered-counts")
-
-
-class _IntervalReports(HoldbackSink):
-    """Holds back the lines of the newest interval, and reports on the words of the others."""
+        so_far = materialize(running.drop("dropped"))
+        return lookup_join(counts.filter(~is_excluded), so_far, ["interval_start"])
 
-    def __init__(
-        self, lines: DataFrame, target: Target, interval: str, report: Report, schema: StructType
-    ) -> None:
-        self._interval_ms = duration_ms(interval)
-        self._report = report
-        super().__init__(lines, target, schema)
+    return RunningJob(start_batches(lines, "append", write, "filtered-counts", target), read)
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        start = floor_to(F.unix_millis("arrived_at"), self._interval_ms)
-        return batch.select(start.alias("start"), "line")
 
-    def settle(self, rows: DataFrame, frontier: int, notes: Notes) -> tuple[DataFrame, None]:
-        words = rows.select(F.timestamp_millis("start").alias("interval_start"), each_word())
-        return self._report(words, notes), None
+def _word_totals(spark: SparkSession, path: str) -> KeyedTable:
+    schema = StructType.fromDDL(f"{_WORDS}, occurrences long")
+    return KeyedTable(spark, path, schema, _KEYS, {"occurrences": F.sum})
