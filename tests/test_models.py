@@ -6,6 +6,7 @@ import pytest
 from tests.support import NAN, assert_rows, at, frame, rows_of, sample_dir, table
 from tickstream.models import classifiers, clusters, ratings
 from tickstream.plans import models
+from tickstream.sources.tables import read_table
 
 VECTORS = "id long, point array<double>, positive boolean"
 
@@ -92,6 +93,15 @@ def test_the_anomaly_forecast_ranks_later_windows_well(spark):
     assert (true[:, None] > false).mean() > 0.7
 
 
+@pytest.mark.parametrize(("examples", "scored"), [(10, [8, 9]), (11, [9, 10])])
+def test_the_forecast_scores_what_follows_the_first_four_fifths(spark, examples, scored):
+    cells = {"symbol": "A", "price_range_pct": "1", "trade_count": "2", "anomaly": "true"}
+    ends = [30_000 * number for number in range(examples + 1)]
+    rows = [{"row_key": f"A#{end}", "window_end_ms": str(end), **cells} for end in ends]
+    forecast = classifiers.next_anomaly_forecast(table(spark, "metric_store", rows))
+    assert_rows(forecast.rows.select("row_key"), [(f"A#{ends[number]}",) for number in scored])
+
+
 def test_only_the_latest_finite_rating_counts(spark):
     rows = [
         (1, 1, "A", 1.0, at(5)),
@@ -116,10 +126,10 @@ def test_factors_recover_a_table_of_low_rank(spark, as_if_huge):
     assert np.allclose(predicted.prediction, predicted.rating, atol=0.1)
 
 
-@pytest.mark.parametrize("symbols_per_pass", [100, 4])
-def test_recommendations_agree_with_brute_force(spark, monkeypatch, symbols_per_pass):
-    monkeypatch.setattr(ratings, "SYMBOLS_PER_PASS", symbols_per_pass)
-    tastes, traits = np.random.default_rng(8).normal(size=(2, 9, 3))
+@pytest.mark.parametrize("block_rows", [100, 2])
+def test_recommendations_agree_with_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(ratings, "BLOCK_ROWS", block_rows)
+    tastes, traits = np.random.default_rng(8).normal(size=(2, 9, 3)).round()
     names = "abcdefghi"
     model = ratings.FactorModel(
         frame(spark, "member_id long, factors array<double>", list(enumerate(tastes.tolist()))),
@@ -128,6 +138,16 @@ def test_recommendations_agree_with_brute_force(spark, monkeypatch, symbols_per_
     expected = [
         (member, place, names[symbol], float(scores[symbol]))
         for member, scores in enumerate(tastes @ traits.T)
-        for place, symbol in enumerate(np.argsort(-scores)[:3], start=1)
+        for place, symbol in enumerate(np.argsort(-scores, kind="stable")[:3], start=1)
     ]
     assert_rows(model.recommend(3), expected)
+
+
+def test_every_rater_gets_ten_assets_that_they_like_more_than_others(spark):
+    data_dir = sample_dir("sf0.01")
+    rated = ratings.latest_ratings(read_table(spark, data_dir, "asset_ratings")).toPandas()
+    found = models.asset_recommendations(spark, data_dir).toPandas().sort_values("place")
+    by_member = found.groupby("member_id")
+    assert by_member.symbol.nunique().to_dict() == dict.fromkeys(rated.member_id, 10)
+    assert by_member.score.is_monotonic_decreasing.all()
+    assert found.merge(rated).rating.mean() > rated.rating.mean()

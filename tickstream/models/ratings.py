@@ -7,10 +7,7 @@ one block, and would need the 64-bit ids renumbered.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +22,10 @@ from tickstream.operators.ordered import top_rows_per_group
 from tickstream.session import ship_code_with_tasks
 from tickstream.sources.workspace import LoopState, materialize
 
-# Symbols whose factors are broadcast at once (about 10 MB); more take further passes.
-SYMBOLS_PER_PASS = 100_000
+# About so many members meet about so many symbols in one matrix of scores (32 MB).
+BLOCK_ROWS = 2_000
 
-# Bounds the score matrix that a task holds (32 MB).
-_SCORES_AT_ONCE = 4_000_000
-
-_RECOMMENDATION = "member_id long, place int, symbol string, score double"
+_SCORE = "member_id long, symbol string, score double"
 
 
 @dataclass(frozen=True)
@@ -51,35 +45,18 @@ class FactorModel:
     def recommend(self, count: int) -> DataFrame:
         """Each member's ``count`` best symbols, with ``place`` and ``score``.
 
-        Members are scored by matrix products inside their tasks, and only the winners become
-        rows. The result is exact for a catalogue of any size.
+        Blocks of members meet blocks of symbols as matrix products, and only each block's
+        winners become rows. The result is exact; ties go to the smaller symbol.
         """
         ship_code_with_tasks()
-        passes = max(math.ceil(self.symbols.count() / SYMBOLS_PER_PASS), 1)
-        share = F.pmod(F.xxhash64("symbol"), F.lit(passes))
-        winners = [
-            self._best_of(self.symbols.filter(share == number), count) for number in range(passes)
-        ]
-        if passes == 1:
-            return winners[0]
-        ranking = [F.desc("score"), F.asc("symbol")]
-        return top_rows_per_group(reduce(DataFrame.union, winners), ["member_id"], ranking, count)
-
-    def _best_of(self, symbols: DataFrame, count: int) -> DataFrame:
-        catalogue = symbols.toArrow().sort_by("symbol")
-        shared = symbols.sparkSession.sparkContext.broadcast(catalogue)
-
-        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not shared.value.num_rows:
-                return
-            names = shared.value["symbol"].combine_chunks()
-            factors = _as_matrix(shared.value["factors"].combine_chunks())
-            step = max(_SCORES_AT_ONCE // len(names), 1)
-            for batch in batches:
-                for offset in range(0, batch.num_rows, step):
-                    yield _top_scores(batch.slice(offset, step), names, factors, count)
-
-        return self.members.mapInArrow(best, _RECOMMENDATION)
+        down, all_down = _blocks(self.members, "member_id")
+        across, all_across = _blocks(self.symbols, "symbol")
+        members = self.members.select("*", down.alias("down"), all_across.alias("across"))
+        symbols = self.symbols.select("*", all_down.alias("down"), across.alias("across"))
+        meetings = members.groupBy("down", "across").cogroup(symbols.groupBy("down", "across"))
+        winners = meetings.applyInArrow(lambda left, right: _top_scores(left, right, count), _SCORE)
+        best = top_rows_per_group(winners, ["member_id"], [F.desc("score"), F.asc("symbol")], count)
+        return best.select("member_id", "place", "symbol", "score")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -161,19 +138,27 @@ def _as_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
-def _top_scores(
-    members: pa.RecordBatch, names: pa.Array, factors: np.ndarray, count: int
-) -> pa.RecordBatch:
-    scores = _as_matrix(members["factors"]) @ factors.T
-    count = min(count, len(names))
-    best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-    in_order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable")
-    best = np.take_along_axis(best, in_order, axis=1)
-    return pa.record_batch(
+def _blocks(rows: DataFrame, key: str) -> tuple[Column, Column]:
+    """The block of a row, and a generator of all blocks."""
+    count = rows.count() // BLOCK_ROWS + 1
+    own = F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+    return own, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _top_scores(members: pa.Table, symbols: pa.Table, count: int) -> pa.Table:
+    symbols = symbols.sort_by("symbol")
+    scores = wins = np.zeros((len(members), len(symbols)))
+    if scores.size:
+        tastes, traits = (_as_matrix(side["factors"].combine_chunks()) for side in (members, symbols))
+        scores, count = tastes @ traits.T, min(count, len(symbols))
+        least = np.partition(scores, -count, axis=1)[:, [-count]]
+        better, tied = scores > least, scores == least
+        wins = better | (tied & (tied.cumsum(axis=1) <= count - better.sum(axis=1, keepdims=True)))
+    member, symbol = np.nonzero(wins)
+    return pa.table(
         {
-            "member_id": np.repeat(members["member_id"].to_numpy(), count),
-            "place": np.tile(np.arange(1, count + 1, dtype=np.int32), members.num_rows),
-            "symbol": names.take(best.ravel()),
-            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            "member_id": members["member_id"].take(member),
+            "symbol": symbols["symbol"].take(symbol),
+            "score": scores[member, symbol],
         }
     )
