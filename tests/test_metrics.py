@@ -1,6 +1,8 @@
 """Window metrics and the market analyses built on typed trades."""
 
+import math
 import random
+import re
 
 import pytest
 
@@ -95,6 +97,22 @@ def test_candles_break_ties_by_log_address_and_skip_bad_quantities(spark):
     )
 
 
+def test_candles_reduce_trades_by_hashing_and_order_partitions_before_offsets(spark):
+    addresses = [(0, 2**62, 1), (0, 2**62 + 1, 2), (1, -5, 3)]
+    rows = [(offset, part, at(0), None, message(price=price)) for part, offset, price in addresses]
+    found = market.candles(valid_trades(table(spark, "trade_log", rows)))
+    assert_rows(found.select("open_price", "close_price"), [(1.0, 3.0)])
+    assert re.findall(r"\(\d+\) (\w*Aggregate|Sort)", physical_plan(found))[0] == "HashAggregate"
+
+
+def test_falls_and_returns_run_on_across_stretches(spark):
+    prices = {0: 50, 0.001: 100, 9: 0, 10: 80, 40_000: 25, 10**9: 200}
+    trades = [message(time, price=price) for time, price in prices.items()] + [message(0, "B")]
+    volatility = 100 * math.hypot(*map(math.log, (2, 0.8, 25 / 80, 8)))
+    expected = [("AAA", 5, volatility, 75.0), ("B", 1, 0.0, 0.0)]
+    assert_rows(market.risk_profiles(trades_of(spark, trades)), expected)
+
+
 def test_exactly_one_gap_continues_a_burst(spark):
     trades = trades_of(spark, [message(time) for time in (0, 10, 15, 25, 35.001)])
     assert_rows(
@@ -103,7 +121,7 @@ def test_exactly_one_gap_continues_a_burst(spark):
     )
 
 
-def test_a_trade_meets_the_last_window_that_had_ended_however_old(spark):
+def test_a_trade_meets_the_last_window_that_had_ended_however_old(spark, as_if_huge):
     trades = [message(0, price=10), message(10, price=20), message(90_000, price=30)]
     trades += [message(0, "FREE", 0), message(10, "FREE", 1)]
     compared = market.against_moving_average(trades_of(spark, trades))

@@ -12,9 +12,8 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# The years 1 to 9999, which every client can represent, in epoch milliseconds.
-FIRST_MS = -62_135_596_800_000
-LAST_MS = 253_402_300_799_999
+# A timestamp counts microseconds in 64 bits. This leaves it room for windows and time zones.
+_FARTHEST_MS = 9 * 10**15
 
 _UNIT_MS = {
     "millisecond": 1,
@@ -41,14 +40,9 @@ def floor_to(number: Column, step: int) -> Column:
     return number - F.pmod(number, F.lit(step))
 
 
-def is_epoch_ms(epoch_ms: Column) -> Column:
-    """Whether the number is a time in the years 1 to 9999."""
-    return epoch_ms.between(FIRST_MS, LAST_MS)
-
-
 def from_epoch_ms(epoch_ms: Column) -> Column:
-    """A timestamp from untrusted epoch milliseconds: null, not an error, if out of range."""
-    return F.when(is_epoch_ms(epoch_ms), F.timestamp_millis(epoch_ms))
+    """A timestamp from untrusted epoch milliseconds: null, not an error, if none can hold them."""
+    return F.when(epoch_ms.between(-_FARTHEST_MS, _FARTHEST_MS), F.timestamp_millis(epoch_ms))
 
 
 def period_start(time: Column | str, length_ms: int) -> Column:

@@ -10,9 +10,6 @@ from tickstream.sources.assets import without_header
 
 ASSET_CELLS = ("asset_name", "risk_tier")
 
-# A subscription is a single text, so the list behind it has to be of a size that fits one.
-MOST_SUBSCRIBED_SYMBOLS = 1_000_000
-
 
 def asset_details(listings: DataFrame) -> DataFrame:
     """One row per listed symbol, with the last non-empty name and the last non-empty tier."""
@@ -47,12 +44,9 @@ def feed_symbols(lines: DataFrame) -> DataFrame:
 
 def subscription(symbols: DataFrame) -> DataFrame:
     """One row: ``symbol_count`` and ``streams``, the feed's combined stream names in file order."""
-    count = symbols.count()
-    if count == 0:
+    if symbols.isEmpty():
         raise ValueError("the asset list holds no symbol to subscribe to")
-    if count > MOST_SUBSCRIBED_SYMBOLS:
-        raise ValueError(f"{count} symbols are too many for one subscription")
-    streams = symbols.withColumn("stream", F.concat(_lower_case("symbol"), F.lit("@trade")))
+    streams = symbols.withColumn("stream", F.concat(F.lower("symbol"), F.lit("@trade")))
     in_file_order = F.sort_array(F.collect_list(F.struct("line_no", "stream")))
     return streams.agg(
         F.count("*").alias("symbol_count"),
@@ -79,8 +73,3 @@ def coverage(trades: DataFrame, listings: DataFrame) -> DataFrame:
             .otherwise("covered"),
         )
     )
-
-
-def _lower_case(name: str) -> Column:
-    """Lower case without locale rules. Spark's ``lower`` first spends seconds on case tables."""
-    return F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), name)

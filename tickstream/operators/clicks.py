@@ -75,11 +75,15 @@ def active_members(
     masks = (
         spans.withColumn("base", F.explode(bases))
         .groupBy("member_id", "base")
-        .agg(F.bit_or(_bits_between(first - base, last - base)).alias("mask"))
+        .agg(
+            F.bit_or(_bits_between(first - base, last - base)).alias("mask"),
+            F.greatest(F.min(first - base), F.lit(0)).cast("int").alias("lowest"),
+            F.least(F.max(last - base), F.lit(_MASK_BITS - 1)).cast("int").alias("highest"),
+        )
     )
     start_ms = (base + F.col("bit")) * step
     return (
-        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        masks.withColumn("bit", F.explode(F.sequence("lowest", "highest")))
         .filter(F.getbit("mask", "bit") == 1)
         .groupBy(
             F.timestamp_millis(start_ms).alias("window_start"),

@@ -16,15 +16,14 @@ PRICE_MEASURES = ("avg_price", "min_price", "max_price")
 
 def long_prices(stored: DataFrame) -> DataFrame:
     """One row per stored window and readable price cell, named in ``measure``."""
-    typed = stored.select(
+    typed = _with_window_end(stored).select(
         "row_key",
         "symbol",
         from_epoch_ms(cell_integer("window_end_ms")).alias("event_time"),
         *[cell_number(name).alias(name) for name in PRICE_MEASURES],
     )
     return (
-        typed.filter(F.col("event_time").isNotNull())
-        .unpivot(["row_key", "symbol", "event_time"], list(PRICE_MEASURES), "measure", "price")
+        typed.unpivot(["row_key", "symbol", "event_time"], list(PRICE_MEASURES), "measure", "price")
         .filter(F.col("price").isNotNull())
         .select("row_key", "measure", "symbol", "event_time", "price")
     )
@@ -53,10 +52,11 @@ def hourly_movers(points: DataFrame, count: int = 5) -> DataFrame:
 
 def daily_means(stored: DataFrame) -> DataFrame:
     """Mean price range and trade count per symbol and UTC day, each over its readable cells."""
-    dated = stored.withColumn("window_date", utc_date(from_epoch_ms(cell_integer("window_end_ms"))))
+    day = utc_date(from_epoch_ms(cell_integer("window_end_ms")))
     return (
-        dated.filter(F.col("symbol").isNotNull() & F.col("window_date").isNotNull())
-        .groupBy("symbol", "window_date")
+        _with_window_end(stored)
+        .filter(F.col("symbol").isNotNull())
+        .groupBy("symbol", day.alias("window_date"))
         .agg(
             F.count("*").alias("window_count"),
             F.avg(cell_finite("price_range_pct")).alias("avg_range_pct"),
@@ -75,3 +75,7 @@ def range_quantiles(
         F.count_if(F.col("range_pct") > threshold_pct).alias("above_threshold"),
         *quantile_columns(F.col("range_pct"), "pct", rank_error=0.001),
     )
+
+
+def _with_window_end(stored: DataFrame) -> DataFrame:
+    return stored.filter(cell_integer("window_end_ms").isNotNull())

@@ -25,14 +25,18 @@ _LANES_PER_PARTITION = 4
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` with ``lookup``, keeping matches (inner) or all (left).
 
     A lookup of checked small size is broadcast and ``rows`` is not shuffled. Beyond that size
-    ``rows`` is read once more, to salt its hot keys. Materialize a computed lookup first: the
-    optimizer overestimates the size of an aggregate. A stream cannot be searched for hot keys,
-    so join a skewed one batch by batch.
+    ``rows`` is read once more to salt its hot keys, unless ``counts`` has each key's ``count``.
+    Materialize a computed lookup first: the optimizer overestimates the size of an aggregate. A
+    stream cannot be searched for hot keys, so join a skewed one batch by batch.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is inner or left, not {how}")
@@ -40,7 +44,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return rows.join(lookup, list(keys), how)
-    lanes = Lanes(rows, keys)
+    lanes = Lanes(rows, keys, counts=counts)
     return SaltedRows(lanes.deal(rows), lanes).join(lookup, how)
 
 
@@ -83,9 +87,18 @@ class Lanes:
     there is no salt column and joins are plain.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_lane") -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        column: str = "_lane",
+        counts: DataFrame | None = None,
+    ) -> None:
         spark = rows.sparkSession
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        if counts is None:
+            counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        else:
+            counts = counts.withColumnRenamed("count", "_rows")
         shares = _LANES_PER_PARTITION * shuffle_partitions(spark)
         fair_share = counts.agg(F.sum("_rows") / shares).scalar()
         lanes = F.ceil(F.col("_rows") / F.greatest(fair_share, F.lit(FEWEST_ROWS_PER_LANE)))

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.quantiles import quantile_columns
-from tickstream.functions.times import HOUR_MS, duration_ms, period_start
-from tickstream.operators.ordered import with_previous
+from tickstream.functions.times import HOUR_MS, duration_ms, floor_to, period_start
+from tickstream.operators.ordered import with_previous, with_running_total
 from tickstream.operators.trades import TRADE_IDENTITY
 from tickstream.settings import DEFAULT_LATENESS
 from tickstream.sources.workspace import materialize
 
 _OFFSETS_PER_BLOCK = 1 << 16
 
+# Stands in for a delay that overflows 64 bits.
+_LONGEST_DELAY = 2**63 - 1
+
 _STRETCH = "log_partition long, first long, first_at timestamp, last long, last_at timestamp"
 
 
@@ -59,9 +62,15 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     )
 
 
+def with_key_position(log: DataFrame) -> DataFrame:
+    """Add ``key_position``, which numbers each key's records from 1 in the order of the log."""
+    block = floor_to(F.col("log_offset"), _OFFSETS_PER_BLOCK)
+    return with_running_total(log, ["record_key"], "log_offset", F.lit(1), block, "key_position")
+
+
 def delay_quantiles(trades: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Per UTC hour of arrival: how many trades exceed ``lateness``, and estimated delays."""
-    delay = F.unix_millis("logged_at") - F.col("event_ms")
+    delay = F.coalesce(F.try_subtract(F.unix_millis("logged_at"), "event_ms"), F.lit(_LONGEST_DELAY))
     return trades.groupBy(period_start("logged_at", HOUR_MS).alias("hour_start")).agg(
         F.count("*").alias("trade_count"),
         F.count_if(delay > duration_ms(lateness)).alias("late_count"),

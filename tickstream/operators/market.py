@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import is_finite
@@ -21,24 +21,39 @@ _SKETCH_BITS = 14
 # Differences below this share of the mean are floating-point noise.
 _NOISE = 1e-9
 
+# Stretches of trades are joined within about 4 seconds, then 9 hours, then 17 years, then all.
+_STRETCH_BITS = (12, 25, 39)
+
 
 def candles(trades: DataFrame) -> DataFrame:
     """One-minute candles with volume and volume-weighted price.
 
     Trades in the same millisecond are ordered by their log address. Only finite, positive
-    quantities count towards the volume.
+    quantities count towards the volume. Within a log partition the order is a single number, so
+    the trades are reduced by hashing, and only a row per partition and minute is sorted.
     """
-    order = F.struct("event_ms", *LOG_ADDRESS)
+    order = F.expr(f"pmod(event_ms, {MINUTE_MS}) * {2**64}BD + coalesce(log_offset, 0)")
     qty = F.when(is_finite(F.col("qty")) & (F.col("qty") > 0), F.col("qty"))
     minute = period_start("event_time", MINUTE_MS).alias("minute_start")
-    return trades.groupBy("symbol", minute).agg(
+    parts = trades.groupBy("symbol", minute, "log_partition").agg(
+        F.min("event_ms").alias("first_ms"),
+        F.max("event_ms").alias("last_ms"),
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.max_by("price", order).alias("close_price"),
         F.count("*").alias("trade_count"),
-        F.coalesce(F.sum(qty), F.lit(0.0)).alias("volume"),
-        (F.sum(F.col("price") * qty) / F.sum(qty)).alias("weighted_price"),
+        F.sum(qty).alias("volume"),
+        F.sum(F.col("price") * qty).alias("turnover"),
+    )
+    return parts.groupBy("symbol", "minute_start").agg(
+        F.min_by("open_price", F.struct("first_ms", "log_partition")).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", F.struct("last_ms", "log_partition")).alias("close_price"),
+        F.sum("trade_count").alias("trade_count"),
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
+        (F.sum("turnover") / F.sum("volume")).alias("weighted_price"),
     )
 
 
@@ -48,7 +63,7 @@ def bursts(trades: DataFrame, gap_ms: int = 10 * SECOND_MS) -> DataFrame:
     Trades within one gap-long slot always share a burst, so each slot is reduced to one row
     before anything is put in order.
     """
-    slots = trades.groupBy("symbol", floor_to(F.col("event_ms"), gap_ms)).agg(
+    slots = _timed(trades).groupBy("symbol", floor_to(F.col("event_ms"), gap_ms)).agg(
         F.min("event_ms").alias("start"),
         (F.max("event_ms") + gap_ms + 1).alias("reach"),
         F.count("*").alias("trade_count"),
@@ -68,26 +83,27 @@ def against_moving_average(trades: DataFrame, rule: WindowRule = DEFAULT_RULE) -
     """Each trade with the mean of its symbol's latest window that had ended by then.
 
     This as-of join becomes an equality join: the first window to end after a trade holds that
-    trade, so it exists, and the window wanted is its predecessor.
+    trade, so it exists, and the window wanted is its predecessor. The windows and the hot keys of
+    the join both follow from one total per symbol and slide.
     """
     if rule.duration_ms % rule.slide_ms:
         raise ValueError("the window must last a whole number of slides")
-    trades = materialize(trades.select(*LOG_ADDRESS, "symbol", "event_ms", "price")).withColumns(
-        {
-            "event_time": F.timestamp_millis("event_ms"),
-            "end_ms": floor_to(F.col("event_ms"), rule.slide_ms) + rule.slide_ms,
-        }
-    )
+    slot_end = floor_to(F.unix_millis("event_time"), rule.slide_ms) + rule.slide_ms
+    trades = trades.withColumn("end_ms", slot_end)
+    totals = F.sum("price").alias("total"), F.count("*").alias("count")
+    slots = materialize(trades.groupBy("symbol", "end_ms").agg(*totals))
+    ends = F.array(*[F.col("end_ms") + ms for ms in range(0, rule.duration_ms, rule.slide_ms)])
     windows = (
-        trades.groupBy("symbol", F.window("event_time", rule.duration, rule.slide))
-        .agg(F.avg("price").alias("moving_avg"))
-        .select("symbol", F.unix_millis("window.end").alias("end_ms"), "moving_avg")
+        slots.dropna(subset=["end_ms"])
+        .withColumn("end_ms", F.explode(ends))
+        .groupBy("symbol", "end_ms")
+        .agg((F.sum("total") / F.sum("count")).alias("moving_avg"))
     )
     linked = with_previous(
         windows, ["symbol"], "end_ms", ["moving_avg"], WINDOWS_PER_BLOCK * rule.slide_ms
     )
     predecessors = materialize(linked.select("symbol", "end_ms", "previous"))
-    return lookup_join(trades, predecessors, ["symbol", "end_ms"], "left").select(
+    return lookup_join(trades, predecessors, ["symbol", "end_ms"], "left", slots).select(
         *LOG_ADDRESS,
         "symbol",
         "event_time",
@@ -115,6 +131,7 @@ def merge_series(prices: DataFrame, trades: DataFrame, slot_ms: int = 10 * SECON
     ``prices`` has one ``avg_price`` per ``symbol`` and ``event_time``. A trade belongs to the
     first slot end after it. A time that only one side has keeps null on the other.
     """
+    prices, trades = _timed(prices), _timed(trades)
     stored = prices.select("symbol", F.unix_millis("event_time").alias("end_ms"), "avg_price")
     slot_end = (floor_to(F.col("event_ms"), slot_ms) + slot_ms).alias("end_ms")
     traded = trades.groupBy("symbol", slot_end).agg(F.count("*").alias("trade_count"))
@@ -139,22 +156,67 @@ def active_symbol_estimates(trades: DataFrame) -> DataFrame:
         F.count("*").alias("trades"),
         F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_BITS).alias("symbols"),
     )
+    grain = F.element_at(F.lit(["minute", "hour", "all"]), F.bit_count(F.grouping_id()) + 1)
     periods = (
         minutes.withColumn("hour", period_start("minute", HOUR_MS))
         .rollup("hour", "minute")
         .agg(
+            grain.alias("grain"),
             F.sum("trades").alias("trade_count"),
             F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("symbol_count"),
         )
     )
-    grain = (
-        F.when(F.col("minute").isNotNull(), "minute")
-        .when(F.col("hour").isNotNull(), "hour")
-        .otherwise("all")
+    start = F.coalesce("minute", "hour").alias("period_start")
+    return periods.select("grain", start, "trade_count", "symbol_count")
+
+
+def risk_profiles(trades: DataFrame) -> DataFrame:
+    """Per symbol, over its finite, positive prices: realised volatility and the worst fall.
+
+    A stretch of trades has a summary from which that of a longer stretch follows. Stretches are
+    joined in rounds of growing length, so no task orders a busy symbol's whole history.
+    """
+    stretches = trades.filter(is_finite(F.col("price")) & (F.col("price") > 0)).select(
+        "symbol",
+        "event_ms",
+        *LOG_ADDRESS,
+        *[F.col("price").alias(name) for name in ("first", "last", "high", "low")],
+        F.lit(1).alias("trade_count"),
+        F.lit(0.0).alias("squares"),
+        F.lit(0.0).alias("fall"),
     )
-    return periods.select(
-        grain.alias("grain"),
-        F.coalesce("minute", "hour").alias("period_start"),
+    for block in [*(F.shiftright("event_ms", bits) for bits in _STRETCH_BITS), F.lit(0)]:
+        stretches = _join_stretches(stretches.withColumn("block", block))
+    return stretches.select(
+        "symbol",
         "trade_count",
-        "symbol_count",
+        (F.sqrt("squares") * 100).alias("volatility_pct"),
+        (F.col("fall") * 100).alias("max_drawdown_pct"),
+    )
+
+
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    """One summary per symbol and ``block``, with the returns and falls between its stretches."""
+    address = [name for name in LOG_ADDRESS if name in stretches.columns]
+    order = Window.partitionBy("symbol", "block").orderBy("event_ms", *address)
+    linked = stretches.withColumns(
+        {
+            "place": F.row_number().over(order),
+            "step": F.log(F.col("first") / F.lag("last").over(order)),
+            "peak": F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+        }
+    )
+    return linked.groupBy("symbol", "block").agg(
+        F.min("event_ms").alias("event_ms"),
+        F.min_by("first", "place").alias("first"),
+        F.max_by("last", "place").alias("last"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("trade_count").alias("trade_count"),
+        F.expr("sum(squares + coalesce(step * step, 0))").alias("squares"),
+        F.expr("max(greatest(fall, (peak - low) / peak))").alias("fall"),
     )
+
+
+def _timed(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("event_time").isNotNull())

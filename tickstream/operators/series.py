@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import nan_as_null
 
-# A wider table is of no use to a chart, and its plan alone would be a burden.
-MOST_WIDE_COLUMNS = 10_000
-
 
 def within_horizon(points: DataFrame, seconds: int, now: datetime | None = None) -> DataFrame:
     """The points at most ``seconds`` older than ``now``, by default than the latest point."""
@@ -43,14 +40,13 @@ def price_changes(points: DataFrame) -> DataFrame:
 def side_by_side(series: DataFrame, value: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """One row per time in ``series``, and a column of ``value`` for each of ``symbols``.
 
-    Without a watch list every symbol gets a column. Columns are named in lower case; symbols
-    that would then share a name are told apart by ``_2``, ``_3`` and so on.
+    Without a watch list every symbol gets a column, within Spark's ``spark.sql.pivotMaxValues``.
+    Columns are named in lower case; symbols that would then share a name are told apart by
+    ``_2``, ``_3`` and so on.
     """
-    symbols = _all_symbols(series) if symbols is None else list(dict.fromkeys(symbols))
-    if not symbols:
-        return series.select("event_time").distinct()
-    wide = series.groupBy("event_time").pivot("symbol", symbols).agg(F.max(value))
-    return wide.toDF(*_distinct_names(["event_time", *symbols]))
+    watched = None if symbols is None else list(dict.fromkeys(symbols))
+    wide = series.groupBy("event_time").pivot("symbol", watched).agg(F.max(value))
+    return wide.toDF(*_distinct_names(wide.columns))
 
 
 def _per_symbol_and_time(points: DataFrame) -> DataFrame:
@@ -61,13 +57,6 @@ def _per_symbol_and_time(points: DataFrame) -> DataFrame:
     )
 
 
-def _all_symbols(series: DataFrame) -> list[str]:
-    found = series.select("symbol").distinct().orderBy("symbol").take(MOST_WIDE_COLUMNS + 1)
-    if len(found) > MOST_WIDE_COLUMNS:
-        raise ValueError(f"over {MOST_WIDE_COLUMNS} symbols cannot be columns; give a watch list")
-    return [row.symbol for row in found]
-
-
 def _distinct_names(wanted: Sequence[str]) -> list[str]:
     names: dict[str, None] = {}
     for text in wanted:

@@ -57,7 +57,7 @@ def with_default_symbol(rows: DataFrame) -> DataFrame:
 
 def is_point() -> Column:
     """Whether a display row can be charted: it has a time and a price."""
-    return F.col("event_time").isNotNull() & F.col("avg_price").isNotNull()
+    return F.col("window_end_ms").isNotNull() & F.col("avg_price").isNotNull()
 
 
 def symbol_points(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.times import FIRST_MS, LAST_MS
+from tickstream.functions.times import from_epoch_ms
 from tickstream.operators.messages import TRADE_EVENT, with_message_fields
 
 VALID = "valid"
@@ -21,7 +21,7 @@ _RULES = {
     "not_trade": f"event_type = '{TRADE_EVENT}'",
     "no_symbol": "symbol IS NOT NULL",
     "bad_price": "price >= 0",
-    "bad_time": f"event_ms BETWEEN {FIRST_MS} AND {LAST_MS}",
+    "bad_time": "event_ms IS NOT NULL",
 }
 
 
@@ -29,7 +29,8 @@ def valid_trades(log: DataFrame) -> DataFrame:
     """The records whose ``record_value`` is a valid trade; the others are dropped silently.
 
     The message is replaced by ``TRADE_FIELDS`` and ``event_time``; other columns of the log
-    stay. NaN and infinite prices are valid.
+    stay. NaN and infinite prices are valid. So is a time that no timestamp can hold: such a trade
+    has a null ``event_time`` and lies in no window.
     """
     return _trades_that_pass(log, *_RULES.values())
 
@@ -55,6 +56,6 @@ def _trades_that_pass(log: DataFrame, *rules: str) -> DataFrame:
         .select(
             *[name for name in log.columns if name != "record_value"],
             *TRADE_FIELDS,
-            F.timestamp_millis("event_ms").alias("event_time"),
+            from_epoch_ms(F.col("event_ms")).alias("event_time"),
         )
     )

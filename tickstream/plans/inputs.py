@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickstream.functions.times import HOUR_MS, floor_to
 from tickstream.operators import serving
 from tickstream.operators.assets import asset_details
 from tickstream.operators.trades import finite_trades, valid_trades
 from tickstream.settings import Settings
 from tickstream.sources.assets import parse_asset_lines, write_lines
 from tickstream.sources.tables import read_table, table_path
-from tickstream.sources.workspace import work_folder
+from tickstream.sources.workspace import materialize, work_folder
+from tickstream.streaming.replay import Replay
 
 
 def trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade log, ready to be parsed on all cores."""
-    return read_table(spark, data_dir, "trade_log", spread=True)
+    return read_table(spark, data_dir, "trade_log")
 
 
 def logged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +29,24 @@ def priced_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite_trades(trade_log(spark, data_dir))
 
 
+def hourly_frames(spark: SparkSession, data_dir: str) -> Replay:
+    """The feed in a slice per hour of arrival, numbered by the hour's start in milliseconds."""
+    frames = read_table(spark, data_dir, "feed_frames")
+    return Replay(frames, floor_to(F.unix_millis("arrived_at"), HOUR_MS))
+
+
+def new_log(spark: SparkSession) -> str:
+    """The path for a new trade log."""
+    return work_folder(spark, "trade-log").path
+
+
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_asset_lines(read_table(spark, data_dir, "asset_lines"))
 
 
 def details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Asset name and risk tier per symbol."""
-    return asset_details(listings(spark, data_dir))
+    """Asset name and risk tier per symbol, saved so that joins know their true size."""
+    return materialize(asset_details(listings(spark, data_dir)))
 
 
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:

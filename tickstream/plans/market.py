@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import is_finite
 from tickstream.operators import market, series
-from tickstream.plans.inputs import logged_trades, priced_trades, stored_points
+from tickstream.operators.assets import with_assets
+from tickstream.plans.inputs import details, logged_trades, priced_trades, stored_points
 
 
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,10 @@ def ordered_series_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different symbols trade per minute, per hour and overall."""
     return market.active_symbol_estimates(logged_trades(spark, data_dir))
+
+
+def symbol_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's realised volatility and worst fall, beside its listed risk tier."""
+    profiles = market.risk_profiles(logged_trades(spark, data_dir))
+    listed = with_assets(profiles, details(spark, data_dir))
+    return listed.select("symbol", "risk_tier", *profiles.columns[1:])

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries of ``market``."""
 
-from tickstream.plans.inputs_sql import FINITE_TRADES, POINTS, TRADES, windows
+from tickstream.plans.inputs_sql import DETAILS, FINITE_TRADES, POINTS, TRADES, windows
 
 PRICE_CANDLES = f"""
 SELECT symbol, date_trunc('minute', event_time) AS minute_start,
@@ -57,3 +57,17 @@ FULL JOIN (
     FROM {TRADES} GROUP BY ALL
 ) USING (symbol, slot_end)
 """
+
+SYMBOL_RISK_PROFILE = f"""
+SELECT symbol, risk_tier, count(*) AS trade_count,
+       100 * sqrt(coalesce(sum(step * step), 0)) AS volatility_pct,
+       max((peak - price) / peak * 100) AS max_drawdown_pct
+FROM (
+    SELECT *, ln(price / lag(price) OVER so_far) AS step, max(price) OVER so_far AS peak
+    FROM {FINITE_TRADES}
+    WHERE price > 0
+    WINDOW so_far AS (PARTITION BY symbol ORDER BY event_ms, log_partition, log_offset)
+)
+LEFT JOIN {DETAILS} USING (symbol)
+GROUP BY ALL
+"""

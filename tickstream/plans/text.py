@@ -25,7 +25,7 @@ _TOTALS_REPORT = """
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences of every word in the documents."""
-    return count_words(read_table(spark, data_dir, "documents", spread=True), "text")
+    return count_words(read_table(spark, data_dir, "documents"), "text")
 
 
 def sort_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_happiest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five happiest words of every five seconds of the chat stream."""
     scores = read_table(spark, data_dir, "word_scores")
     target = Target.fresh(spark, "happiest-words")
-    return word_reports.stream_happiest_words(_chat(spark, data_dir), scores, target).final_result()
+    return word_reports.stream_happiest_words(_chat(spark, data_dir), scores, target).result()
 
 
 def stream_interval_word_report(
@@ -76,7 +76,7 @@ def stream_interval_word_report(
 ) -> DataFrame:
     """A SQL report over each second of the chat stream; by default its word totals."""
     target = Target.fresh(spark, "word-report")
-    return word_reports.stream_sql_report(_chat(spark, data_dir), target, statement).final_result()
+    return word_reports.stream_sql_report(_chat(spark, data_dir), target, statement).result()
 
 
 def recoverable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def recoverable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.release()
         job = word_reports.stream_filtered_counts(replay.stream, target, EXCLUDED_WORDS)
         job.query.awaitTermination()
-    return job.final_result()
+    return job.result()
 
 
 def _chat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstream.session import estimated_bytes
 from tickstream.sources.filesystem import Folder
 
 SCHEMAS = {
@@ -46,25 +45,13 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# By default Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table.
-
-    ``spread`` is for costly work per row, such as parsing: a table too small to give each core
-    a split is then dealt out by its first column, an id. Larger tables are never shuffled.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,9 +59,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a folder of Parquet files, or a single file."""
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream a Parquet file or folder. ``batch_bytes`` spreads a backlog over several batches."""
     if Folder(spark, path).is_file:
         # The file source refuses a path to a single file, but accepts a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).parquet(path)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
