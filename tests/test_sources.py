@@ -6,9 +6,11 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, physical_plan, table
 from tickstream.plans.analyst import ratings_per_member
+from tickstream.plans.exports import database_round_trip
 from tickstream.settings import Settings
 from tickstream.sources import formats, warehouse, workspace
 from tickstream.sources.database import embedded_database
@@ -58,6 +60,15 @@ def test_orc_files_answer_sql_in_place(spark, texts, tmp_path):
     assert_rows(spark.sql(f"SELECT * FROM {formats.file_table('orc', f'{tmp_path}/orc')}"), texts)
 
 
+def test_orc_files_have_bloom_filters_on_their_keys(spark, texts, tmp_path):
+    formats.write_orc_for_lookups(texts.coalesce(1), f"{tmp_path}/orc", ["text"])
+    files = getattr(spark._jvm, "org.apache.orc.OrcFile")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(*tmp_path.glob("orc/*.orc")))
+    reader = files.createReader(path, files.readerOptions(spark._jsc.hadoopConfiguration()))
+    streams = reader.rows().readStripeFooter(reader.getStripes()[0]).getStreamsList()
+    assert {s.getColumn() for s in streams if "BLOOM" in s.getKind().name()} == {2}
+
+
 def test_generations_are_read_as_one_table(spark, tmp_path):
     frame(spark, "id long, old string", [(1, "a")]).write.parquet(f"{tmp_path}/generation=1")
     frame(spark, "id long, new string", [(2, "b")]).write.parquet(f"{tmp_path}/generation=2")
@@ -118,6 +129,18 @@ def test_the_database_returns_exactly_the_flagged_rows(spark):
         assert_rows(flagged, [("a ", " Æ ", 2**60, None), ("b", None, None, 7)])
 
 
+def test_the_round_trip_uses_the_database_that_the_environment_names(spark, tmp_path, monkeypatch):
+    rows = [{"row_key": str(n), "window_end_ms": str(n**9), "anomaly": "true"} for n in range(40)]
+    table(spark, "metric_store", rows).coalesce(1).write.parquet(f"{tmp_path}/metric_store.parquet")
+    with embedded_database(spark, "chosen") as database:
+        monkeypatch.setenv("DATABASE_URL", database.url)
+        monkeypatch.setenv("DATABASE_TABLE", database.table)
+        monkeypatch.setenv("DATABASE_MODE", "overwrite")
+        assert [database_round_trip(spark, str(tmp_path)).count() for _ in "12"] == [40, 40]
+        by_connection = database.flagged_rows(spark).groupBy(F.spark_partition_id()).count()
+        assert_rows(by_connection.select("count"), [(5,)] * 8)
+
+
 def test_kafka_messages_become_log_records(spark):
     log = open_trade_log(Settings(kafka_servers="broker.test:9092", kafka_topic="t"))
     assert log.read_options["subscribe"] == log.write_options["topic"] == "t"
@@ -142,3 +165,10 @@ def test_intermediate_tables_lie_in_the_shared_folder_for_their_scope(spark):
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert file.exists()
     assert not file.exists()
+
+
+def test_a_cluster_refuses_relative_local_paths(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "on_one_machine", lambda session: False)
+    workspace.require_shared(spark, "/mounted/checkpoints")
+    with pytest.raises(ValueError, match="local to each machine"):
+        workspace.require_shared(spark, "checkpoints")

@@ -78,7 +78,7 @@ def _alerts(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def _puts(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Apply a stream of sparse writes to a copy of the metric table."""
-    puts = stream_parquet(spark, args.source, SCHEMAS["metric_puts"])
+    puts = stream_parquet(spark, args.source, SCHEMAS["metric_puts"], settings.batch_bytes)
     target = Target(args.output, settings.checkpoint("puts"), args.drain)
     await_all(stream_puts(puts, MetricTable(spark, settings.metric_table).read(), target))
 
@@ -92,7 +92,7 @@ def _words(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def _clicks(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Keep a counter or the member sessions of the click stream."""
-    views = stream_parquet(spark, args.source, SCHEMAS["page_views"])
+    views = stream_parquet(spark, args.source, SCHEMAS["page_views"], settings.batch_bytes)
     target = Target(args.output, settings.checkpoint(f"clicks-{args.job}"), args.drain)
     if args.job == "sessions":
         await_all(clicks.stream_closing_sessions(views, target))
@@ -150,11 +150,11 @@ def _export(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Copy the metric table to a new table of the database."""
+    """Copy the metric table to a table of the database."""
     if settings.database_url is None:
         raise SystemExit("publishing needs DATABASE_URL")
     database = MetricDatabase(settings.database_url, settings.database_table)
-    database.publish(MetricTable(spark, settings.metric_table).read())
+    database.publish(MetricTable(spark, settings.metric_table).read(), settings.database_mode)
 
 
 def _dashboard(spark: SparkSession, settings: Settings, args: Namespace) -> None:

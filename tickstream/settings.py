@@ -72,6 +72,9 @@ class Settings:
     log_partitions: int = _setting("LOG_PARTITIONS", 3, _positive)
     kafka_servers: str | None = _setting("KAFKA_BOOTSTRAP_SERVERS", None)
     kafka_topic: str = _setting("KAFKA_TOPIC", "trades")
+    batch_bytes: int | None = _setting("MAX_BYTES_PER_TRIGGER", None, _positive)
+    batch_offsets: int | None = _setting("MAX_OFFSETS_PER_TRIGGER", None, _positive)
+    ingest_trace: str | None = _setting("INGEST_TRACE", None)
     asset_csv: str = _setting("METADATA_CSV", "data/assets.csv")
     skip_assets: bool = _setting("SKIP_METADATA_JOIN", False, _switch)
     metric_table: str = _setting("METRIC_TABLE", "data/metrics")
@@ -86,6 +89,7 @@ class Settings:
     refresh_seconds: int = _setting("DASHBOARD_REFRESH_SECONDS", 5, _positive)
     database_url: str | None = _setting("DATABASE_URL", None)
     database_table: str = _setting("DATABASE_TABLE", "window_metrics")
+    database_mode: str = _setting("DATABASE_MODE", "errorifexists")
     master: str | None = _setting("SPARK_MASTER", None)
     shuffle_partitions: int | None = _setting("SHUFFLE_PARTITIONS", None, _positive)
 
