@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import json
+from collections import Counter
 
 import pytest
 
@@ -40,3 +41,19 @@ def test_ingested_records_equal_the_accepted_messages_as_json(spark):
 
     found = written.select("frame_id", "element_no", "record_value")
     assert as_json(found) == as_json(accepted.to_arrow_table())
+
+
+def test_log_addresses_follow_the_feed_without_gaps(spark):
+    data_dir = sample_dir("sf0.001")
+    written = {row[:2]: row[2:] for row in rows_of(QUERIES["ordered_trade_log_job"](spark, data_dir))}
+    in_feed_order = duck(data_dir).sql(
+        f"""SELECT frame_id, element_no FROM {ACCEPTED_MESSAGES} JOIN feed_frames USING (frame_id)
+            ORDER BY arrived_at, frame_id, element_no"""
+    )
+    seen, homes = Counter(), {}
+    for record in in_feed_order.fetchall():
+        key, partition, offset, position = written.pop(record)
+        assert (partition, offset) == (homes.setdefault(key, partition), seen[partition])
+        seen.update([key, partition])
+        assert position == seen[key]
+    assert not written

@@ -8,8 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import T0_MS, Inbox, assert_rows, at, frame, message, rows_of, table, target_in
+from tickstream.operators.market import candles
+from tickstream.operators.trades import valid_trades
+from tickstream.session import scoped_settings
 from tickstream.settings import Settings, WindowRule
 from tickstream.sources.tables import SCHEMAS
+from tickstream.sources.trade_log import FolderLog
 from tickstream.streaming import trades as jobs
 from tickstream.streaming.puts import stream_puts
 from tickstream.streaming.replay import Replay
@@ -58,12 +62,15 @@ def test_a_crash_after_a_write_counts_nothing_twice(log, tmp_path, job):
     assert_rows(job(log.stream, target, rule=TUMBLING).result().select("trade_count"), [(3,)])
 
 
-def test_a_late_trade_is_dropped_only_from_closed_windows(spark, tmp_path):
+@pytest.mark.parametrize("job", [jobs.stream_metrics, jobs.stream_distinct_metrics])
+def test_a_late_trade_is_dropped_only_from_closed_windows(spark, tmp_path, job):
     batches = [[(0, 100)], [(600, 200)], [(601, 201)], [(1, 999), (602, 202), (475, 50)]]
     rows = [(no, message(t, price=p)) for no, batch in enumerate(batches) for t, p in batch]
     replay = Replay(frame(spark, "batch int, record_value string", rows), F.col("batch"))
     target = replace(target_in(tmp_path), drain=False)
-    stored = replay.play(lambda stream: jobs.stream_metrics(stream, target))
+    stored = replay.play(lambda stream: job(stream, target))
+    if "window_end" in stored.columns:
+        stored = stored.withColumn("window_end_ms", F.unix_millis("window_end"))
     assert_rows(
         stored.select(F.col("window_end_ms") - T0_MS, "avg_price", "trade_count"),
         [
@@ -114,6 +121,42 @@ def test_ingestion_keeps_each_key_in_one_partition(spark, tmp_path):
     assert {partition for _, partition, _ in placed} == {0, 1, 2}
 
 
+def test_ingestion_keeps_the_feeds_order_over_restarts_and_reports_skips(spark, tmp_path, caplog):
+    frames = Inbox(spark, tmp_path / "frames", SCHEMAS["feed_frames"])
+    settings = Settings(
+        frame_source=frames.path, trade_log=str(tmp_path / "log"), checkpoint_dir=str(tmp_path)
+    )
+    both = f"[{message(price=1)}, {message(price=2)}]"
+    for frame_id, text in enumerate([both, "{cut off", message(price=3)]):
+        frames.deliver([(frame_id, at(0), text)])
+        with caplog.at_level("INFO", "tickstream"):
+            trades = valid_trades(jobs.start_ingest(spark, settings, drain=True).result())
+    assert_rows(trades.select("log_offset", "price"), [(0, 1.0), (1, 2.0), (2, 3.0)])
+    assert_rows(candles(trades).select("open_price", "close_price"), [(1.0, 3.0)])
+    assert caplog.text.count("'unreadable_frames': 1") == 1
+
+
+def test_a_busy_log_partition_is_numbered_by_many_tasks_and_only_once(spark, tmp_path):
+    rows = [(n // 2, n % 2, at(0), "hot", str(n)) for n in reversed(range(200))]
+    schema = "frame_id long, element_no int, logged_at timestamp, record_key string, record_value string"
+    log = FolderLog(str(tmp_path), 3)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for _ in range(2):
+            log.append(frame(spark, schema, rows), "same-batch")
+    written = log.read(spark)
+    assert_rows(written.select("log_offset", "record_value"), [(n, str(n)) for n in range(200)])
+    assert len(written.inputFiles()) == 4
+
+
+def test_a_rate_limit_spreads_a_backlog_over_batches_that_log_their_rows(spark, log, tmp_path, caplog):
+    for symbols in ("AB", "C"):
+        log.deliver(records(*[message(symbol=symbol) for symbol in symbols]))
+    stream = FolderLog(log.path, 3, batch_bytes=1).stream(spark)
+    with caplog.at_level("INFO", "tickstream"):
+        jobs.stream_metrics(stream, target_in(tmp_path)).result()
+    assert sorted(text[-6:] for text in caplog.messages) == ["3 rows", "6 rows"]
+
+
 def test_both_stages_can_start_live_before_any_frame_has_arrived(spark, tmp_path):
     frames = Inbox(spark, tmp_path / "frames", SCHEMAS["feed_frames"])
     settings = Settings(

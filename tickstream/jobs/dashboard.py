@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions.numbers import cell_flag, cell_integer
 from tickstream.operators import series, serving
 from tickstream.settings import Settings
 from tickstream.sources.workspace import materialize
@@ -41,6 +42,11 @@ class Dashboard:
             "table": self.table(),
         }
 
+    def publish(self, path: str) -> None:
+        """Write each panel to a subfolder of the new ``path``, for a front end to draw."""
+        for name, panel in self.panels().items():
+            panel.write.parquet(f"{path}/{name}")
+
     def key_figures(self) -> DataFrame:
         """Rows loaded, tracked symbols, age, freshness and horizon; no row for an empty page."""
         figures = serving.key_figures(self.rows, self.now).filter(F.col("rows_loaded") > 0)
@@ -72,7 +78,12 @@ class Dashboard:
         return (
             self.rows.join(changes, "row_key", "left")
             .withColumn("figures", figures.scalar())
-            .select("row_key", "symbol", "event_time", "avg_price", "price_change", "figures.*")
+            .select(
+                *["row_key", "symbol", "event_time", "avg_price", "price_change", "figures.*"],
+                cell_integer("trade_count").alias("trade_count"),
+                cell_flag("anomaly").alias("anomaly"),
+                "risk_tier",
+            )
         )
 
     def _recent_points(self) -> DataFrame:

@@ -23,33 +23,62 @@ def trade_records(frames: DataFrame) -> DataFrame:
     ``frame_text`` is replaced by ``element_no`` (the place in an array frame, else 0),
     ``record_key`` (the symbol), ``record_value`` (the message), ``event_ms`` and ``price_text``.
     """
-    accepted = _candidates(frames).filter(_is_accepted())
-    return accepted.select(
+    return accepted_records(unpack(frames))
+
+
+def unpack(frames: DataFrame) -> DataFrame:
+    """A record per candidate message, with its frame's ``shape`` and whether it is ``accepted``.
+
+    A frame without candidates has one row with a null ``element_no``.
+    """
+    return _candidates(frames).select(
         *[name for name in frames.columns if name != "frame_text"],
         "element_no",
         F.col("symbol").alias("record_key"),
         F.col("candidate").alias("record_value"),
         "event_ms",
         "price_text",
+        "shape",
+        F.coalesce(_is_accepted(), F.lit(False)).alias("accepted"),
     )
 
 
+def accepted_records(unpacked: DataFrame) -> DataFrame:
+    return unpacked.filter("accepted").drop("shape", "accepted")
+
+
 def shape_counts(frames: DataFrame) -> DataFrame:
     """Per shape of frame: how many frames, candidate messages and accepted trades there are."""
-    is_frames_first_row = F.coalesce("element_no", F.lit(0)) == 0
     return (
-        _candidates(frames)
+        unpack(frames)
         .groupBy("shape")
         .agg(
-            F.count_if(is_frames_first_row).alias("frames"),
+            _frame_count().alias("frames"),
             F.count("element_no").alias("candidates"),
-            F.count_if(_is_accepted()).alias("accepted"),
+            F.count_if("accepted").alias("accepted"),
         )
     )
 
 
+def outcome_counts(unpacked: DataFrame) -> DataFrame:
+    """One row: the first arrival, and what became of the frames and their candidates."""
+    unreadable = F.count_if(F.col("shape") == "unreadable")
+    publishing = F.count_distinct(F.when(F.col("accepted"), F.col("frame_id")))
+    return unpacked.agg(
+        F.min("arrived_at").alias("first_arrival"),
+        _frame_count().alias("frames"),
+        unreadable.alias("unreadable_frames"),
+        (_frame_count() - unreadable - publishing).alias("rejected_frames"),
+        F.count_if("accepted").alias("published_records"),
+        (F.count("element_no") - F.count_if("accepted")).alias("rejected_candidates"),
+    )
+
+
+def _frame_count() -> Column:
+    return F.count_if(F.coalesce("element_no", F.lit(0)) == 0)
+
+
 def _candidates(frames: DataFrame) -> DataFrame:
-    """A row per candidate message, and one with null ``element_no`` for a frame without any."""
     text, usual, data = F.col("frame_text"), F.col("_usual"), F.col("_root.value.data")
     opens_array = text.rlike(r"\A\s*\[")
     parsed = frames.withColumn("_usual", F.regexp_extract(text, _USUAL_ENVELOPE, 1)).withColumns(

@@ -30,7 +30,8 @@ def dashboard_refresh_job(
     now: datetime = JUST_AFTER_LAST_WINDOW,
 ) -> DataFrame:
     """One refresh of the dashboard, as its loaded rows with price changes and key figures."""
-    return Dashboard(stored(spark, data_dir), limit, horizon_seconds, now).annotated_rows()
+    rows = Dashboard(stored(spark, data_dir), limit, horizon_seconds, now).annotated_rows()
+    return rows.drop("trade_count", "anomaly", "risk_tier")
 
 
 def dashboard_row_table(spark: SparkSession, data_dir: str) -> DataFrame:

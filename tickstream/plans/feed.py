@@ -3,32 +3,66 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickstream.functions.times import HOUR_MS, period_start
 from tickstream.jobs.audit import quarantine_rejects
 from tickstream.operators import assets, frames, log_health
-from tickstream.plans.inputs import asset_file, job_settings, listings, logged_trades, trade_log
+from tickstream.plans.inputs import (
+    asset_file,
+    hourly_frames,
+    job_settings,
+    listings,
+    logged_trades,
+    new_log,
+    trade_log,
+)
 from tickstream.sources.assets import LISTING_COLUMNS, read_asset_csv, read_lines
 from tickstream.sources.tables import read_table
 from tickstream.sources.workspace import work_folder
-from tickstream.streaming.trades import start_ingest
+from tickstream.streaming.replay import Replay
+from tickstream.streaming.trades import ingest_trace, start_ingest
 
 _INGESTED = (
     "frame_id bigint, element_no int, record_key string, record_value string, "
-    "event_ms bigint, price_text string"
+    "event_ms bigint, price_text string, log_offset bigint, batch string, log_partition bigint"
 )
 
 
 def frame_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed frames into a new trade log, and return the records written."""
-    log = work_folder(spark, "trade-log").child("records")
-    settings = job_settings(spark, data_dir, TRADE_LOG=log)
+    settings = job_settings(spark, data_dir, TRADE_LOG=new_log(spark))
     start_ingest(spark, settings, drain=True).query.awaitTermination()
-    return spark.read.schema(_INGESTED).parquet(log).drop("log_partition")
+    written = spark.read.schema(_INGESTED).parquet(settings.trade_log)
+    return written.drop("log_offset", "batch", "log_partition")
+
+
+def ordered_trade_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed with a stop halfway, and list each record's log address and place in its key."""
+    settings = job_settings(spark, data_dir, TRADE_LOG=new_log(spark))
+    feed = read_table(spark, data_dir, "feed_frames")
+    replay = Replay.in_equal_parts(feed, F.unix_micros("arrived_at"), 2)
+    while replay.release():
+        start_ingest(spark, settings, drain=True, frames=replay.stream).query.awaitTermination()
+    written = spark.read.schema(_INGESTED).parquet(settings.trade_log)
+    return log_health.with_key_position(
+        written.select("frame_id", "element_no", "record_key", "log_partition", "log_offset")
+    )
+
+
+def stream_ingest_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What running ingestion reports as published and skipped, with a batch for each hour."""
+    trace = work_folder(spark, "trace").path
+    settings = job_settings(spark, data_dir, TRADE_LOG=new_log(spark), INGEST_TRACE=trace)
+    hourly_frames(spark, data_dir).play(lambda feed: start_ingest(spark, settings, frames=feed))
+    batches = ingest_trace(spark, trace).read()
+    hour = period_start("first_arrival", HOUR_MS).alias("hour_start")
+    return batches.select(hour, *batches.columns[1:])
 
 
 def frame_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feed delivers and how much of it ingestion accepts, per shape of frame."""
-    return frames.shape_counts(read_table(spark, data_dir, "feed_frames", spread=True))
+    return frames.shape_counts(read_table(spark, data_dir, "feed_frames"))
 
 
 def feed_subscription_job(spark: SparkSession, data_dir: str) -> DataFrame:

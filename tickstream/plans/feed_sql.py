@@ -17,6 +17,19 @@ FROM (
 LEFT JOIN (SELECT shape, count(*) AS accepted FROM {ACCEPTED_MESSAGES} GROUP BY shape) USING (shape)
 """
 
+STREAM_INGEST_TRACE = f"""
+SELECT date_trunc('hour', arrived_at) AS hour_start, count(*) AS frames,
+       count(*) FILTER (shape = 'unreadable') AS unreadable_frames,
+       count(*) FILTER (shape <> 'unreadable' AND accepted IS NULL) AS rejected_frames,
+       coalesce(sum(accepted), 0)::BIGINT AS published_records,
+       sum(len(messages) - coalesce(accepted, 0))::BIGINT AS rejected_candidates
+FROM feed_frames
+JOIN {SHAPED_FRAMES} USING (frame_id)
+LEFT JOIN (SELECT frame_id, count(*) AS accepted FROM {ACCEPTED_MESSAGES} GROUP BY frame_id)
+    USING (frame_id)
+GROUP BY ALL
+"""
+
 FEED_SUBSCRIPTION_JOB = r"""
 SELECT count(*) AS symbol_count,
        string_agg(lower(symbol) || '@trade', '/' ORDER BY first_line) AS streams

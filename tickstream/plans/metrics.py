@@ -4,17 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickstream.functions.times import HOUR_MS, floor_to
+from tickstream.jobs.dashboard import Dashboard
 from tickstream.operators import metrics
 from tickstream.operators.assets import ASSET_CELLS, with_assets
-from tickstream.plans.inputs import asset_file, details, job_settings, listings, logged_trades
-from tickstream.settings import DEFAULT_RULE, WindowRule
+from tickstream.plans.inputs import (
+    asset_file,
+    details,
+    hourly_frames,
+    job_settings,
+    listings,
+    logged_trades,
+    new_log,
+)
+from tickstream.settings import DEFAULT_RULE, Settings, WindowRule
 from tickstream.sources.tables import read_table, stream_table
-from tickstream.sources.workspace import materialize, work_folder
+from tickstream.sources.workspace import work_folder
+from tickstream.store.commits import CommitFolder
+from tickstream.store.metric_table import MetricTable
 from tickstream.streaming import trades as jobs
 from tickstream.streaming.replay import Replay, redelivering
 from tickstream.streaming.runner import Target
@@ -22,6 +35,12 @@ from tickstream.streaming.runner import Target
 _MEASURES = ("avg_price", "min_price", "max_price", "trade_count", "price_range_pct", "anomaly")
 _KEYED_MEASURES = ("row_key", "symbol", "window_end_ms", *_MEASURES)
 
+_REFRESHED_ROW = (
+    "refreshed_at timestamp, row_key string, avg_price double, trade_count long, anomaly boolean, "
+    "risk_tier string, price_change double, tracked_symbols long, age_seconds long, "
+    "stored_rows long"
+)
+
 
 def sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average, price range and anomaly flag per symbol: 30 seconds, every 10."""
@@ -86,16 +105,30 @@ def trade_metrics_configured_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def frames_to_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingestion and metrics together, from feed frames through a new log to the table."""
-    settings = job_settings(
-        spark,
-        data_dir,
-        TRADE_LOG=work_folder(spark, "trade-log").child("records"),
-        METADATA_CSV=asset_file(spark, data_dir),
-    )
-    _, metrics_job = jobs.start_ingest_and_metrics(spark, settings, drain=True)
+    _, metrics_job = jobs.start_ingest_and_metrics(spark, _feed_settings(spark, data_dir), True)
     return metrics_job.result().select(*_KEYED_MEASURES, *ASSET_CELLS)
 
 
+def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingestion and metrics live, refresh the dashboard after each hour, and list its pages."""
+    settings = _feed_settings(spark, data_dir)
+    table, folder = MetricTable(spark, settings.metric_table), work_folder(spark, "dashboard")
+    pages = CommitFolder(spark, folder.child("pages"), StructType.fromDDL(_REFRESHED_ROW))
+
+    def refresh(hour_ms: int) -> None:
+        now = datetime.fromtimestamp((hour_ms + HOUR_MS) / 1_000, timezone.utc)
+        dashboard = Dashboard(table.last_rows(settings.row_limit), now=now)
+        dashboard.publish(folder.child(f"panels-{hour_ms}"))
+        size = F.lit(table.read().count()).cast("long")
+        page = dashboard.annotated_rows().withColumns({"refreshed_at": F.lit(now), "stored_rows": size})
+        pages.append(page.select(*pages.schema.names), str(hour_ms))
+
+    hourly_frames(spark, data_dir).play_stages(
+        lambda feed: jobs.start_ingest_and_metrics(spark, settings, frames=feed), refresh
+    )
+    return pages.read()
+
+
 def trade_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop halfway, resume with a repeated write, then start once more.
 
@@ -104,7 +137,7 @@ def trade_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "trade_log").select("logged_at", "record_value")
     replay = Replay.in_equal_parts(log, F.unix_millis("logged_at"), 2)
     target = Target.fresh(spark, "metrics")
-    assets = materialize(details(spark, data_dir))
+    assets = details(spark, data_dir)
     for run in (target, replace(target, around_write=redelivering), target):
         replay.release()
         table = jobs.stream_metrics(replay.stream, run, assets, lateness=None).result()
@@ -136,3 +169,8 @@ def stream_deduplicated_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     """Streamed sliding metrics in which trades that were sent again count once."""
     log = stream_table(spark, data_dir, "trade_log")
     return jobs.stream_distinct_metrics(log, Target.fresh(spark, "distinct-metrics")).result()
+
+
+def _feed_settings(spark: SparkSession, data_dir: str) -> Settings:
+    assets = asset_file(spark, data_dir)
+    return job_settings(spark, data_dir, TRADE_LOG=new_log(spark), METADATA_CSV=assets)

@@ -102,3 +102,48 @@ SELECT threshold_pct, count(*) FILTER (price_range_pct > threshold_pct) AS flagg
 FROM (SELECT *, unnest([0.1, 0.2, 0.3, 0.5, 1, 2])::DOUBLE AS threshold_pct FROM {WINDOWS})
 GROUP BY threshold_pct
 """
+
+FEED_TO_DASHBOARD_JOB = f"""
+WITH frames AS (SELECT frame_id, epoch_ms(date_trunc('hour', arrived_at)) + 3600000 AS batch
+                FROM feed_frames),
+trades AS (SELECT * FROM {_FRAME_TRADES} JOIN frames USING (frame_id)),
+batches AS (
+    SELECT batch, max(max(event_ms)) OVER (
+                      ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING
+                  ) - 120000 AS cutoff
+    FROM frames LEFT JOIN trades USING (frame_id, batch)
+    GROUP BY batch
+),
+counted AS (
+    SELECT *, (event_ms // 10000 + step + 1) * 10000 AS end_ms
+    FROM (SELECT *, unnest(range(3)) AS step FROM trades) JOIN batches USING (batch)
+    WHERE cutoff IS NULL OR end_ms > cutoff
+),
+pages AS (
+    SELECT refreshes.batch AS now_ms, symbol, end_ms, symbol || '#' || end_ms AS row_key,
+           nullif(avg(price), 'NaN'::DOUBLE) AS avg_price, count(*) AS trade_count,
+           avg(price) > 0 AND (max(price) - min(price)) / avg(price) * 100 > 0.3::DOUBLE AS anomaly,
+           count(*) OVER (PARTITION BY refreshes.batch) AS stored_rows
+    FROM counted JOIN batches AS refreshes ON counted.batch <= refreshes.batch
+    GROUP BY refreshes.batch, symbol, end_ms
+    QUALIFY row_number() OVER (PARTITION BY refreshes.batch ORDER BY row_key DESC) <= 500
+),
+changes AS (
+    SELECT now_ms, row_key,
+           avg_price - first(avg_price) OVER (PARTITION BY now_ms, symbol ORDER BY end_ms) AS change
+    FROM pages
+    WHERE avg_price IS NOT NULL AND end_ms >= now_ms - 120000
+),
+figures AS (
+    SELECT now_ms, count(DISTINCT symbol) AS tracked_symbols,
+           greatest((now_ms - max(end_ms) FILTER (avg_price IS NOT NULL)) // 1000, 0) AS age_seconds
+    FROM pages
+    GROUP BY now_ms
+)
+SELECT epoch_ms(now_ms) AS refreshed_at, row_key, avg_price, trade_count, anomaly, risk_tier,
+       nullif(change, 'NaN'::DOUBLE) AS price_change, tracked_symbols, age_seconds, stored_rows
+FROM pages
+JOIN figures USING (now_ms)
+LEFT JOIN changes USING (now_ms, row_key)
+LEFT JOIN {DETAILS} USING (symbol)
+"""

@@ -78,9 +78,9 @@ class OwnedFolder(Folder):
             raise FileExistsError(self.path)
         self.create()
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry within the folder."""
-        source, target = self.child(name), self.child(new_name)
+    def move(self, name: str, target: str) -> None:
+        """Give an entry the new path ``target``."""
+        source = self.child(name)
         if not self._files.rename(self._path_of(source), self._path_of(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -6,18 +6,27 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ORIGINS = {
+    "text": "struct(_metadata.file_path, _metadata.file_block_start)",
+    "kafka": "struct(partition, offset)",
+    "socket": "0",
+}
 
-def stream_lines(spark: SparkSession, address: str) -> DataFrame:
+
+def stream_lines(spark: SparkSession, address: str, with_origin: bool = False) -> DataFrame:
     """Stream the lines at ``address``, which has one of these forms:
 
     - a folder of text files, whose lines arrive when their file was last modified;
     - ``socket://host:port``, for trying things out: it cannot be resumed;
     - ``kafka://host:port?subscribe=topic``, or with ``assign`` or ``subscribePattern``.
+
+    ``origin`` sorts the stretches of lines that tasks read: by file and position, or by offset.
     """
     source, options = source_options(address)
     time = "_metadata.file_modification_time" if source == "text" else "timestamp"
     rows = spark.readStream.format(source).options(**options).load()
-    return rows.selectExpr(f"{time} AS arrived_at", "string(value) AS line")
+    origin = [f"{_ORIGINS[source]} AS origin"] if with_origin else []
+    return rows.selectExpr(f"{time} AS arrived_at", "string(value) AS line", *origin)
 
 
 def source_options(address: str) -> tuple[str, dict[str, str]]:

@@ -1,25 +1,34 @@
 """The trade log between ingestion and the metrics job: a Parquet folder or a Kafka topic.
 
-Either way a record has a ``record_key``, a ``record_value`` and a ``log_partition`` that
-follows from its key. Kafka needs the ``spark-sql-kafka`` package on the class path.
+Either way a record has a ``record_key``, a ``record_value``, a ``log_partition`` that follows from
+its key, and a ``log_offset``. Kafka needs the ``spark-sql-kafka`` package on the class path.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections import Counter
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickstream.settings import Settings
+from tickstream.sources.filesystem import Folder, OwnedFolder
 from tickstream.sources.tables import stream_parquet
+from tickstream.sources.workspace import materialize, require_shared
 
-# Spark puts a column from folder names last. A stream that starts on an empty log must agree.
+# Spark puts columns from folder names last. A stream that starts on an empty log must agree.
 _FOLDER_SCHEMA = (
     "log_offset bigint, logged_at timestamp, record_key string, record_value string, "
-    "log_partition bigint"
+    "batch string, log_partition bigint"
 )
+_LOG_ORDER = ("log_partition", "logged_at", "frame_id", "element_no")
+
+# In each batch's folder: the next free offset of every log partition.
+_ENDS = "_ends.json"
 
 # Producer options that trade a few milliseconds for larger, compressed requests.
 _PRODUCER_OPTIONS = {
@@ -32,27 +41,73 @@ _PRODUCER_OPTIONS = {
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log of Parquet files with one subfolder per log partition."""
+    """A log of Parquet files with a subfolder per batch and log partition, for one writer."""
 
     path: str
     partitions: int
+    batch_bytes: int | None = None
+
+    def create(self, spark: SparkSession) -> None:
+        require_shared(spark, self.path)
+        Folder(spark, self.path).create()
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, _FOLDER_SCHEMA)
+        return stream_parquet(spark, self.path, _FOLDER_SCHEMA, self.batch_bytes).drop("batch")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records. Columns that the log's writer did not supply are null."""
-        return spark.read.schema(_FOLDER_SCHEMA).parquet(self.path)
+        return spark.read.schema(_FOLDER_SCHEMA).parquet(self.path).drop("batch")
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """Every task writes to every partition's folder, so a hot key needs no shuffle.
+    def append(self, records: DataFrame, label: str) -> None:
+        """Add a batch at the next offsets of its partitions, in feed order, unless it is there.
 
+        Readers get the whole batch by one rename, which the file system must do atomically.
         Further columns of the records, such as where they came from, are kept in the files.
         """
+        spark = records.sparkSession
+        log = Folder(spark, self.path)
+        newest = max((name for name in log.names() if name.startswith("batch=")), default="")
+        number, _, newest_label = newest.removeprefix("batch=").partition("-")
+        if label == newest_label:
+            return
+        ends = Counter(json.loads(log.read_note(f"{newest}/{_ENDS}")) if newest else {})
         partition = F.pmod(F.xxhash64("record_key"), F.lit(self.partitions))
-        placed = records.withColumn("log_partition", partition)
-        parquet = placed.writeStream.format("parquet").option("path", self.path)
-        return parquet.partitionBy("log_partition")
+        addressed = _with_offsets(records.withColumn("log_partition", partition), ends)
+
+        staging = OwnedFolder(spark, log.child(f"_staging-{uuid.uuid4().hex}"))
+        batch = Folder(spark, staging.child("batch"))
+        try:
+            if addressed is None:
+                # A file without rows keeps the batches of the log's readers in step with its own.
+                records.limit(0).write.parquet(batch.child("log_partition=0"))
+            else:
+                addressed.write.partitionBy("log_partition").parquet(batch.path)
+            batch.write_note(_ENDS, json.dumps(ends))
+            staging.move("batch", log.child(f"batch={int(number or 0) + 1:010d}-{label}"))
+        finally:
+            staging.remove()
+
+
+def _with_offsets(records: DataFrame, ends: Counter[str]) -> DataFrame | None:
+    """Number each log partition's records on from its end, and advance ``ends``. None if empty.
+
+    Ranges of the order are sorted and numbered in parallel, so a busy log partition spreads over
+    many tasks. Only a count per range is collected.
+    """
+    ranges = records.repartitionByRange(*_LOG_ORDER).sortWithinPartitions(*_LOG_ORDER)
+    numbers = {"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    numbered = materialize(ranges.withColumns(numbers))
+    stretches = numbered.groupBy("log_partition", "range_no").agg(F.min("place"), F.count("*"))
+    shifts = []
+    for partition, range_no, first, count in sorted(stretches.collect()):
+        shift = ends[str(partition)] - first
+        shifts.append({"log_partition": partition, "range_no": range_no, "shift": shift})
+        ends[str(partition)] += count
+    if not shifts:
+        return None
+    by_range = F.broadcast(records.sparkSession.createDataFrame(pa.Table.from_pylist(shifts)))
+    offset = (F.col("place") + F.col("shift")).alias("log_offset")
+    return numbered.join(by_range, ["log_partition", "range_no"]).select(*records.columns, offset)
 
 
 @dataclass(frozen=True)
@@ -61,16 +116,22 @@ class KafkaLog:
 
     servers: str
     topic: str
+    batch_offsets: int | None = None
+
+    def create(self, spark: SparkSession) -> None:
+        """The brokers create topics themselves."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_records(spark.readStream.format("kafka").options(**self.read_options).load())
+        limit = {"maxOffsetsPerTrigger": self.batch_offsets} if self.batch_offsets else {}
+        return self.as_records(spark.readStream.load(format="kafka", **self.read_options, **limit))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_records(spark.read.format("kafka").options(**self.read_options).load())
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
+    def append(self, records: DataFrame, label: str) -> None:
+        """Send a batch. The brokers assign the offsets, and a repeated batch is sent again."""
         pairs = records.selectExpr("record_key AS key", "record_value AS value")
-        return pairs.writeStream.format("kafka").options(**self.write_options)
+        pairs.write.save(format="kafka", **self.write_options)
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -100,5 +161,5 @@ class KafkaLog:
 def open_trade_log(settings: Settings) -> FolderLog | KafkaLog:
     """The topic if the settings name Kafka servers, else the folder."""
     if settings.kafka_servers:
-        return KafkaLog(settings.kafka_servers, settings.kafka_topic)
-    return FolderLog(settings.trade_log, settings.log_partitions)
+        return KafkaLog(settings.kafka_servers, settings.kafka_topic, settings.batch_offsets)
+    return FolderLog(settings.trade_log, settings.log_partitions, settings.batch_bytes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class Replay:
         sliced = rows.withColumn("slice", slice_no)
         sliced.write.options(**SPLITTABLE).partitionBy("slice").parquet(waiting.path)
         names = [name for name in waiting.names() if name.startswith("slice=")]
-        self._waiting = sorted(names, key=lambda name: int(name.removeprefix("slice=")))
+        self._waiting = sorted(names, key=_slice_no)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream: DataFrame = reader.parquet(arrived.path)
 
@@ -48,7 +48,7 @@ class Replay:
         if not self._waiting:
             return False
         name = self._waiting.pop(0)
-        self._folder.move(f"waiting/{name}", f"arrived/{name}")
+        self._folder.move(f"waiting/{name}", self._folder.child(f"arrived/{name}"))
         return True
 
     def play(self, start_job: Callable[[DataFrame], RunningJob]) -> DataFrame:
@@ -56,16 +56,30 @@ class Replay:
 
         Returns the job's output.
         """
+        return self.play_stages(lambda stream: [start_job(stream)])
+
+    def play_stages(
+        self,
+        start_jobs: Callable[[DataFrame], Sequence[RunningJob]],
+        after_slice: Callable[[int], None] | None = None,
+    ) -> DataFrame:
+        """``play`` for jobs that feed each other, returning the output of the last.
+
+        ``after_slice`` gets the number of each slice once it has passed through all of them.
+        """
         with scoped_settings(self.stream.sparkSession, _ONLY_BATCHES_WITH_INPUT):
-            job = start_job(self.stream)
+            jobs = start_jobs(self.stream)
         try:
-            batch_id = 0
-            while self.release():
-                _await_batch(job.query, batch_id)
-                batch_id += 1
+            for batch_id, name in enumerate(list(self._waiting)):
+                self.release()
+                for job in jobs:
+                    _await_batch(job.query, batch_id)
+                if after_slice is not None:
+                    after_slice(_slice_no(name))
         finally:
-            job.query.stop()
-        return job.result()
+            for job in jobs:
+                job.query.stop()
+        return jobs[-1].result()
 
 
 def redelivering(write: BatchWriter) -> BatchWriter:
@@ -78,6 +92,10 @@ def redelivering(write: BatchWriter) -> BatchWriter:
     return write_twice
 
 
+def _slice_no(name: str) -> int:
+    return int(name.removeprefix("slice="))
+
+
 def _await_batch(query: StreamingQuery, batch_id: int) -> None:
     # A wait can end on a look at the folder that came just before the slice arrived.
     while not _has_finished(query, batch_id):

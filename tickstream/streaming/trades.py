@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickstream.functions.times import window_bounds
 from tickstream.operators.assets import asset_details, with_assets
 from tickstream.operators.cells import typed_rows
-from tickstream.operators.frames import trade_records
+from tickstream.operators.frames import accepted_records, outcome_counts, unpack
 from tickstream.operators.metrics import window_metrics, with_anomaly_flag
 from tickstream.operators.trades import TRADE_IDENTITY, valid_trades
+from tickstream.session import cached
 from tickstream.settings import DEFAULT_LATENESS, DEFAULT_RULE, Settings, WindowRule
 from tickstream.sources.assets import read_asset_csv
 from tickstream.sources.filesystem import Folder
@@ -18,28 +22,68 @@ from tickstream.sources.lines import stream_lines
 from tickstream.sources.tables import SCHEMAS, stream_parquet
 from tickstream.sources.trade_log import open_trade_log
 from tickstream.sources.workspace import materialize
+from tickstream.store.commits import CommitFolder
 from tickstream.store.keyed import KeyedTable
 from tickstream.store.metric_table import MetricTable
 from tickstream.streaming.runner import (
     RunningJob,
     Target,
     allow_lateness,
-    start,
     start_aggregate,
     start_appends,
+    start_batches,
 )
 
+logger = logging.getLogger(__name__)
 
-def start_ingest(spark: SparkSession, settings: Settings, drain: bool = False) -> RunningJob:
-    """Publish the trade messages of the landed feed frames to the trade log, keyed by symbol."""
-    if settings.frames_as_text:
-        frames = stream_lines(spark, settings.frame_source).withColumnRenamed("line", "frame_text")
-    else:
-        frames = stream_parquet(spark, settings.frame_source, SCHEMAS["feed_frames"])
-    records = trade_records(frames).withColumnRenamed("arrived_at", "logged_at")
+_TRACE = (
+    "first_arrival timestamp, frames long, unreadable_frames long, rejected_frames long, "
+    "published_records long, rejected_candidates long"
+)
+
+# The start of the year 10000. A later time was sent in the wrong unit.
+_BEYOND_CALENDAR_MS = 253_402_300_800_000
+
+
+def start_ingest(
+    spark: SparkSession, settings: Settings, drain: bool = False, frames: DataFrame | None = None
+) -> RunningJob:
+    """Publish the trade messages of the landed ``frames`` to the trade log, keyed by symbol.
+
+    Each batch logs how much it published and skipped, and adds that to the trace if one is set.
+    """
     log = open_trade_log(settings)
+    log.create(spark)
+    trace = ingest_trace(spark, settings.ingest_trace) if settings.ingest_trace else None
+
+    def write(batch: DataFrame, label: str) -> None:
+        if "origin" in batch.columns:
+            place = F.struct("origin", F.monotonically_increasing_id().alias("line"))
+            batch = batch.withColumn("frame_id", place).drop("origin")
+        with cached(unpack(batch)) as unpacked:
+            counts = outcome_counts(unpacked)
+            report = counts.drop("first_arrival").first().asDict()
+            log.append(accepted_records(unpacked).withColumnRenamed("arrived_at", "logged_at"), label)
+            logger.info("ingest: batch %s has %s", label.rpartition("-")[2], report)
+            if trace is not None:
+                trace.append(counts, label)
+
+    frames = _landed_frames(spark, settings) if frames is None else frames
     target = Target(settings.trade_log, settings.checkpoint("ingest"), drain)
-    return RunningJob(start(spark, log.writer(records), "ingest", target), lambda: log.read(spark))
+    query = start_batches(frames, "append", write, "ingest", target)
+    return RunningJob(query, lambda: log.read(spark))
+
+
+def ingest_trace(spark: SparkSession, path: str) -> CommitFolder:
+    """The folder to which ingestion adds a row of counts per batch."""
+    return CommitFolder(spark, path, StructType.fromDDL(_TRACE))
+
+
+def _landed_frames(spark: SparkSession, settings: Settings) -> DataFrame:
+    source = settings.frame_source
+    if settings.frames_as_text:
+        return stream_lines(spark, source, with_origin=True).withColumnRenamed("line", "frame_text")
+    return stream_parquet(spark, source, SCHEMAS["feed_frames"], settings.batch_bytes)
 
 
 def start_metrics(spark: SparkSession, settings: Settings, drain: bool = False) -> RunningJob:
@@ -54,10 +98,10 @@ def start_metrics(spark: SparkSession, settings: Settings, drain: bool = False)
 
 
 def start_ingest_and_metrics(
-    spark: SparkSession, settings: Settings, drain: bool = False
+    spark: SparkSession, settings: Settings, drain: bool = False, frames: DataFrame | None = None
 ) -> tuple[RunningJob, RunningJob]:
     """Start both stages. When draining, the metrics wait for ingestion to finish."""
-    ingest = start_ingest(spark, settings, drain)
+    ingest = start_ingest(spark, settings, drain, frames)
     try:
         if drain:
             ingest.query.awaitTermination()
@@ -71,8 +115,8 @@ def start_alerts(spark: SparkSession, settings: Settings, drain: bool = False) -
     """Append each anomalous window to the alert log once no late trade can change it."""
     if settings.lateness is None:
         raise ValueError("alerts need a lateness limit; without one no window is ever final")
-    trades = valid_trades(open_trade_log(settings).stream(spark))
-    metrics = window_metrics(trades.withWatermark("event_time", settings.lateness), settings.rule)
+    trades = _live_trades(open_trade_log(settings).stream(spark), settings.lateness)
+    metrics = window_metrics(trades, settings.rule)
     alerts = metrics.filter("anomaly").select(
         "symbol", "window_end", "trade_count", "price_range_pct"
     )
@@ -104,7 +148,7 @@ def stream_metrics(
     """
     spark = log.sparkSession
     table = MetricTable(spark, Folder(spark, target.output).create().path)
-    metrics = window_metrics(allow_lateness(valid_trades(log), "event_time", lateness), rule)
+    metrics = window_metrics(_live_trades(log, lateness), rule)
 
     def write(batch: DataFrame, label: str) -> None:
         table.upsert_metrics(batch if details is None else with_assets(batch, details), label)
@@ -121,15 +165,13 @@ def stream_distinct_metrics(
 ) -> RunningJob:
     """Keep window metrics in which a trade that is sent again counts once.
 
-    The only state is the set of recent trades; a copy that comes after its trade has been
-    forgotten is dropped as late. Each batch adds its new trades' totals to the table.
+    The only state is the set of trades in each open window, so a late trade counts in the same
+    windows as it does in ``stream_metrics``. Each batch adds its new trades' totals to the table.
     """
-    trades = allow_lateness(valid_trades(log), "event_time", lateness)
-    new_trades = _first_arrivals(trades, rule.slide)
+    new_trades = _first_arrivals(_live_trades(log, lateness), rule)
 
     def increments(batch: DataFrame) -> DataFrame:
-        window = F.window(F.timestamp_millis("event_ms"), rule.duration, rule.slide)
-        totals = batch.groupBy(window, "symbol").agg(
+        totals = batch.groupBy("window", "symbol").agg(
             F.sum("price").alias("price_total"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
@@ -153,15 +195,26 @@ def stream_distinct_metrics(
     return RunningJob(query, read)
 
 
-def _first_arrivals(trades: DataFrame, expiry_step: str) -> DataFrame:
-    """Each distinct trade, in the batch that first brings it (for update mode).
+def _live_trades(log: DataFrame, lateness: str | None) -> DataFrame:
+    """The valid trades under a watermark, if there is a ``lateness``.
+
+    One time beyond the calendar would close every window for good, so it is left to a backfill.
+    """
+    trades = valid_trades(log)
+    if lateness is not None:
+        trades = trades.filter(F.unix_millis("event_time") < _BEYOND_CALENDAR_MS)
+    return allow_lateness(trades, "event_time", lateness)
+
+
+def _first_arrivals(trades: DataFrame, rule: WindowRule) -> DataFrame:
+    """Each distinct trade and ``window``, in the batch that first brings it (for update mode).
 
     Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of
     one message does not land on one task. In a stream the current time names the batch.
     """
     batches = (
         trades.withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.window("event_time", expiry_step), *TRADE_IDENTITY)
+        .groupBy(F.window("event_time", rule.duration, rule.slide), *TRADE_IDENTITY)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return batches.filter("is_new").select(*TRADE_IDENTITY)
+    return batches.filter("is_new").select("window", *TRADE_IDENTITY)
