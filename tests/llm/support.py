@@ -33,7 +33,7 @@ def texts_frame(spark: SparkSession, rows: Iterable[tuple[int | None, str | None
     return frame(spark, "doc_id long, text string", list(rows)).repartition(3)
 
 
-def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list:
     """For each row the least id in its component, given links between row numbers."""
     groups = [{row} for row in range(len(ids))]
     for left, right in links:

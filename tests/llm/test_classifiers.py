@@ -15,10 +15,8 @@ INSULTS = ["grubnose", "Wormwit", "SLUDGEFACE", "dungbrain!"]
 
 def test_toxic_text_is_learnt_from_some_confirmed_cases_alone(spark):
     chance = random.Random(0)
-    rows = [
-        (n, " ".join([prose(n, chance.randint(20, 150)), *chance.sample(INSULTS, 2 * (n % 5 == 0))]))
-        for n in range(600)
-    ]
+    insults = [chance.sample(INSULTS, 2 if n % 5 == 0 else 0) for n in range(600)]
+    rows = [(n, " ".join([prose(n, chance.randint(20, 150)), *insults[n]])) for n in range(600)]
     odd = [(600, None), (601, ""), (None, prose(0, 9)), (602, prose(1, 40_000)), rows[0]]
     confirmed = frame(spark, "doc_id long", [(n,) for n in [*range(0, 200, 5), 0, None, 9999]])
     docs = texts_frame(spark, rows + odd)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame
 from tickstream.llm.mixing import apply_mix, plan_mix
 from tickstream.llm.recipes import tiered_schedules
 
@@ -36,7 +36,8 @@ def test_the_order_follows_the_schedules(spark):
 
 
 def test_odd_rows_are_used_as_planned_and_keep_their_columns(spark):
-    used = [(1, "a b", "s", "own")] * 2 + [(1, "c", "s", None), (None, prose(0, 50_000), "s", "own")]
+    used = [(1, "a b", "s", "own")] * 2 + [(1, "c", "s", None)]
+    used.append((None, prose(0, 50_000), "s", "own"))
     rows = used + [(2, None, "s", "own"), (3, "", "empty", "own")]
     docs = frame(spark, f"{DOCS}, key string", rows)
     plan = plan_mix(docs, frame(spark, SCHEDULES, [("s", [1.0])]), budget_share=2)

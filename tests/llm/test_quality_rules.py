@@ -13,7 +13,8 @@ def counted_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {i + step for i, found in enumerate(windows) if counts[found] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    covered = {start + step for start in starts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 

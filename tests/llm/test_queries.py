@@ -127,8 +127,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert np.mean([row.source == "b" for row in mixed]) == pytest.approx(2 / 3, abs=0.02)
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    pieces = [p for row in packed for p in np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets)]
-    unpacked = [tokenizer.decode(piece[:-1].tolist()) for piece in pieces if len(piece)]
+    pieces = [np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:]) for row in packed]
+    unpacked = [tokenizer.decode(ids[:-1].tolist()) for sequence in pieces for ids in sequence]
     assert sorted(unpacked) == sorted(row.text for row in mixed)
 
 

@@ -29,7 +29,8 @@ def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
 
 
 def test_nulls_ties_and_repeated_rows_still_give_even_shards(spark):
-    rows = [(1, "hot", "own")] * 60 + [(None, None, None)] * 9 + [(n, "x", "own") for n in range(32)]
+    rows = [(1, "hot", "own")] * 60 + [(None, None, None)] * 9
+    rows += [(n, "x", "own") for n in range(32)]
     docs = frame(spark, "doc_id long, source string, rank string", rows)
     sharded = hilbert_shards(docs, ["source"], 7)
     assert_rows(sharded.select(docs.columns), rows)

@@ -61,7 +61,7 @@ def test_odd_pages_come_back_and_large_copies_become_revisits(spark, tmp_path, a
 def test_a_large_payload_streams_as_chunks_with_running_digests(spark, tmp_path):
     html = prose(0, 50_000)
     manifest = archive(spark, [(1, "u", html)], tmp_path / "first")
-    copied = warc.write_archives(warc.read_archives(manifest, 999), str(tmp_path / "second"))
+    copied = warc.write_archives(warc.read_archives(manifest, 999), str(tmp_path / "a copy"))
     chunks = warc.read_archives(copied, 100_000).collect()
     assert b"".join(chunk.data for chunk in chunks) == html.encode()
     assert [(c.chunk_no, c.is_last) for c in chunks] == [(n, n == 3) for n in range(4)]

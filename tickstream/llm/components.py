@@ -22,7 +22,7 @@ LINKS_PER_TASK = 2_000_000
 
 
 def number_nodes(rows: DataFrame, identifier: str, *facts: Column) -> DataFrame:
-    """Per ``digest``: its ``node`` number, ``copies``, ``least_id`` and the aggregates ``facts``."""
+    """Per ``digest``: its ``node`` number, ``copies``, ``least_id`` and aggregate ``facts``."""
     nodes = rows.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min(identifier).alias("least_id"), *facts
     )

@@ -66,7 +66,8 @@ def embedding_groups(
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         groups = component_ids(nodes, links).join(partners, "node", "left").fillna(0, ["partners"])
         groups = groups.selectExpr("digest", "partners + copies - 1 AS n_links", "component_id")
-        judged = lookup_join(rows.select("vec_id", "digest"), materialize(groups), ["digest"], "left")
+        members = rows.select("vec_id", "digest")
+        judged = lookup_join(members, materialize(groups), ["digest"], "left")
         component = F.coalesce("component_id", "vec_id").cast("long")
         return keep(
             judged.select(
@@ -81,7 +82,8 @@ def embedding_groups(
 def _digest() -> Column:
     """128 bits that identify a label and vector; null if the row can link with nothing."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
+    has_direction = F.exists("embedding", lambda value: value != 0)
+    usable = F.col("label").isNotNull() & is_finite & has_direction
     halves = [F.xxhash64(F.lit(name), "label", "embedding").alias(name) for name in ("high", "low")]
     return F.when(usable, F.struct(*halves))
 
@@ -107,7 +109,7 @@ def _build_shards(nodes: DataFrame, shard_size: int) -> DataFrame:
 
 
 def _search_shards(index: DataFrame, closeness: Closeness) -> DataFrame:
-    """Per linked node and pair of shards: its ``partners`` there, and a ``root`` that it reaches."""
+    """Per linked node and pair of shards: its ``partners`` there, and a ``root`` it reaches."""
 
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by([("shard", "ascending"), ("draw", "ascending")])

@@ -73,7 +73,8 @@ def _source_targets(
 ) -> DataFrame:
     """Per source: its size, schedule, target, and where its queue starts among all queues."""
     given = F.transform("weights", lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))
-    weights = F.when(F.size("weights") == 1, F.concat(given, given)).when(F.size("weights") > 1, given)
+    points = F.size("weights")
+    weights = F.when(points == 1, F.concat(given, given)).when(points > 1, given)
     sources = materialize(
         sized.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))
@@ -88,7 +89,7 @@ def _source_targets(
 
 
 def _water_level(sources: DataFrame, budget_share: float) -> float:
-    """The target per unit of weight at which the sources, each up to its supply, fill the budget."""
+    """The target per unit of weight at which sources, each up to its supply, fill the budget."""
     level = 0.0
     while True:
         exhausted = F.col("weight") * level >= F.col("supply")

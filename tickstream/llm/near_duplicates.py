@@ -91,7 +91,7 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(examples: DataFrame) -> DataFrame:
-    """The nodes and sketches in each band's buckets. Most buckets hold one node and are left out."""
+    """The nodes and sketches in each band's buckets. Most hold one node and are left out."""
     entries = examples.select("node", F.explode("bands").alias("group"))
     shared = materialize(entries.groupBy("group").count().filter("count > 1").select("group"))
     members = lookup_join(entries, shared, ["group"])

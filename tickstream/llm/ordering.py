@@ -106,7 +106,7 @@ def quantile_cell(rows: DataFrame, value: Column, cells: int) -> Column:
         total = counts.agg(F.sum("count")).first()[0] or 1
         placed = with_offset(counts, [F.col("key")], "before", F.col("count"))
         middle = (F.col("before") + F.col("count") / 2) / total
-        firsts = placed.groupBy(F.floor(middle * cells).alias("cell")).agg(F.min("key").alias("key"))
-        firsts = materialize(firsts)
+        cell = F.floor(middle * cells).alias("cell")
+        firsts = materialize(placed.groupBy(cell).agg(F.min("key").alias("key")))
         filled = sorted(row.cell for row in firsts.select("cell").collect())
         return F.get(long_array([0, *filled]), Boundaries(firsts).range_of(key))

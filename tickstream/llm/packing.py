@@ -70,7 +70,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     shorter, total = {}, 0
     for length in sorted(histogram):
         shorter[length], total = total, total + histogram[length]
-    runs = [run._asdict() | {"shorter": shorter[run.length]} for run in plan_slots(histogram, capacity)]
+    plan = plan_slots(histogram, capacity)
+    runs = [run._asdict() | {"shorter": shorter[run.length]} for run in plan]
     fields = pa.schema([(name, pa.int64()) for name in (*SlotRun._fields, "shorter")])
     slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(runs, fields))
 

@@ -150,7 +150,9 @@ def _combine_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     example = [F.first(name).alias(name) for name in pieces.columns if name not in kind]
     kinds = materialize(pieces.groupBy(*kind).agg(F.count("*").alias("copies"), *example))
     copied = lookup_join(pieces, kinds.filter("copies > 1").select(*kind), kind)
-    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("crowd"), F.min("copies").alias("rarest"))
+    crowds = kinds.groupBy("anchor").agg(
+        F.count("*").alias("crowd"), F.min("copies").alias("rarest")
+    )
     contested = materialize(crowds.filter("crowd > 1 AND rarest = 1").drop("rarest"))
     different = lookup_join(kinds.drop("copies", "digest"), contested, ["anchor"])
     return copied.select("key", "start", "length"), different
@@ -158,8 +160,8 @@ def _combine_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _with_data(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the bytes of pieces. They are listed per document, so that its text moves once."""
-    facts = [name for name in pieces.columns if name != "key"]
-    wanted = materialize(pieces.groupBy("key").agg(F.collect_list(F.struct(*facts)).alias("pieces")))
+    facts = F.struct(*[name for name in pieces.columns if name != "key"])
+    wanted = materialize(pieces.groupBy("key").agg(F.collect_list(facts).alias("pieces")))
     sources = texts.dropDuplicates(["key"]).join(wanted, "key")
     listed = sources.select("key", "data", F.inline("pieces"))
     return listed.withColumn("data", F.expr("substring(data, start + 1, length)"))
@@ -220,8 +222,11 @@ def _merged(found: DataFrame) -> DataFrame:
     With starts and ends each sorted, a gap is where a start lies beyond the end before it.
     """
     bounds = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    listed = found.groupBy("key").agg(F.collect_set(bounds).alias("found"))
-    listed = listed.selectExpr("key", "sort_array(found.start) starts", "sort_array(found.end) ends")
+    listed = (
+        found.groupBy("key")
+        .agg(F.collect_set(bounds).alias("found"))
+        .selectExpr("key", "sort_array(found.start) AS starts", "sort_array(found.end) AS ends")
+    )
     firsts = "filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1))"
     lasts = "filter(ends, (last, i) -> coalesce(get(starts, i + 1) > last, true))"
     spans = f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('start', a, 'end', b))"
@@ -236,8 +241,10 @@ def _rest(whole_characters: bool = False) -> Column:
             return F.substring(data, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
         def snapped(place: Column, step: int) -> Column:
-            steps = F.lit([step] * 3)
-            return F.aggregate(steps, place, lambda at, by: at + by * inside_character(at).cast("int"))
+            """A character has at most three bytes after its first."""
+            return F.aggregate(
+                F.lit([step] * 3), place, lambda at, by: at + by * inside_character(at).cast("int")
+            )
 
         def stretch(start: Column, end: Column) -> Column:
             if whole_characters:

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 from itertools import chain
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -58,8 +59,11 @@ def page_records(
     same record again.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    hashed = hashed.withColumn("capture", F.struct("page_id", "digest"))
+    hashed = (
+        pages.select("page_id", "url", payload.alias("payload"))
+        .withColumn("digest", F.sha1("payload"))
+        .withColumn("capture", F.struct("page_id", "digest"))
+    )
     large = hashed.filter(F.length("payload") >= min_revisit_bytes)
     large = materialize(large.select("capture", "digest"))
     originals = large.groupBy("digest").agg(F.max("capture.page_id").alias("original"))
@@ -128,7 +132,7 @@ def write_archives(chunks: DataFrame, path: str, archive_bytes: int = 256 << 20)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         for first in rows:
-            name = f"{folder}/{uuid.uuid4().hex}.warc.gz"
+            name = f"{quote(folder, safe=':/@')}/{uuid.uuid4().hex}.warc.gz"
             files, location = FileSystem.from_uri(name)
             with files.open_output_stream(location, None, _BATCH_BYTES) as archive:
                 records = _write_records(archive, chain([first], rows), archive_bytes)
