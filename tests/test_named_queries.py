@@ -45,7 +45,8 @@ def test_ingested_records_equal_the_accepted_messages_as_json(spark):
 
 def test_log_addresses_follow_the_feed_without_gaps(spark):
     data_dir = sample_dir("sf0.001")
-    written = {row[:2]: row[2:] for row in rows_of(QUERIES["ordered_trade_log_job"](spark, data_dir))}
+    log = QUERIES["ordered_trade_log_job"](spark, data_dir)
+    written = {row[:2]: row[2:] for row in rows_of(log)}
     in_feed_order = duck(data_dir).sql(
         f"""SELECT frame_id, element_no FROM {ACCEPTED_MESSAGES} JOIN feed_frames USING (frame_id)
             ORDER BY arrived_at, frame_id, element_no"""

@@ -138,7 +138,8 @@ def test_ingestion_keeps_the_feeds_order_over_restarts_and_reports_skips(spark,
 
 def test_a_busy_log_partition_is_numbered_by_many_tasks_and_only_once(spark, tmp_path):
     rows = [(n // 2, n % 2, at(0), "hot", str(n)) for n in reversed(range(200))]
-    schema = "frame_id long, element_no int, logged_at timestamp, record_key string, record_value string"
+    origin = "frame_id long, element_no int, logged_at timestamp"
+    schema = f"{origin}, record_key string, record_value string"
     log = FolderLog(str(tmp_path), 3)
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         for _ in range(2):
@@ -148,7 +149,7 @@ def test_a_busy_log_partition_is_numbered_by_many_tasks_and_only_once(spark, tmp
     assert len(written.inputFiles()) == 4
 
 
-def test_a_rate_limit_spreads_a_backlog_over_batches_that_log_their_rows(spark, log, tmp_path, caplog):
+def test_a_rate_limit_makes_several_batches_that_log_their_rows(spark, log, tmp_path, caplog):
     for symbols in ("AB", "C"):
         log.deliver(records(*[message(symbol=symbol) for symbol in symbols]))
     stream = FolderLog(log.path, 3, batch_bytes=1).stream(spark)

@@ -149,7 +149,8 @@ def _top_scores(members: pa.Table, symbols: pa.Table, count: int) -> pa.Table:
     symbols = symbols.sort_by("symbol")
     scores = wins = np.zeros((len(members), len(symbols)))
     if scores.size:
-        tastes, traits = (_as_matrix(side["factors"].combine_chunks()) for side in (members, symbols))
+        tastes = _as_matrix(members["factors"].combine_chunks())
+        traits = _as_matrix(symbols["factors"].combine_chunks())
         scores, count = tastes @ traits.T, min(count, len(symbols))
         least = np.partition(scores, -count, axis=1)[:, [-count]]
         better, tied = scores > least, scores == least

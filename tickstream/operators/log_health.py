@@ -70,7 +70,8 @@ def with_key_position(log: DataFrame) -> DataFrame:
 
 def delay_quantiles(trades: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Per UTC hour of arrival: how many trades exceed ``lateness``, and estimated delays."""
-    delay = F.coalesce(F.try_subtract(F.unix_millis("logged_at"), "event_ms"), F.lit(_LONGEST_DELAY))
+    difference = F.try_subtract(F.unix_millis("logged_at"), "event_ms")
+    delay = F.coalesce(difference, F.lit(_LONGEST_DELAY))
     return trades.groupBy(period_start("logged_at", HOUR_MS).alias("hour_start")).agg(
         F.count("*").alias("trade_count"),
         F.count_if(delay > duration_ms(lateness)).alias("late_count"),

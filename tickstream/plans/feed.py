@@ -38,7 +38,7 @@ def frame_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_trade_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed with a stop halfway, and list each record's log address and place in its key."""
+    """Ingest the feed with a stop halfway, and list each record's log address."""
     settings = job_settings(spark, data_dir, TRADE_LOG=new_log(spark))
     feed = read_table(spark, data_dir, "feed_frames")
     replay = Replay.in_equal_parts(feed, F.unix_micros("arrived_at"), 2)

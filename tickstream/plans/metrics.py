@@ -119,8 +119,8 @@ def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
         now = datetime.fromtimestamp((hour_ms + HOUR_MS) / 1_000, timezone.utc)
         dashboard = Dashboard(table.last_rows(settings.row_limit), now=now)
         dashboard.publish(folder.child(f"panels-{hour_ms}"))
-        size = F.lit(table.read().count()).cast("long")
-        page = dashboard.annotated_rows().withColumns({"refreshed_at": F.lit(now), "stored_rows": size})
+        facts = {"refreshed_at": F.lit(now), "stored_rows": table.read().agg(F.count("*")).scalar()}
+        page = dashboard.annotated_rows().withColumns(facts)
         pages.append(page.select(*pages.schema.names), str(hour_ms))
 
     hourly_frames(spark, data_dir).play_stages(

@@ -63,7 +63,8 @@ def start_ingest(
         with cached(unpack(batch)) as unpacked:
             counts = outcome_counts(unpacked)
             report = counts.drop("first_arrival").first().asDict()
-            log.append(accepted_records(unpacked).withColumnRenamed("arrived_at", "logged_at"), label)
+            records = accepted_records(unpacked).withColumnRenamed("arrived_at", "logged_at")
+            log.append(records, label)
             logger.info("ingest: batch %s has %s", label.rpartition("-")[2], report)
             if trace is not None:
                 trace.append(counts, label)

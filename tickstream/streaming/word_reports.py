@@ -60,8 +60,8 @@ def stream_sql_report(
         added = materialize(count_per_interval(batch, interval))
         totals.upsert(added, label)
         touched = materialize(added.select("interval_start").distinct())
-        earliest = touched.agg(F.min(F.unix_micros("interval_start"))).first()[0]
-        recent = totals.read().filter(F.col("interval_start") >= F.timestamp_micros(F.lit(earliest)))
+        first = touched.agg(F.min(F.unix_micros("interval_start"))).first()[0]
+        recent = totals.read().filter(F.col("interval_start") >= F.timestamp_micros(F.lit(first)))
         copies = F.col("occurrences")
         counts, repeats = materialize_and_measure(
             lookup_join(recent, touched, ["interval_start"]), F.sum(copies - 1)
