@@ -1,5 +1,7 @@
 import os
+import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +13,8 @@ from tests.llm.support import prose, texts_frame
 from tests.support import assert_rows, frame
 from tickstream.llm.packing import assemble_sequences, pack_pieces, plan_slots
 from tickstream.llm.recipes import TOKENIZER_FILE
-from tickstream.llm.tokens import token_pieces
+from tickstream.llm.texts import Texts
+from tickstream.llm.tokens import Encoder, token_pieces
 
 
 @settings(database=None, deadline=None)
@@ -38,13 +41,24 @@ def test_pieces_hold_the_tokenizers_ids_and_only_the_first_is_short(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, end in enumerate(reversed(range(len(ids), 0, -64))):
             start = max(end - 64, 0)
-            expected.append((doc_id, piece, start, end - start, np.uint32(ids[start:end]).tobytes()))
+            packed = np.uint32(ids[start:end]).tobytes()
+            expected.append((doc_id, piece, start, end - start, packed))
     assert_rows(token_pieces(texts_frame(spark, rows), path, 64, 0), expected)
 
 
+def test_encoding_each_distinct_word_once_changes_no_id():
+    definition = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+    chance, tokenizer = random.Random(0), Tokenizer.from_str(definition)
+    parts = [*"  \n\t\r\xa0\x85\x7f\x1c\0'é1.a", "the", "'s"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(3000)]
+    found = Encoder(definition).encode(Texts.of([text.encode() for text in texts]))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [list(ids) for ids in found] == [encoding.ids for encoding in expected]
+
+
 def test_every_piece_gets_a_slot_and_sequences_have_no_gaps(spark):
-    lengths = [7] * 40 + [3] * 40 + [10] * 5 + [5, 5]
-    rows = [(n % 30 or None, 0, size, bytes([n]) * 4 * size, "own") for n, size in enumerate(lengths)]
+    sizes = [7] * 40 + [3] * 40 + [10] * 5 + [5, 5]
+    rows = [(n % 30 or None, 0, size, bytes([n]) * 4 * size, "own") for n, size in enumerate(sizes)]
     schema = "doc_id long, piece int, length long, token_ids binary, seat string"
     packed = pack_pieces(frame(spark, schema, rows), 10)
     assert_rows(packed.drop("sequence_id", "offset"), rows)
@@ -53,7 +67,8 @@ def test_every_piece_gets_a_slot_and_sequences_have_no_gaps(spark):
     assert sorted(sequences) == list(range(46))
     assert {(row.n_tokens, len(row.token_ids)) for row in sequences.values()} == {(10, 40)}
     for piece in packed.collect():
-        assert sequences[piece.sequence_id].token_ids[4 * piece.offset :].startswith(piece.token_ids)
+        sequence = sequences[piece.sequence_id]
+        assert sequence.token_ids[4 * piece.offset :].startswith(piece.token_ids)
 
 
 @pytest.mark.parametrize("length", [None, 11])

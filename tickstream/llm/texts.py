@@ -46,13 +46,15 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Small slices of ``batches``, each with its column ``text``. A text is never cut."""
+def text_batches(
+    batches: Iterable[pa.RecordBatch], size: int = _BATCH_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Slices of about ``size`` bytes, each with its column ``text``. A text is never cut."""
     for batch in batches:
         column = batch.column("text")
         encoded = column.cast(pa.large_binary())
         bounds = np.frombuffer(encoded.buffers()[1], np.int64, len(column) + 1, 8 * encoded.offset)
-        for part in batches_of(np.diff(bounds) + 1, _BATCH_BYTES):
+        for part in batches_of(np.diff(bounds) + 1, size):
             yield batch[part], Texts.of([text or b"" for text in encoded[part].to_pylist()])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +14,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tickstream.llm.arrays import distinct
 from tickstream.llm.texts import Texts, map_batches, text_batches
 
 # How a byte-level tokenizer cuts text before it merges bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 # Anything outside the Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul ranges whose
 # character classes are the same in every recent version of Unicode.
@@ -28,6 +31,12 @@ _UNSETTLED_CHARACTER = re.compile(
 # tiktoken takes quadratic time or deep recursion on longer words and runs of white space.
 _LONGEST_QUICK_RUN = 2000
 
+# Stands between the words that tiktoken gets. No text with this character goes there.
+_SEPARATOR, _SEPARATOR_ID = "\uffff", 2**31 - 1
+
+# Each distinct word of so much text is encoded once.
+_BATCH_BYTES = 4 << 20
+
 
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives for a tokenizer file.
@@ -46,21 +55,44 @@ class Encoder:
 
     def encode(self, texts: Texts) -> Iterator[Sequence[int]]:
         """The ids of each text, without added special tokens."""
-        words = texts.words()
-        edges = np.sort(np.concatenate([words.starts, words.ends, texts.bounds]), kind="stable")
-        long_runs = edges[:-1][np.diff(edges) > _LONGEST_QUICK_RUN]
-        awkward = set(np.searchsorted(texts.bounds, long_runs, side="right") - 1)
-        for number, (start, end) in enumerate(pairwise(texts.bounds.tolist())):
-            text = texts.data[start : end - 1].decode(errors="replace")
-            if self._quick and number not in awkward and self._is_ordinary(text):
-                yield self._quick.encode_to_numpy(text, disallowed_special=())
+        cuts = _word_cuts(texts)
+        long_runs = cuts[:-1][np.diff(cuts) > _LONGEST_QUICK_RUN]
+        places = pairwise(texts.bounds.tolist())
+        strings = [texts.data[start : end - 1].decode(errors="replace") for start, end in places]
+        is_quick = np.array([bool(self._quick) and self._is_ordinary(text) for text in strings])
+        is_quick[np.searchsorted(texts.bounds, long_runs, side="right") - 1] = False
+        quick = self._encode_by_words(Texts.of([t.encode() for t in compress(strings, is_quick)]))
+        for text, by_words in zip(strings, is_quick):
+            if by_words:
+                yield next(quick)
             else:
                 yield self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_by_words(self, texts: Texts) -> Iterator[np.ndarray]:
+        cuts = _word_cuts(texts)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        listed = _SEPARATOR.join(["", *words.dictionary.to_numpy(zero_copy_only=False), ""])
+        ids = self._quick.encode_to_numpy(listed, allowed_special="all")
+        gaps = np.flatnonzero(ids == _SEPARATOR_ID)
+        by_word = pa.LargeListArray.from_arrays(gaps - np.arange(len(gaps)), np.delete(ids, gaps))
+        in_order = by_word.take(words.indices)
+        ids, before = in_order.values.to_numpy(), in_order.offsets.to_numpy()
+        starts, ends = before[np.searchsorted(cuts, [texts.bounds[:-1], texts.bounds[1:] - 1])]
+        for start, end in zip(starts, ends):
+            yield ids[start:end]
+
     def _is_ordinary(self, text: str) -> bool:
         return not _UNSETTLED_CHARACTER.search(text) and not any(t in text for t in self._added)
 
 
+def _word_cuts(texts: Texts) -> np.ndarray:
+    """Places that no token spans: the ends of texts, and spaces after visible ASCII characters."""
+    data = np.frombuffer(texts.data, np.int8)
+    spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
+    return distinct(np.concatenate([spaces, texts.bounds, texts.bounds[1:] - 1]))
+
+
 def _as_tiktoken(parts: dict) -> tiktoken.Encoding | None:
     """The tokenizer as ranks, if it is a byte-level BPE whose ids follow its order of merges."""
     model, splitter = parts["model"], parts["pre_tokenizer"] or {}
@@ -84,8 +116,9 @@ def _as_tiktoken(parts: dict) -> tiktoken.Encoding | None:
     if None in ids or any(earlier >= later for earlier, later in pairwise(ids[256:])):
         return None
     ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
+    special = {_SEPARATOR: _SEPARATOR_ID}
     return tiktoken.Encoding(
-        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
     )
 
 
@@ -108,7 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, _BATCH_BYTES):
             pieces = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
                 packed, count = np.asarray(ids, "<u4").tobytes() + ending, len(ids) + 1
