@@ -42,6 +42,11 @@ def test_listings_are_read_untrimmed_with_repeats(spark, asset_csv, caplog):
     )
 
 
+def test_a_line_of_unicode_spaces_is_no_listing(spark, tmp_path):
+    (tmp_path / "blank.csv").write_text(HEADER + "\xa0\u3000\n", encoding="utf-8")
+    assert read_asset_csv(spark, str(tmp_path / "blank.csv")).isEmpty()
+
+
 def test_each_detail_is_the_last_one_given(spark, asset_csv):
     symbols = frame(spark, "symbol string", [("AAA",), ("ZZZ",), (None,)])
     enriched = with_assets(symbols, asset_details(read_asset_csv(spark, asset_csv)))

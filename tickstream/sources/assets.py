@@ -38,7 +38,7 @@ def parse_asset_lines(lines: DataFrame) -> DataFrame:
     """
     return (
         without_header(lines)
-        .filter(F.col("line").rlike(r"[^\x00-\x20]"))
+        .filter(F.col("line").rlike(r"(?U)[^\x00-\x20\s]"))
         .select("line_no", F.from_csv("line", _SCHEMA, _DIALECT).alias("listing"))
         .select("line_no", *[f"listing.{name}" for name in LISTING_COLUMNS])
     )
