@@ -7,7 +7,13 @@ import pytest
 from tests.llm.support import least_reachable, prose, texts_frame, words_of
 from tests.support import assert_rows, frame, rows_of
 from tickstream.llm import components, near_duplicates
-from tickstream.llm.minhash import Likeness, estimate_similarity, minhash_samples, odd_sketches
+from tickstream.llm.minhash import (
+    SHARED_BANDS,
+    Likeness,
+    estimate_similarity,
+    minhash_samples,
+    odd_sketches,
+)
 from tickstream.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -73,6 +79,28 @@ def test_crowds_in_many_blocks_lose_no_link(spark, monkeypatch, as_if_huge):
     assert_rows(near_duplicate_groups(texts_frame(spark, rows), Likeness(words=2)), expected)
 
 
+def test_nodes_with_three_common_bands_meet_and_crowded_buckets_empty(spark):
+    chance = random.Random(0)
+    bands = [[-1, -2, *(10 * band + chance.randrange(5) for band in range(6))] for _ in range(60)]
+    rows = [(node, keys, b"") for node, keys in enumerate(bands)]
+    examples = frame(spark, "node long, bands array<long>, sketch binary", rows)
+    entered = near_duplicates.bucket_members(examples).select("node", "group")
+    assert_rows(entered, [(node, key) for node, keys in enumerate(bands) for key in keys[2:]])
+
+
+def test_buckets_of_equal_size_are_skipped_alike_by_all_their_nodes(spark):
+    rows = [(0, [1, 2, 3, 4], b""), (1, [3, 1, 5, 2], b""), (2, [6, 7, 8], b""), (3, [7, 6], b"")]
+    examples = frame(spark, "node long, bands array<long>, sketch binary", rows)
+    assert_rows(near_duplicates.bucket_members(examples).select("node", "group"), [(0, 1), (1, 1)])
+
+
+def test_pairs_just_at_the_threshold_share_enough_bands():
+    members = np.random.default_rng(1).integers(0, 1 << 63, (5_000, 100), np.uint64)
+    sides = members[:, :90], members[:, 10:]
+    left, right = (Likeness().bands(minhash_samples(list(side))) for side in sides)
+    assert (left == right).sum(axis=1).min() >= SHARED_BANDS
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(2, text, "a"), (2, text, "a"), (3, edited(text, 1, 0), "b"), (4, None, "c")]

@@ -18,6 +18,9 @@ from tickstream.llm.texts import Texts
 SAMPLES = 256
 SKETCH_BITS = 1024
 
+# Texts are candidates if they agree in so many bands.
+SHARED_BANDS = 3
+
 _SEEDS = scramble(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 _MULTIPLIERS = _SEEDS.astype(np.uint32) | 1
 
@@ -29,7 +32,7 @@ _TOLERATED_DEVIATIONS = 6
 class Likeness:
     """Texts are alike if their sets of ``words``-word shingles share ``percent`` of their union.
 
-    ``miss_rate`` bounds the chance that a pair just at that threshold shares no band.
+    ``miss_rate`` bounds the chance that a pair just at that threshold shares too few bands.
     """
 
     words: int = 5
@@ -43,12 +46,20 @@ class Likeness:
 
     def banding(self) -> tuple[int, int]:
         """The number of bands and the samples in each: the longest bands that keep the rate."""
-        for length in range(SAMPLES, 0, -1):
-            for count in range(1, SAMPLES // length + 1):
-                if (1 - (self.percent / 100) ** length) ** count <= self.miss_rate:
-                    return count, length
+        for length in range(SAMPLES // SHARED_BANDS, 0, -1):
+            counts = range(SHARED_BANDS, SAMPLES // length + 1)
+            if self._keeps_rate(counts[-1], length):
+                return next(count for count in counts if self._keeps_rate(count, length)), length
         raise ValueError(f"{SAMPLES} samples cannot reach this miss rate at this threshold")
 
+    def _keeps_rate(self, count: int, length: int) -> bool:
+        agreeing = (self.percent / 100) ** length
+        too_few = sum(
+            math.comb(count, shared) * agreeing**shared * (1 - agreeing) ** (count - shared)
+            for shared in range(SHARED_BANDS)
+        )
+        return too_few <= self.miss_rate
+
     def shingle_sets(self, texts: Texts) -> list[np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes, ignoring the case of A to Z.
 
@@ -66,7 +77,7 @@ class Likeness:
         return list(map(distinct, split_by_owner(shingles[whole], owners[whole], len(texts))))
 
     def bands(self, samples: np.ndarray) -> np.ndarray:
-        """A key per text and band. Texts that share a key are candidates."""
+        """A key per text and band. The texts with the same key form a bucket."""
         count, length = self.banding()
         keys = _SEEDS[:count]
         for place in range(length):

@@ -1,6 +1,6 @@
 """Grouping near-duplicate documents by MinHash bands, odd sketches and an exact check.
 
-Texts that share a band are compared by their odd sketches alone, which connects them into
+Texts that share bands are compared by their odd sketches alone, which connects them into
 *families* of likely duplicates. Only then are texts fetched, once per family member rather than
 once per band or pair, and each family falls into the groups that the full sets confirm.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickstream.llm.columns import ROW_KEY, row_key, stow, unstow
 from tickstream.llm.components import component_ids, number_nodes, roots
 from tickstream.llm.linking import link_within_groups
-from tickstream.llm.minhash import Likeness, minhash_samples, odd_sketches
+from tickstream.llm.minhash import SHARED_BANDS, Likeness, minhash_samples, odd_sketches
 from tickstream.llm.scratch import scratch_space
 from tickstream.llm.texts import map_batches, text_batches
 from tickstream.operators.joins import lookup_join
@@ -56,7 +56,7 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     examples = nodes.select("node", "example.*")
 
     likely = link_within_groups(
-        _bucket_members(examples), partial(_by_sketch, likeness), F.lit(1 / BLOCK_MEMBERS)
+        bucket_members(examples), partial(_by_sketch, likeness), F.lit(1 / BLOCK_MEMBERS)
     )
     relatives = materialize(roots(likely).join(examples.drop("bands"), "node"))
     families = texts.join(relatives, "key").selectExpr("root AS group", "node", "sketch", "text")
@@ -90,12 +90,25 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return map_batches(texts, sign, schema)
 
 
-def _bucket_members(examples: DataFrame) -> DataFrame:
-    """The nodes and sketches in each band's buckets. Most hold one node and are left out."""
+def bucket_members(examples: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``sketch`` with the buckets, as ``group``, in which to compare it.
+
+    Candidates share ``SHARED_BANDS`` of their ``bands``, so they still meet in the smallest of
+    those buckets when every node stays out of all but one of its ``SHARED_BANDS`` largest. That
+    empties the buckets that boilerplate and frequent phrases fill with unrelated texts.
+    """
     entries = examples.select("node", F.explode("bands").alias("group"))
-    shared = materialize(entries.groupBy("group").count().filter("count > 1").select("group"))
-    members = lookup_join(entries, shared, ["group"])
-    return materialize(members.join(examples.select("node", "sketch"), "node"))
+    shared = materialize(entries.groupBy("group").count().filter("count > 1"))
+    largest_first = F.sort_array(F.collect_list(F.struct("count", "group")), asc=False)
+    candidates = (
+        lookup_join(entries, shared, ["group"], counts=shared)
+        .groupBy("node")
+        .agg(largest_first["group"].alias("groups"))
+        .filter(F.size("groups") >= SHARED_BANDS)
+        .join(examples.select("node", "sketch"), "node")
+    )
+    entered = F.slice("groups", SHARED_BANDS, F.size("groups"))
+    return materialize(candidates.select(F.explode(entered).alias("group"), "node", "sketch"))
 
 
 def _by_sketch(likeness: Likeness, rows: pa.RecordBatch) -> Callable[..., np.ndarray]:
