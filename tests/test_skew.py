@@ -3,12 +3,13 @@
 import random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan
 from tickstream.functions.times import floor_to
 from tickstream.operators import joins, ordered
+from tickstream.session import planned_by
 
 
 @pytest.fixture
@@ -45,6 +46,17 @@ def test_rows_pinned_by_one_key_can_be_joined_by_another(spark, skewed, as_if_hu
     with joins.pinned(rows, ["key"]) as by_key:
         assert joins.lookup_join(by_key.rows, lookup, ["other"]).count() == 600
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert SparkSession.active() is spark
+
+
+def test_a_loop_keeps_its_settings_from_other_queries(spark, skewed):
+    before = spark.conf.getAll
+    with joins.pinned(skewed, ["key"]) as by_key:
+        totals = by_key.rows.groupBy("value").count()
+        assert "AdaptiveSparkPlan" not in physical_plan(totals)
+        assert "AdaptiveSparkPlan" in physical_plan(planned_by(spark, totals))
+        assert spark.conf.getAll == before
+    assert SparkSession.active() is spark
 
 
 def test_a_key_may_be_hot_on_both_sides(skewed, as_if_huge):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.numbers import is_finite
 from tickstream.graph.edges import vertices
 from tickstream.operators.joins import many_to_many_join, pinned
+from tickstream.session import planned_by
 from tickstream.sources.workspace import LoopState, materialize
 
 _HOPS_PER_SAVE = 4
@@ -38,8 +39,8 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
 def distances_from(edges: DataFrame, source: int) -> DataFrame:
     """Each vertex ``id`` with its least ``total`` distance from ``source``, else infinity.
 
-    Only edges with a finite ``distance`` of at least 0 can be travelled. Each step sets out
-    from the vertices that the step before improved.
+    Only edges with a finite ``distance`` of at least 0 can be travelled. Each hop sets out only
+    from the vertices that the hop before brought closer than their last saved distance.
     """
     usable = edges.filter(is_finite(F.col("distance")) & (F.col("distance") >= 0))
     roads = materialize(usable.groupBy("src", "dst").agg(F.min("distance").alias("distance")))
@@ -49,17 +50,21 @@ def distances_from(edges: DataFrame, source: int) -> DataFrame:
         F.lit(True).alias("improved"),
     )
     one_hop_on = F.min(F.col("total") + F.col("distance")).alias("total")
+    closer = F.coalesce(F.col("total") < F.col("known"), F.lit(True))
     improved = F.coalesce(F.min("total") < F.min("known"), F.lit(True)).alias("improved")
     state = LoopState()
     with pinned(roads, ["src"]) as outgoing:
-        unsettled = True
+        best, unsettled = planned_by(outgoing.rows.sparkSession, best), True
         while unsettled:
             reached = best.filter("improved").select("src", "total")
             offers = best.select("src", "total", F.col("total").alias("known"))
-            for _ in range(_HOPS_PER_SAVE):
+            known = offers.drop("total")
+            for hop in range(_HOPS_PER_SAVE):
+                if hop:
+                    reached = reached.join(known, "src", "left").filter(closer).drop("known")
                 reached = outgoing.join(reached).groupBy(F.col("dst").alias("src")).agg(one_hop_on)
                 offers = offers.unionByName(reached, allowMissingColumns=True)
             merged = offers.groupBy("src").agg(F.min("total").alias("total"), improved)
             best, unsettled = state.save_and_measure(merged, F.bool_or("improved"))
-    totals = best.select(F.col("src").alias("id"), "total")
+    totals = planned_by(edges.sparkSession, best).select(F.col("src").alias("id"), "total")
     return vertices(edges).join(totals, "id", "left").fillna(float("inf"), ["total"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickstream.graph.edges import vertices
 from tickstream.operators.joins import lookup_join, pinned
+from tickstream.session import planned_by
 from tickstream.sources.workspace import LoopState, materialize
 
 RESET = 0.15
@@ -35,7 +36,7 @@ def fixed_page_rank(edges: DataFrame, iterations: int) -> DataFrame:
                 received = outgoing.join(ranks).groupBy(F.col("dst").alias("src"))
                 ranks = received.agg(new_rank.alias("rank"))
             ranks = state.save(ranks)
-    return ranks.withColumnRenamed("src", "id")
+    return planned_by(edges.sparkSession, ranks).withColumnRenamed("src", "id")
 
 
 def converged_page_rank(
@@ -73,6 +74,7 @@ def converged_page_rank(
                 received = outgoing.join(ranks).groupBy(F.col("dst").alias("src"))
                 ranks = received.agg(new_rank, old_rank)
             ranks, change = state.save_and_measure(ranks, largest_change)
+    ranks = planned_by(edges.sparkSession, ranks)
     scaled = F.col("rank") / ranks.agg(F.avg("rank")).scalar()
     return ranks.select(F.col("src").alias("id"), scaled.alias("rank"))
 

@@ -19,7 +19,7 @@ from tickstream.functions.vectors import dot
 from tickstream.models.fitted import SEED, Fitted, fitted
 from tickstream.operators.joins import lookup_join, pinned
 from tickstream.operators.ordered import top_rows_per_group
-from tickstream.session import ship_code_with_tasks
+from tickstream.session import planned_by, ship_code_with_tasks
 from tickstream.sources.workspace import LoopState, materialize
 
 # About so many members meet about so many symbols in one matrix of scores (32 MB).
@@ -90,7 +90,8 @@ def fit_factors(
                 members = materialize(members)
             raters = by_member.join(_spread(members, rank))
             symbols = state.save(raters.groupBy("symbol").agg(solution))
-    return FactorModel(members, symbols)
+    spark = ratings.sparkSession
+    return FactorModel(planned_by(spark, members), planned_by(spark, symbols))
 
 
 def evaluate_on_held_out(ratings: DataFrame, is_held_out: Column) -> Fitted:

@@ -13,7 +13,8 @@ from tickstream.session import (
     cached,
     fits_broadcast,
     partitions_for,
-    scoped_settings,
+    planned_by,
+    session_with,
     shuffle_partitions,
 )
 
@@ -63,8 +64,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 def pinned(rows: DataFrame, keys: Sequence[str]) -> Iterator[SaltedRows]:
     """Cache ``rows`` salted, partitioned and sorted, so that joins in a loop never move them.
 
-    Every pass of such a loop has the same plan. Within the block Spark therefore does not plan
-    again between stages, and shares their generated code.
+    Every pass of such a loop has the same plan. The pinned rows therefore get a session of their
+    own, in which Spark does not plan again between stages and shares their generated code. Hand
+    the loop's results back to the caller's session with ``planned_by``.
     """
     lanes = Lanes(rows, keys)
     placement = [*keys, *lanes.columns]
@@ -73,9 +75,9 @@ def pinned(rows: DataFrame, keys: Sequence[str]) -> Iterator[SaltedRows]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    with scoped_settings(rows.sparkSession, loop_settings):
-        placed = lanes.deal(rows).repartition(*placement).sortWithinPartitions(*placement)
-        with cached(placed):
+    with session_with(rows.sparkSession, loop_settings) as loop_session:
+        dealt = planned_by(loop_session, lanes.deal(rows))
+        with cached(dealt.repartition(*placement).sortWithinPartitions(*placement)) as placed:
             yield SaltedRows(placed, lanes)
 
 

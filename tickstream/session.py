@@ -40,6 +40,26 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    """A copy of the session with other SQL settings, which no concurrent query sees."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    try:
+        yield copy
+    finally:
+        # Making a DataFrame of local rows in the copy has marked that as the active session.
+        SparkSession._activeSession = spark
+        spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+
+
+def planned_by(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same ``rows`` in another session, whose settings then apply to all built on them."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block."""
