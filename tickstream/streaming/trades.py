@@ -30,7 +30,6 @@ from tickstream.streaming.runner import (
     Target,
     allow_lateness,
     start_aggregate,
-    start_appends,
     start_batches,
 )
 
@@ -122,10 +121,18 @@ def start_alerts(spark: SparkSession, settings: Settings, drain: bool = False) -
         "symbol", "window_end", "trade_count", "price_range_pct"
     )
     details = load_asset_details(spark, settings)
-    if details is not None:
-        alerts = with_assets(alerts, details)
+
+    def enriched(rows: DataFrame) -> DataFrame:
+        return rows if details is None else with_assets(rows, details)
+
+    alert_log = CommitFolder(spark, settings.alert_log, enriched(alerts).schema)
+
+    # Joined batch by batch, a busy symbol can be salted if the details are too many to broadcast.
+    def write(batch: DataFrame, label: str) -> None:
+        alert_log.append(enriched(batch), label)
+
     target = Target(settings.alert_log, settings.checkpoint("alerts"), drain)
-    return start_appends(alerts, "alerts", target)
+    return RunningJob(start_aggregate(alerts, "append", write, "alerts", target), alert_log.read)
 
 
 def load_asset_details(spark: SparkSession, settings: Settings) -> DataFrame | None:
