@@ -35,6 +35,19 @@ def test_the_order_follows_the_schedules(spark):
     assert rising == pytest.approx([25, 75, 125, 175], abs=1)
 
 
+def test_short_documents_make_up_for_a_long_one_at_the_target(spark):
+    sizes = [300] + [10] * 70
+    sources = [f"s{n}" for n in range(30)]
+    rows = [(n, "word " * size, source) for source in sources for n, size in enumerate(sizes)]
+    schedules = frame(spark, SCHEDULES, [(source, [1.0, 3.0]) for source in sources])
+    plan = plan_mix(frame(spark, DOCS, rows), schedules, budget_share=1.502)
+    taken = plan.groupBy("source").agg(F.sum("taken").alias("taken"))
+    assert_rows(taken.select("taken").distinct(), [(1500,)])
+    for row in plan.collect():
+        assert len(row.positions) in (1, 2) and row.positions == sorted(set(row.positions))
+        assert 0 < row.positions[0] and row.positions[-1] < 1
+
+
 def test_odd_rows_are_used_as_planned_and_keep_their_columns(spark):
     used = [(1, "a b", "s", "own")] * 2 + [(1, "c", "s", None)]
     used.append((None, prose(0, 50_000), "s", "own"))

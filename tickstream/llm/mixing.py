@@ -3,7 +3,8 @@
 A schedule gives a source's weight at evenly spaced times from the start of training to its
 end, joined by straight lines. Its integral is the source's overall weight, which sets its
 target. The integral up to a time is the source's cumulative demand; a document is due when that
-demand reaches the middle of its place in the source's queue.
+demand reaches the middle of its place in the source's queue. Where a long document straddles the
+target, the source's shortest ones make up the difference.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ def plan_mix(
 
     Each row gives ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``,
     ``positions`` (when it is used, from 0 to 1) and ``taken`` (size times uses). Documents stay
-    whole, so a source misses its target by half a document at most. A null source is a source
-    like any other. Documents of size 0 and sources without a schedule are not used. Repeated
-    rows and rows without an id are planned one by one.
+    whole, so a source misses its target by half a document at most, and mostly by half a short
+    one. A null source is a source like any other. Documents of size 0 and sources without a
+    schedule are not used. Repeated rows and rows without an id are planned one by one.
     """
     size = word_count(whole_text()) if size is None else F.coalesce(size, F.lit(0)).cast("long")
     with work_scope() as keep:
@@ -44,7 +45,8 @@ def plan_mix(
         sources = _source_targets(sized, schedules, budget_share, most_epochs)
         shuffled = [F.col("source_key"), F.xxhash64("key", F.lit(seed)), F.col("key")]
         queued = materialize(with_offset(sized, shuffled, "offset", F.col("size")))
-        planned = lookup_join(queued, sources, ["source_key"]).withColumn("positions", _positions())
+        due = lookup_join(queued, sources, ["source_key"]).withColumn("demands", _demands())
+        planned = _evened_out(due).withColumn("positions", F.transform("demands", _time_of_demand))
         taken = (F.col("size") * F.size("positions")).alias("taken")
         facts = ["doc_id", "source_key.source", "size", "source_size", "target"]
         return keep(planned.select(*facts, taken, "positions", "key"))
@@ -116,17 +118,39 @@ def _integrals(weights: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), steps), F.array(F.lit(0.0)), extend)
 
 
-def _positions() -> Column:
-    """The times at which the source's demand reaches the document, once per pass of its queue."""
+def _demands() -> Column:
+    """The source's cumulative demands that reach the document, one per pass of its queue."""
     middle = F.col("offset") - F.col("queue_start") + F.col("size") / 2
     uses = F.ceil((F.col("target") - middle) / F.col("source_size")).cast("int")
+    epochs = F.sequence(F.lit(0), uses - 1)
+    demands = F.transform(epochs, lambda epoch: middle + epoch * F.col("source_size"))
+    return F.when((F.col("size") > 0) & (middle < F.col("target")), demands).otherwise(F.array())
+
+
+def _evened_out(due: DataFrame) -> DataFrame:
+    """Move each source's shortest documents into or out of its last pass while that helps."""
+    size, uses = F.col("size"), F.size("demands")
+    totals = materialize(due.groupBy("source_key").agg(F.sum(size * uses).alias("supplied")))
+    rows = lookup_join(due, totals, ["source_key"])
+    lacking = F.col("target") - F.col("supplied")
+    in_last_pass = uses * F.col("source_size") >= F.col("target")
+    helps = (size > 0) & (size / 2 < F.abs(lacking)) & (in_last_pass == (lacking < 0))
+
+    shortest_first = [F.col("source_key"), size, F.col("offset")]
+    lined_up = materialize(with_offset(rows.filter(helps), shortest_first, "ahead", size))
+    starts = materialize(lined_up.groupBy("source_key").agg(F.min("ahead").alias("line_start")))
+    middle = F.col("ahead") - F.col("line_start") + size / 2
+    demands = (
+        F.when(middle < lacking, F.array_append("demands", F.col("supplied") + middle))
+        .when(middle < -lacking, F.slice("demands", 1, uses - 1))
+        .otherwise(F.col("demands"))
+    )
+    moved = lookup_join(lined_up, starts, ["source_key"]).withColumn("demands", demands)
+    return rows.filter(~helps).unionByName(moved.select(*rows.columns))
 
-    def due(epoch: Column) -> Column:
-        demand = middle + epoch * F.col("source_size")
-        return let(demand / F.col("target") * F.col("weight"), _time_of_area)
 
-    used = (F.col("size") > 0) & (middle < F.col("target"))
-    return F.when(used, F.transform(F.sequence(F.lit(0), uses - 1), due)).otherwise(F.array())
+def _time_of_demand(demand: Column) -> Column:
+    return let(demand / F.col("target") * F.col("weight"), _time_of_area)
 
 
 def _time_of_area(area: Column) -> Column:
