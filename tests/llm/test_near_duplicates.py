@@ -108,6 +108,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(docs), [(2, text, "a"), (4, None, "c")])
 
 
+def test_a_flood_of_repeated_rows_is_compared_as_one_text(spark, monkeypatch):
+    link, members = near_duplicates.link_within_groups, []
+
+    def watched(rows, matcher, load):
+        members.append(rows.count())
+        return link(rows, matcher, load)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", watched)
+    text = prose(1, 200)
+    groups = near_duplicate_groups(texts_frame(spark, [(None, text)] * 500 + [(7, f"{text} more")]))
+    assert_rows(groups.select("doc_id", "component_id"), [(None, 7)] * 500 + [(7, 7)])
+    assert members[-1] == 2
+
+
 def test_odd_sketches_estimate_high_similarities_closely():
     members = np.random.default_rng(0).integers(0, 1 << 63, (200, 1100), np.uint64)
     for shift, tolerance in ((0, 0), (10, 0.012), (100, 0.035)):

@@ -59,7 +59,9 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
         bucket_members(examples), partial(_by_sketch, likeness), F.lit(1 / BLOCK_MEMBERS)
     )
     relatives = materialize(roots(likely).join(examples.drop("bands"), "node"))
-    families = texts.join(relatives, "key").selectExpr("root AS group", "node", "sketch", "text")
+    # Repeated rows share their key, and would all be sent to each block that their node is in.
+    fetched = texts.join(relatives, "key").dropDuplicates(["node"])
+    families = fetched.selectExpr("root AS group", "node", "sketch", "text")
     load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS))
     confirmed = link_within_groups(materialize(families), partial(_by_set, likeness), load)
 
