@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Sequence
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import frame
+from tickstream.llm.ordering import with_offset
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,3 +45,17 @@ def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]])
         for row in merged:
             groups[row] = merged
     return [min({ids[row] for row in group} - {None}, default=None) for group in groups]
+
+
+def watch_rankings(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> dict[str, int]:
+    """For each offset column that ``module`` goes on to add, the most rows that one task ranks."""
+    busiest = {}
+
+    def watched(rows, order, name, amount=None):
+        ranked = with_offset(rows, order, name, amount)
+        by_task = ranked.groupBy(F.spark_partition_id()).count()
+        busiest[name] = by_task.agg(F.max("count")).first()[0]
+        return ranked
+
+    monkeypatch.setattr(module, "with_offset", watched)
+    return busiest

@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import prose, sentences, texts_frame
+from tests.llm.support import prose, sentences, texts_frame, watch_rankings
 from tests.support import assert_rows, frame, physical_plan, rows_of
+from tickstream.llm import resampling
 from tickstream.llm.resampling import ImportanceModel, resample
 from tickstream.llm.texts import Texts
 from tickstream.llm.toxicity import Examples, fit_toxicity, risk_gradient
@@ -64,3 +65,10 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert len(drawn) == 600
     assert np.mean([doc_id % 2 for doc_id in drawn]) == pytest.approx(0.75, abs=0.05)
     assert resample(docs, thrice_per_ngram, 0).apply(docs).isEmpty()
+
+
+def test_a_flood_of_repeated_rows_is_ranked_by_many_tasks_and_drawn_together(spark, monkeypatch):
+    busiest = watch_rankings(monkeypatch, resampling)
+    docs = texts_frame(spark, [(None, "word")] * 1000)
+    assert resample(docs, ImportanceModel(np.zeros(1)), count=1).apply(docs).count() == 1000
+    assert busiest["rank"] < 400

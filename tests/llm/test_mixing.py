@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import prose
-from tests.support import assert_rows, frame
+from tests.llm.support import prose, watch_rankings
+from tests.support import assert_rows, frame, physical_plan
+from tickstream.llm import mixing
 from tickstream.llm.mixing import apply_mix, plan_mix
 from tickstream.llm.recipes import tiered_schedules
 
@@ -56,3 +57,13 @@ def test_odd_rows_are_used_as_planned_and_keep_their_columns(spark):
     plan = plan_mix(docs, frame(spark, SCHEDULES, [("s", [1.0])]), budget_share=2)
     assert plan.count() == len(rows)
     assert_rows(apply_mix(docs, plan).drop("epoch", "position"), used * 2)
+
+
+def test_a_flood_of_repeated_rows_is_queued_and_fetched_by_many_tasks(
+    spark, monkeypatch, as_if_huge
+):
+    busiest, rows = watch_rankings(monkeypatch, mixing), [(None, "word", "s")] * 1000
+    docs = frame(spark, DOCS, rows)
+    mixed = apply_mix(docs, plan_mix(docs, frame(spark, SCHEDULES, [("s", [1.0])])))
+    assert_rows(mixed, [(*row, 0, (n + 0.5) / 1000) for n, row in enumerate(rows)])
+    assert busiest["offset"] < 400 and "_lane" in physical_plan(mixed)

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import prose, texts_frame
+from tests.llm.support import prose, texts_frame, watch_rankings
 from tests.support import assert_rows, frame
+from tickstream.llm import packing
 from tickstream.llm.packing import assemble_sequences, pack_pieces, plan_slots
 from tickstream.llm.recipes import TOKENIZER_FILE
 from tickstream.llm.texts import Texts
@@ -71,6 +72,14 @@ def test_every_piece_gets_a_slot_and_sequences_have_no_gaps(spark):
         assert sequence.token_ids[4 * piece.offset :].startswith(piece.token_ids)
 
 
+def test_a_flood_of_pieces_without_an_id_is_ranked_by_many_tasks(spark, monkeypatch):
+    busiest = watch_rankings(monkeypatch, packing)
+    pieces = frame(spark, "doc_id long, piece int, length long", [(None, 0, 5)] * 1000)
+    places = pack_pieces(pieces, 10).select("sequence_id", "offset")
+    assert_rows(places, [(n // 2, n % 2 * 5) for n in range(1000)])
+    assert busiest["overall_rank"] < 400
+
+
 @pytest.mark.parametrize("length", [None, 11])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="no length"):

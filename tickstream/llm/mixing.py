@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.columns import let, stow, unstow, whole_text, word_count
-from tickstream.llm.ordering import with_offset
+from tickstream.llm.ordering import serial_number, with_offset
 from tickstream.operators.joins import lookup_join
 from tickstream.sources.workspace import materialize, work_scope
 
@@ -41,10 +41,11 @@ def plan_mix(
     size = word_count(whole_text()) if size is None else F.coalesce(size, F.lit(0)).cast("long")
     with work_scope() as keep:
         sized = docs.select("doc_id", _source_key(), size.alias("size"), _row_key().alias("key"))
-        sized = materialize(sized)
+        sized = materialize(sized.select("*", serial_number()))
         sources = _source_targets(sized, schedules, budget_share, most_epochs)
         shuffled = [F.col("source_key"), F.xxhash64("key", F.lit(seed)), F.col("key")]
-        queued = materialize(with_offset(sized, shuffled, "offset", F.col("size")))
+        queue = [*shuffled, F.col("serial")]
+        queued = materialize(with_offset(sized, queue, "offset", F.col("size")))
         due = lookup_join(queued, sources, ["source_key"]).withColumn("demands", _demands())
         planned = _evened_out(due).withColumn("positions", F.transform("demands", _time_of_demand))
         taken = (F.col("size") * F.size("positions")).alias("taken")
@@ -57,7 +58,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     uses = plan.select("key", F.posexplode("positions").alias("epoch", "position"))
     # The plan has an entry for each of some repeated rows, so one of them serves all.
     distinct = stow(docs, key=_row_key()).dropDuplicates(["key"])
-    ordered = distinct.join(uses, "key").orderBy("position", "key")
+    ordered = lookup_join(uses, distinct, ["key"]).orderBy("position", "key")
     return unstow(ordered, epoch=F.col("epoch"), position=F.col("position"))
 
 

@@ -69,6 +69,14 @@ def sort_key(*order: Column) -> Column:
     return F.struct(*[column.alias(f"by{place}") for place, column in enumerate(order)])
 
 
+def serial_number() -> Column:
+    """``serial``, a last sort column that parts tied rows. Materialize it before sorting by it.
+
+    A flood of ties then spreads over tasks, and a retried task orders them as it did before.
+    """
+    return F.monotonically_increasing_id().alias("serial")
+
+
 def with_offset(
     rows: DataFrame, order: Sequence[Column], name: str, amount: Column | None = None
 ) -> DataFrame:
@@ -76,8 +84,9 @@ def with_offset(
 
     The order is cut into one block per shuffle partition. A sample places the cuts, which
     affects only the balance of the tasks. Each block is totalled without moving its rows, and
-    the rows are then shuffled once. Tied rows get consecutive offsets. ``rows`` is scanned
-    several times for its order and amounts, so materialize it if those are costly.
+    the rows are then shuffled once. Tied rows get consecutive offsets from one task, so end
+    ``order`` with a ``serial_number`` if they may be many. ``rows`` is scanned several times for
+    its order and amounts, so materialize it if those are costly.
     """
     amount = F.lit(1) if amount is None else F.coalesce(amount, F.lit(0))
     keyed = stow(rows, key=sort_key(*order), amount=amount.cast("long"))

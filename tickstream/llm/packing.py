@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.columns import stow, unstow
-from tickstream.llm.ordering import with_offset
+from tickstream.llm.ordering import serial_number, with_offset
 from tickstream.sources.workspace import materialize
 
 
@@ -61,9 +61,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     length is refused. Pieces are ranked within their length, by a hash of their ids and across
     many tasks, and take the planned slot of that rank. Repeated rows get a slot each.
     """
-    pieces = materialize(pieces)
+    draw = F.xxhash64("doc_id", "piece")
+    stowed = materialize(stow(pieces, length=F.col("length"), draw=draw, serial=serial_number()))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting).count().collect())
+    histogram = dict(stowed.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
@@ -75,9 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     fields = pa.schema([(name, pa.int64()) for name in (*SlotRun._fields, "shorter")])
     slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(runs, fields))
 
-    identity = F.struct(F.xxhash64("doc_id", "piece").alias("draw"), "doc_id", "piece")
-    stowed = stow(pieces, length=F.col("length"), identity=identity)
-    ranked = with_offset(stowed, [F.col("length"), F.col("identity")], "overall_rank")
+    ranked = with_offset(stowed, [F.col("length"), F.col("draw"), F.col("serial")], "overall_rank")
     seated = (
         ranked.join(F.broadcast(slots), "length")
         .withColumn("seat", F.expr("overall_rank - shorter - first_rank"))

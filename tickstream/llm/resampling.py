@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.arrays import scramble
 from tickstream.llm.columns import whole_text
-from tickstream.llm.ordering import uniform_draw, with_offset
+from tickstream.llm.ordering import serial_number, uniform_draw, with_offset
 from tickstream.llm.texts import Texts, bucket_counts, text_score
 from tickstream.sources.workspace import materialize
 
@@ -104,13 +104,16 @@ def resample(
         text_score(model.log_weights).alias("log_weight"),
         _gumbel(seed).alias("noise"),
         (_LEEWAY + _LEEWAY_PER_BYTE * F.octet_length(whole_text())).alias("leeway"),
+        serial_number(),
     )
     scored = materialize(scored)
     if count is None:
         count = scored.filter("log_weight >= -leeway").count()
-    weighed = scored.selectExpr("doc_id", "log_weight", "log_weight + noise AS sampling_key")
-    ranked = with_offset(weighed.select("sampling_key"), [-F.col("sampling_key")], "rank")
+    keyed = scored.withColumn("sampling_key", F.col("log_weight") + F.col("noise"))
+    greatest_first = [-F.col("sampling_key"), F.col("serial")]
+    ranked = with_offset(keyed.select("sampling_key", "serial"), greatest_first, "rank")
     cutoff = ranked.filter(F.col("rank") < count).agg(F.min("sampling_key")).first()[0]
+    weighed = keyed.select("doc_id", "log_weight", "sampling_key")
     return Selection(model, seed, weighed, float("inf") if cutoff is None else cutoff)
 
 
