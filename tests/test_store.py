@@ -104,6 +104,24 @@ def test_a_rewrite_never_swallows_a_commit_that_it_did_not_read(spark, tmp_path)
     assert_rows(metric_table.read().select("row_key"), [("early",), ("late",)])
 
 
+def test_a_write_that_a_rewrite_overtakes_fails_and_can_be_sent_again(spark, tmp_path, monkeypatch):
+    early, slow = (frame(spark, SCHEMA, [(key,)]) for key in ("early", "slow"))
+    writer, rewriter = (commits.CommitFolder(spark, str(tmp_path), slow.schema) for _ in range(2))
+    writer.append(early, "early")
+
+    def finish_after_a_rewrite(folder, name, text):
+        monkeypatch.undo()
+        content = rewriter.read()
+        rewriter.replace(content, "rewrite", based_on=content)
+        folder.write_note(name, text)
+
+    monkeypatch.setattr(Folder, "write_note", finish_after_a_rewrite)
+    with pytest.raises(commits.TableChanged):
+        writer.append(slow, "slow")
+    assert writer.append(slow, "slow")
+    assert_rows(writer.read().select("key"), [("early",), ("slow",)])
+
+
 def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "READER_GRACE_SECONDS", 0)
     rows = frame(spark, SCHEMA, [("a", 1.0)])

@@ -22,6 +22,7 @@ COMMIT_COLUMN = "commit"
 READER_GRACE_SECONDS = 3_600
 
 _FINISHED = "_SUCCESS"
+_OVERTAKEN = "_OVERTAKEN"
 _REPLACED_LABELS = "_labels.json"
 
 # Labels that count upwards: those of folds, and those of a query's batches behind its id.
@@ -51,7 +52,7 @@ class Listing:
 
 
 class TableChanged(RuntimeError):
-    """A write would have replaced a commit that its writer had not read."""
+    """A rewrite and a commit that it had not read were written at the same time."""
 
 
 class CommitFolder:
@@ -111,7 +112,8 @@ class CommitFolder:
         """Write ``rows`` unless ``label`` was written before; tell whether it was written now.
 
         ``replaces`` names the newest live commits, whose place the write takes and whose labels it
-        remembers. It fails if another write comes in between. A fresh ``listing`` saves making one.
+        remembers. It fails if another write comes in between. A slower write that it overtakes
+        fails instead, and can be sent again. A fresh ``listing`` saves making one.
         """
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label is letters, digits, '_' and '-', not {label!r}")
@@ -127,7 +129,9 @@ class CommitFolder:
         folder = OwnedFolder(self.spark, self._folder.child(commit.name))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(folder.path, mode="append", partitionBy=self._partition_by)
+        # Each side leaves its note before it looks for the other's, so at least one notices.
         if replaces:
+            self._overtake([slow for slow in listing.started if slow.number > replaces[-1].number])
             now = self.listing()
             covered = [other for other in now.live if other.number >= commit.since]
             if covered != list(replaces) or set(now.started) - {*listing.started, commit}:
@@ -135,6 +139,8 @@ class CommitFolder:
                 raise TableChanged(f"another job wrote to {self.path} meanwhile")
             folder.write_note(_REPLACED_LABELS, json.dumps(self._latest_places(replaces)))
         folder.write_note(_FINISHED, "")
+        if folder.has(_OVERTAKEN):
+            raise TableChanged(f"another job rewrote {self.path} meanwhile")
         self._written[commit] = folder
         self._retire(replaces)
         return True
@@ -173,6 +179,12 @@ class CommitFolder:
     def _has(self, commit: Commit, note: str) -> bool:
         return self._folder.has(f"{commit.name}/{note}")
 
+    def _overtake(self, unfinished: Sequence[Commit]) -> None:
+        """Tell the writers of these commits, if they still run, that a rewrite covers them."""
+        for commit in unfinished:
+            if not self._has(commit, _OVERTAKEN):
+                self._folder.write_note(f"{commit.name}/{_OVERTAKEN}", "")
+
     def _latest_places(self, commits: Sequence[Commit]) -> dict[str, int]:
         """How far each series of labels has come in these commits and in those they replaced."""
         places: dict[str, int] = {}
