@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -102,6 +103,27 @@ def test_quality_verdicts_agree_with_the_labels(spark, query):
     assert kept[1] > 0.97 and kept[0] < 0.05
 
 
+def test_repeated_passages_returns_the_cleaned_text_after_its_counts(spark, tmp_path):
+    passage = prose(0, 90).encode("ascii", "ignore").decode()[:400]
+    # Made up for the test: texts and what is left of them. The third repeats one byte too few.
+    cases = [
+        (f"{prose(1, 70)}<{passage}>", f"{prose(1, 70)}<>", 400, 1),
+        (passage, "", 400, 1),
+        (f"({passage[1:]})", f"({passage[1:]})", 0, 0),
+        (prose(2, 300), prose(2, 300), 0, 0),
+        (None, None, 0, 0),
+    ]
+    rows, expected = [], []
+    for n, (text, rest, removed, spans) in enumerate(cases):
+        size, digest = len((text or "").encode()), sha256((rest or "").encode()).hexdigest()
+        rows.append((n, text))
+        expected.append((n, size, removed, spans, digest, rest))
+
+    found = queries.repeated_passages(spark, write_tables(spark, tmp_path, documents=rows))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     clean = {n: sentences(n, 8) for n in range(60)}
     passage = prose(999, 55)
